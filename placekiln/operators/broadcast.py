@@ -1,0 +1,13 @@
+"""Size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows; otherwise leave the join
+    strategy to the optimizer (a shuffle join, or a runtime broadcast chosen by AQE)."""
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
