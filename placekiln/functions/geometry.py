@@ -406,3 +406,26 @@ def point_wkb(lon: pd.Series, lat: pd.Series) -> pd.Series:
     out = pd.Series([bytes(row) for row in buf], dtype=object)
     out[lon.isna().to_numpy() | lat.isna().to_numpy()] = None
     return out
+
+
+@F.pandas_udf(T.BinaryType())
+def polygon_wkb(coords: pd.Series) -> pd.Series:
+    """Little-endian WKB of polygons (one part) or multipolygons (several parts)."""
+    import struct
+
+    def ring_bytes(ring) -> bytes:
+        pts = np.asarray([list(v) for v in ring], dtype="<f8").reshape(-1, 2)
+        return struct.pack("<I", len(pts)) + pts.tobytes()
+
+    def poly_bytes(part) -> bytes:
+        return struct.pack("<BII", 1, 3, len(part)) + b"".join(ring_bytes(r) for r in part)
+
+    out = []
+    for value in coords:
+        if value is None or len(value) == 0:
+            out.append(None)
+        elif len(value) == 1:
+            out.append(poly_bytes(value[0]))
+        else:
+            out.append(struct.pack("<BII", 1, 6, len(value)) + b"".join(poly_bytes(p) for p in value))
+    return pd.Series(out, dtype=object)

@@ -1,88 +1,99 @@
 """Per-feature projections: identity, names, brand, addresses, contacts, socials and more.
 
-Every function returns a ``Column`` over the tag map ``properties`` (and, where noted, other
-feature columns), so a whole projection stays in one whole-stage-codegen span.
+Each projection is SQL text over the tag map ``properties`` (see ``placekiln.functions.sql``)
+wrapped as a ``Column``; whole projections stay inside one whole-stage-codegen span.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from placekiln.functions import vocab as V
-from placekiln.functions.tags import (
-    TAGS,
-    any_key_prefix,
-    first_tag,
-    has,
-    not_in_blank_or_no,
-    strip_space,
-    tag,
+from placekiln.functions.sql import (
+    PROPS, any_, col, first, has, isin, key_prefix, lit, set_flag, strip, t,
 )
-from placekiln import schema as S
+
+RULE_TYPE = (
+    "array<struct<variant:string,language:string,perspectives:struct<mode:string,countries:array<string>>,"
+    "value:string,between:array<double>,side:string>>"
+)
+ADDRESS_TYPE = "array<struct<freeform:string,locality:string,postcode:string,region:string,country:string>>"
 
 # ---------------------------------------------------------------- identity
 
+PLACE_ID = f"concat('osm:', {t('@type')}, '/', {t('@id')})"
+OSM_VERSION = f"try_cast({t('@version')} AS INT)"
+OSM_EPOCH = f"try_cast({t('@timestamp')} AS BIGINT)"
 
-def place_id() -> Column:
-    """``osm:<type>/<id>``."""
-    return F.concat(F.lit("osm:"), tag("@type"), F.lit("/"), tag("@id"))
-
-
-def epoch_to_iso(seconds: Column) -> Column:
-    """Epoch seconds as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC, independent of the session time zone."""
-    day = F.floor(seconds / 86400)
-    sod = seconds - day * 86400
-    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int"))
-    return F.when(
-        seconds.isNotNull(),
-        F.format_string(
-            "%sT%02d:%02d:%02dZ",
-            F.date_format(date, "yyyy-MM-dd"),
-            (sod / 3600).cast("int"),
-            ((sod % 3600) / 60).cast("int"),
-            (sod % 60).cast("int"),
-        ),
+
+def epoch_to_iso_sql(seconds: str) -> str:
+    """Epoch seconds as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC, whatever the session time zone."""
+    day = f"floor(({seconds}) / 86400)"
+    sod = f"(({seconds}) - {day} * 86400)"
+    return (
+        f"CASE WHEN ({seconds}) IS NOT NULL THEN format_string('%sT%02d:%02d:%02dZ', "
+        f"date_format(date_add(DATE'1970-01-01', CAST({day} AS INT)), 'yyyy-MM-dd'), "
+        f"CAST({sod} DIV 3600 AS INT), CAST(({sod} % 3600) DIV 60 AS INT), CAST({sod} % 60 AS INT)) END"
     )
 
 
+def epoch_year_sql(seconds: str) -> str:
+    return f"year(date_add(DATE'1970-01-01', CAST(floor(({seconds}) / 86400) AS INT)))"
+
+
+UPDATE_TIME = epoch_to_iso_sql(OSM_EPOCH)
+
+
+def place_id() -> Column:
+    """``osm:<type>/<id>`` from the exporter attributes."""
+    return col(PLACE_ID)
+
+
 def osm_version() -> Column:
-    return tag("@version").try_cast("int")
+    return col(OSM_VERSION)
 
 
 def osm_epoch() -> Column:
-    return tag("@timestamp").try_cast("bigint")
+    return col(OSM_EPOCH)
 
 
 def update_time() -> Column:
-    return epoch_to_iso(osm_epoch())
+    return col(UPDATE_TIME)
 
 
 def version_or_one() -> Column:
-    return F.coalesce(osm_version(), F.lit(1))
+    return col(f"coalesce({OSM_VERSION}, 1)")
 
 
-def sources(record_id: Column, updated: Column) -> Column:
-    """The single OpenStreetMap source record of a place."""
-    return F.array(
-        F.struct(
-            F.lit("").alias("property"),
-            F.lit("OpenStreetMap").alias("dataset"),
-            F.lit("ODbL-1.0").alias("license"),
-            record_id.alias("record_id"),
-            updated.alias("update_time"),
-            F.lit(1.0).cast("double").alias("confidence"),
-        )
+def sources_sql(record_id: str, updated: str) -> str:
+    return (
+        "array(named_struct('property', '', 'dataset', 'OpenStreetMap', 'license', 'ODbL-1.0', "
+        f"'record_id', {record_id}, 'update_time', {updated}, 'confidence', CAST(1.0 AS DOUBLE)))"
     )
 
 
+def sources(record_id: str = PLACE_ID, updated: str = UPDATE_TIME) -> Column:
+    """The single OpenStreetMap source record of a place."""
+    return col(sources_sql(record_id, updated))
+
+
 # ---------------------------------------------------------------- names
 
+PRIMARY_NAME = f"coalesce({t('name')}, {t('brand')})"
+
 
 def primary_name() -> Column:
     """The name tag, else the brand; never the operator."""
-    return F.coalesce(tag("name"), tag("brand"))
+    return col(PRIMARY_NAME)
+
+
+LOCALIZED_NAMES = (
+    f"transform_keys(map_filter({PROPS}, (k, v) -> v != '' AND ("
+    f"(startswith(k, 'name:') AND instr(substr(k, 6), ':') = 0 AND NOT {isin('substr(k, 6)', V.NON_LANGUAGE_NAME_SUFFIXES)}) "
+    "OR k IN ('alt_name', 'int_name')) "
+    f"AND NOT (k IN ('name:alt_name', 'name:int_name') AND coalesce({PROPS}[substr(k, 6)] != '', false))), "
+    "(k, v) -> CASE WHEN startswith(k, 'name:') THEN substr(k, 6) ELSE k END)"
+)
 
 
 def localized_names() -> Column:
@@ -90,244 +101,218 @@ def localized_names() -> Column:
 
     When ``name:alt_name`` or ``name:int_name`` meets its plain tag, the plain tag wins.
     """
-    props = F.col(TAGS)
-
-    def selected(k, v):
-        suffix = F.substring(k, 6, 1 << 20)
-        lang_key = (
-            k.startswith("name:")
-            & (F.instr(suffix, ":") == 0)
-            & ~suffix.isin(V.NON_LANGUAGE_NAME_SUFFIXES)
-        )
-        shadowed = k.isin("name:alt_name", "name:int_name") & F.coalesce(
-            F.element_at(props, suffix) != "", F.lit(False)
-        )
-        return (v != "") & (lang_key | k.isin("alt_name", "int_name")) & ~shadowed
-
-    chosen = F.map_filter(props, selected)
-    return F.transform_keys(
-        chosen, lambda k, v: F.when(k.startswith("name:"), F.substring(k, 6, 1 << 20)).otherwise(k)
+    return col(LOCALIZED_NAMES)
+
+
+def _name_rules_sql() -> str:
+    stems = [s for s, _ in V.NAME_RULE_VARIANTS]
+    lang_stems = [s for s in stems if s != "int_name"]
+    variant = "CASE " + " ".join(
+        f"WHEN substring_index(e.key, ':', 1) = {lit(s)} THEN {lit(v)}" for s, v in V.NAME_RULE_VARIANTS
+    ) + " ELSE 'alternate' END"
+    qualifies = (
+        f"e.value != '' AND ({isin('e.key', stems)} OR "
+        f"({isin('substring_index(e.key, :sep:, 1)', lang_stems)} AND size(split(e.key, ':')) = 2))"
+    ).replace(":sep:", "':'")
+    rules = (
+        f"transform(filter(map_entries({PROPS}), e -> {qualifies}), e -> named_struct("
+        f"'variant', {variant}, "
+        "'language', CASE WHEN instr(e.key, ':') > 0 THEN split_part(e.key, ':', 2) END, "
+        "'perspectives', CAST(NULL AS struct<mode:string,countries:array<string>>), "
+        "'value', e.value, 'between', CAST(NULL AS array<double>), 'side', CAST(NULL AS string)))"
     )
+    return f"CASE WHEN size({rules}) > 0 THEN {rules} ELSE CAST(NULL AS {RULE_TYPE}) END"
 
 
-def _rule_stem(k: Column) -> Column:
-    return F.substring_index(k, ":", 1)
+NAME_RULES = _name_rules_sql()
 
 
 def name_rules() -> Column:
     """Typed alternative, official, short, local, regional, international and nick names."""
-    stems = [s for s, _ in V.NAME_RULE_VARIANTS]
-    lang_stems = [s for s in stems if s != "int_name"]
+    return col(NAME_RULES)
 
-    def qualifies(e):
-        k, v = e["key"], e["value"]
-        plain = k.isin(stems)
-        with_lang = (
-            _rule_stem(k).isin(lang_stems)
-            & (F.size(F.split(k, ":")) == 2)
-        )
-        return (v != "") & (plain | with_lang)
-
-    def to_rule(e):
-        k = e["key"]
-        var = None
-        for stem, name in V.NAME_RULE_VARIANTS:
-            cond = _rule_stem(k) == stem
-            var = F.when(cond, name) if var is None else var.when(cond, name)
-        return F.struct(
-            var.otherwise("alternate").alias("variant"),
-            F.when(F.instr(k, ":") > 0, F.split_part(k, F.lit(":"), F.lit(2))).alias("language"),
-            F.lit(None).cast(S.PERSPECTIVES).alias("perspectives"),
-            e["value"].alias("value"),
-            F.lit(None).cast(T.ArrayType(T.DoubleType())).alias("between"),
-            F.lit(None).cast("string").alias("side"),
-        )
-
-    rules = F.transform(F.filter(F.map_entries(F.col(TAGS)), qualifies), to_rule)
-    return F.when(F.size(rules) > 0, rules).otherwise(F.lit(None).cast(S.RULES))
+
+BRAND = (
+    f"named_struct('wikidata', {t('brand:wikidata')}, 'names', named_struct("
+    f"'primary', {t('brand')}, "
+    f"'common', transform_keys(map_filter({PROPS}, (k, v) -> startswith(k, 'brand:') AND instr(substr(k, 7), ':') = 0 "
+    "AND substr(k, 7) NOT IN ('wikidata', 'wikipedia') AND v != ''), (k, v) -> substr(k, 7)), "
+    f"'rules', CAST(NULL AS {RULE_TYPE})))"
+)
 
 
 def brand() -> Column:
     """Brand struct: wikidata, primary brand name and one-level ``brand:<lang>`` names."""
-    def selected(k, v):
-        suffix = F.substring(k, 7, 1 << 20)
-        return (
-            k.startswith("brand:")
-            & (F.instr(suffix, ":") == 0)
-            & ~suffix.isin("wikidata", "wikipedia")
-            & (v != "")
-        )
-
-    common = F.transform_keys(F.map_filter(F.col(TAGS), selected), lambda k, v: F.substring(k, 7, 1 << 20))
-    return F.struct(
-        tag("brand:wikidata").alias("wikidata"),
-        F.struct(
-            tag("brand").alias("primary"),
-            common.alias("common"),
-            F.lit(None).cast(S.RULES).alias("rules"),
-        ).alias("names"),
-    )
+    return col(BRAND)
 
 
 # ---------------------------------------------------------------- addresses and contacts
 
 
-def addresses(country: Column) -> Column:
-    street, number = tag("addr:street"), tag("addr:housenumber")
-    city, postcode = tag("addr:city"), tag("addr:postcode")
-    entry = F.struct(
-        F.when(street.isNotNull() & number.isNotNull(), F.concat(street, F.lit(" "), number))
-        .otherwise(street)
-        .alias("freeform"),
-        city.alias("locality"),
-        postcode.alias("postcode"),
-        F.lit(None).cast("string").alias("region"),
-        country.cast("string").alias("country"),
+def addresses_sql(country: str) -> str:
+    street, number, city, postcode = t("addr:street"), t("addr:housenumber"), t("addr:city"), t("addr:postcode")
+    return (
+        f"CASE WHEN {street} IS NOT NULL OR {postcode} IS NOT NULL OR {city} IS NOT NULL THEN array(named_struct("
+        f"'freeform', CASE WHEN {street} IS NOT NULL AND {number} IS NOT NULL THEN concat({street}, ' ', {number}) ELSE {street} END, "
+        f"'locality', {city}, 'postcode', {postcode}, 'region', CAST(NULL AS string), 'country', CAST({country} AS string))) "
+        f"ELSE CAST(array() AS {ADDRESS_TYPE}) END"
     )
-    return F.when(
-        street.isNotNull() | postcode.isNotNull() | city.isNotNull(), F.array(entry)
-    ).otherwise(F.array().cast(S.ADDRESSES))
 
 
-def website() -> Column:
-    return first_tag(["website", "contact:website"])
+def addresses(country: str) -> Column:
+    """One address entry when street, postcode or city is set, else an empty list."""
+    return col(addresses_sql(country))
 
 
-def phone() -> Column:
-    return first_tag(["phone", "contact:phone"])
+WEBSITE = first(["website", "contact:website"])
+PHONE = first(["phone", "contact:phone"])
+EMAIL = first(["email", "contact:email"])
+HAS_CONTACT = f"({WEBSITE} IS NOT NULL OR {PHONE} IS NOT NULL)"
 
 
-def email() -> Column:
-    return first_tag(["email", "contact:email"])
+def as_list_sql(value: str) -> str:
+    return f"CASE WHEN {value} IS NOT NULL THEN array({value}) ELSE CAST(array() AS array<string>) END"
 
 
-def as_list(value: Column) -> Column:
-    """Zero or one element; the value is kept as given."""
-    return F.when(value.isNotNull(), F.array(value)).otherwise(F.array().cast("array<string>"))
+def websites() -> Column:
+    return col(as_list_sql(WEBSITE))
 
 
-def _social_url(prefix: str, raw: Column) -> Column:
-    t = strip_space(raw)
-    low = F.lower(t)
-    domain = F.lit(False)
-    for d in V.SOCIAL_DOMAINS:
-        domain = domain | F.contains(low, F.lit(d))
-    url = (
-        F.when(raw.isNull() | (t == ""), F.lit(None).cast("string"))
-        .when(low.startswith("http://") | low.startswith("https://"), t)
-        .when(low.startswith("www."), F.concat(F.lit("https://"), t))
-        .when(domain, F.concat(F.lit("https://"), F.regexp_replace(t, r"^https?://", "")))
-    )
+def emails() -> Column:
+    return col(as_list_sql(EMAIL))
+
+
+def phones() -> Column:
+    return col(as_list_sql(PHONE))
+
+
+def _social_sql(keys: list[str], prefix: str) -> str:
+    raw = first(keys)
+    tv = strip(raw)
+    low = f"lower({tv})"
+    domain = " OR ".join(f"contains({low}, {lit(d)})" for d in V.SOCIAL_DOMAINS)
+    linkedin = ""
     if "linkedin.com" in prefix:
-        url = url.when(
-            low.startswith("in/") | low.startswith("company/"),
-            F.concat(F.lit("https://www.linkedin.com/"), t),
-        )
-    return url.otherwise(
-        F.concat(F.lit(prefix), F.regexp_replace(F.regexp_replace(t, r"^@", ""), r"^/+", ""))
+        linkedin = f"WHEN startswith({low}, 'in/') OR startswith({low}, 'company/') THEN concat('https://www.linkedin.com/', {tv}) "
+    return (
+        f"CASE WHEN {raw} IS NULL OR {tv} = '' THEN CAST(NULL AS string) "
+        f"WHEN startswith({low}, 'http://') OR startswith({low}, 'https://') THEN {tv} "
+        f"WHEN startswith({low}, 'www.') THEN concat('https://', {tv}) "
+        f"WHEN {domain} THEN concat('https://', regexp_replace({tv}, '^https?://', '')) "
+        f"{linkedin}"
+        f"ELSE concat({lit(prefix)}, regexp_replace(regexp_replace({tv}, '^@', ''), '^/+', '')) END"
     )
 
 
+SOCIALS = (
+    "filter(array_distinct(array_compact(array("
+    + ", ".join(_social_sql(keys, prefix) for keys, prefix in V.SOCIAL_PLATFORMS)
+    + "))), s -> s != '')"
+)
+
+
 def socials() -> Column:
     """Profile URLs for six platforms, distinct, in platform order."""
-    urls = F.array(*[_social_url(prefix, first_tag(keys)) for keys, prefix in V.SOCIAL_PLATFORMS])
-    return F.filter(F.array_distinct(F.array_compact(urls)), lambda s: s != "")
+    return col(SOCIALS)
+
+
+PAYMENT_METHODS = (
+    f"array_sort(transform(filter(map_entries({PROPS}), e -> startswith(e.key, 'payment:') "
+    "AND instr(substr(e.key, 9), ':') = 0 AND e.value IN ('yes', 'only')), e -> substr(e.key, 9)))"
+)
 
 
 def payment_methods() -> Column:
     """Sorted one-level ``payment:<method>`` suffixes valued ``yes`` or ``only``."""
-    def accepted(k, v):
-        suffix = F.substring(k, 9, 1 << 20)
-        return k.startswith("payment:") & (F.instr(suffix, ":") == 0) & v.isin("yes", "only")
+    return col(PAYMENT_METHODS)
+
 
-    return F.array_sort(F.map_keys(F.transform_keys(F.map_filter(F.col(TAGS), accepted), lambda k, v: F.substring(k, 9, 1 << 20))))
+LEVEL = first(["level", "layer"])
 
 
 def level() -> Column:
-    return first_tag(["level", "layer"])
+    return col(LEVEL)
+
+
+RAW_TAGS = (
+    f"CASE WHEN size(map_filter({PROPS}, (k, v) -> NOT startswith(k, '@'))) > 0 "
+    f"THEN map_filter({PROPS}, (k, v) -> NOT startswith(k, '@')) END"
+)
 
 
 def raw_tags() -> Column:
     """All tags except the exporter's ``@`` attributes; NULL when none remain."""
-    kept = F.map_filter(F.col(TAGS), lambda k, v: ~k.startswith("@"))
-    return F.when(F.size(kept) > 0, kept)
+    return col(RAW_TAGS)
 
 
 # ---------------------------------------------------------------- effective tags and lifecycle
 
 
-def effective(key: str) -> Column:
+def effective_sql(key: str) -> str:
     """A class tag, falling back to its ``disused:`` then ``construction:`` form."""
-    return first_tag([key] + [p + key for p in V.LIFECYCLE_PREFIXES])
-
-
-def effective_office(is_corroborated: Column) -> Column:
-    company = tag("company")
-    none_of_classes = F.lit(True)
-    for k in V.OFFICE_INFERENCE_BLOCKERS:
-        none_of_classes = none_of_classes & tag(k).isNull()
-    inferred = (
-        F.when(company.isin(V.IT_COMPANY_VALUES), F.lit("it"))
-        .when(company.isNotNull(), F.lit("company"))
-        .when(is_corroborated & none_of_classes, F.lit("company"))
+    return first([key] + [p + key for p in V.LIFECYCLE_PREFIXES])
+
+
+def effective(key: str) -> Column:
+    return col(effective_sql(key))
+
+
+def effective_office_sql(is_corroborated: str) -> str:
+    company = t("company")
+    none_of = " AND ".join(f"{t(k)} IS NULL" for k in V.OFFICE_INFERENCE_BLOCKERS)
+    return (
+        f"coalesce({t('office')}, CASE WHEN {isin(company, V.IT_COMPANY_VALUES)} THEN 'it' "
+        f"WHEN {company} IS NOT NULL THEN 'company' "
+        f"WHEN ({is_corroborated}) AND {none_of} THEN 'company' END)"
     )
-    return F.coalesce(tag("office"), inferred)
 
 
-def lifecycle_state() -> Column:
-    construction_keys = ["construction:" + k for k in ["amenity", "tourism", "leisure", "railway"]]
-    disused_keys = ["disused:" + k for k in ["amenity", "tourism", "leisure", "railway"]]
-    reconstruction = F.lit(False)
-    for k in construction_keys:
-        reconstruction = reconstruction | has(k)
-    reconstruction = reconstruction | not_in_blank_or_no(tag("construction"))
-    disused = F.lit(False)
-    for k in disused_keys:
-        disused = disused | has(k)
-    disused = disused | not_in_blank_or_no(tag("disused"))
+def effective_office(is_corroborated: str) -> Column:
+    return col(effective_office_sql(is_corroborated))
+
+
+def _lifecycle_sql() -> str:
+    recon = any_(*[has("construction:" + k) for k in ["amenity", "tourism", "leisure", "railway"]], set_flag(t("construction")))
+    disused = any_(*[has("disused:" + k) for k in ["amenity", "tourism", "leisure", "railway"]], set_flag(t("disused")))
     return (
-        F.when(has("renovation"), F.lit("renovation"))
-        .when(reconstruction, F.lit("reconstruction"))
-        .when(has("temporary:closure") | has("reopening_date"), F.lit("temporary_closure"))
-        .when(disused, F.lit("renovation"))
+        f"CASE WHEN {has('renovation')} THEN 'renovation' WHEN {recon} THEN 'reconstruction' "
+        f"WHEN {has('temporary:closure')} OR {has('reopening_date')} THEN 'temporary_closure' "
+        f"WHEN {disused} THEN 'renovation' END"
     )
 
 
-def operating_status(is_temp_closed: Column) -> Column:
-    return F.when(is_temp_closed, F.lit("temporarily_unavailable")).otherwise(F.lit("active"))
+LIFECYCLE_STATE = _lifecycle_sql()
+
 
+def lifecycle_state() -> Column:
+    return col(LIFECYCLE_STATE)
 
-def navigation_relevant(is_temp_closed: Column) -> Column:
-    return F.when(is_temp_closed, F.lit(True))
 
+def operating_status_sql(is_temp_closed: str) -> str:
+    return f"CASE WHEN {is_temp_closed} THEN 'temporarily_unavailable' ELSE 'active' END"
 
-def access_type(amenity: Column, entrance: Column, railway: Column, member_role: Column, parent_kind: Column) -> Column:
-    """Entrance and access-point class: parking, transit, delivery, emergency, pedestrian or access."""
-    access_role = member_role.isin(V.ACCESS_ROLES)
-    return (
-        F.when(amenity == "parking_entrance", F.lit("parking"))
-        .when(railway == "subway_entrance", F.lit("transit"))
-        .when(
-            entrance.isNotNull(),
-            F.when(entrance.isin("service", "delivery"), F.lit("delivery"))
-            .when(entrance.isin("emergency", "exit"), F.lit("emergency"))
-            .otherwise(F.lit("pedestrian")),
-        )
-        .when(access_role & (parent_kind == "parking"), F.lit("parking"))
-        .when(access_role, F.lit("access"))
-    )
 
+def navigation_relevant_sql(is_temp_closed: str) -> str:
+    return f"CASE WHEN {is_temp_closed} THEN true END"
 
-def decay_signal() -> Column:
-    """Disused, abandoned, ended or a lifecycle-prefixed key (used by the score)."""
+
+def access_type_sql(amenity: str, entrance: str, railway: str, member_role: str, parent_kind: str) -> str:
+    """Entrance and access-point class: parking, transit, delivery, emergency, pedestrian or access."""
+    role = isin(member_role, V.ACCESS_ROLES)
     return (
-        not_in_blank_or_no(tag("disused"))
-        | not_in_blank_or_no(tag("abandoned"))
-        | has("end_date")
-        | any_key_prefix(V.DECAY_KEY_PREFIXES)
+        f"CASE WHEN {amenity} = 'parking_entrance' THEN 'parking' "
+        f"WHEN {railway} = 'subway_entrance' THEN 'transit' "
+        f"WHEN {entrance} IS NOT NULL THEN CASE WHEN {entrance} IN ('service', 'delivery') THEN 'delivery' "
+        f"WHEN {entrance} IN ('emergency', 'exit') THEN 'emergency' ELSE 'pedestrian' END "
+        f"WHEN {role} AND {parent_kind} = 'parking' THEN 'parking' "
+        f"WHEN {role} THEN 'access' END"
     )
 
 
-def has_contact() -> Column:
-    return website().isNotNull() | phone().isNotNull()
+def access_type(amenity: str, entrance: str, railway: str, member_role: str, parent_kind: str) -> Column:
+    return col(access_type_sql(amenity, entrance, railway, member_role, parent_kind))
 
+
+DECAY_SIGNAL = any_(
+    set_flag(t("disused")), set_flag(t("abandoned")), has("end_date"), key_prefix(V.DECAY_KEY_PREFIXES)
+)

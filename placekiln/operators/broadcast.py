@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Dimension sides above this estimate are left to the optimizer (shuffle join or AQE).
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows; otherwise leave the join
-    strategy to the optimizer (a shuffle join, or a runtime broadcast chosen by AQE)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its estimated size is within ``max_bytes``; otherwise leave the
+    join strategy to the optimizer (a shuffle join, or a runtime broadcast chosen by AQE).
+
+    The estimate of a filtered or aggregated table is bounded by its inputs' file sizes,
+    so this is an upper bound, checked at planning time."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

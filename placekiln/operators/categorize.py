@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placekiln.functions import sql as sq
 from placekiln.functions import vocab as V
-from placekiln.functions.tags import strip_space, tag
 from placekiln.operators.broadcast import small_side
 
 SUBTAG_KINDS = [
@@ -65,49 +65,44 @@ def build_lookup(rules: DataFrame) -> DataFrame:
     return primary.unionByName(sub)
 
 
-def first_token(c: Column) -> Column:
-    """Text before the first ``;``, untrimmed."""
-    return F.split_part(c, F.lit(";"), F.lit(1))
-
-
-def _key(kind: str, value: Column) -> Column:
-    return F.concat(F.lit(kind + ":"), value)
-
-
-def _primary(key: str, value: Column) -> Column:
-    return F.concat(F.lit(f"primary:{key}="), value)
-
-
-def company_fallback(company: Column) -> Column:
-    return F.when(company.isin(V.IT_COMPANY_VALUES), F.lit("information_technology_company")).when(
-        company.isNotNull(), F.lit("corporate_or_business_office")
+def company_fallback_sql(company: str) -> str:
+    return (
+        f"CASE WHEN {sq.isin(company, V.IT_COMPANY_VALUES)} THEN 'information_technology_company' "
+        f"WHEN {company} IS NOT NULL THEN 'corporate_or_business_office' END"
     )
 
 
 class Resolver:
     """Adds lookup results to a feature frame through broadcast left joins.
 
-    ``request(name, key_column)`` schedules a lookup; ``apply(df)`` performs them and
-    adds one column per request, named ``name``.
+    ``request(name, key_sql)`` schedules a lookup; ``apply(df)`` performs them and adds one
+    column per request, named ``name``. All keys are computed in one projection and passed
+    through a generator, so the joins see plain columns: the optimizer does not carry the
+    admission predicates through every join (which would grow its constraint sets
+    combinatorially with the number of joins).
     """
 
     def __init__(self, lookup: DataFrame):
-        self.lookup = small_side(lookup, max_rows=5_000_000)
-        self.requests: list[tuple[str, Column]] = []
+        self.lookup = small_side(lookup)
+        self.requests: list[tuple[str, str]] = []
 
-    def request(self, name: str, key: Column) -> "Resolver":
-        self.requests.append((name, key))
+    def request(self, name: str, key_sql: str) -> "Resolver":
+        self.requests.append((name, key_sql))
         return self
 
     def apply(self, df: DataFrame) -> DataFrame:
-        for name, key in self.requests:
-            k = f"__k_{name}"
-            side = self.lookup.select(F.col("lk").alias(k), F.col("category").alias(name))
-            df = df.withColumn(f"__q_{name}", key).join(side, F.col(f"__q_{name}") == F.col(k), "left").drop(k, f"__q_{name}")
-        return df
+        keyed = df.select("*", *[F.expr(key).alias(f"__q_{name}") for name, key in self.requests])
+        staged = keyed.select(F.expr("inline(array(struct(*)))"))
+        # Every join uses the same lookup plan, so its broadcast is built once and reused.
+        for i, (name, _) in enumerate(self.requests):
+            side = self.lookup.alias(f"__l{i}")
+            cols = staged.columns
+            staged = staged.join(side, F.col(f"__q_{name}") == F.col(f"__l{i}.lk"), "left").select(
+                *[F.col(f"`{c}`") for c in cols], F.col(f"__l{i}.category").alias(name)
+            )
+        return staged.drop(*[f"__q_{name}" for name, _ in self.requests])
 
 
-PRIMARY_CASCADE_BEFORE_COMPANY = ["amenity", "shop"]
 PRIMARY_AFTER_TOURISM = ["leisure", "office", "company"]
 PRIMARY_AFTER_COMPANY = [
     "craft", "healthcare", "historic", "natural", "railway", "aeroway", "highway", "man_made",
@@ -121,106 +116,104 @@ ALTERNATE_RAW = [
     "amenity", "shop", "tourism", "leisure", "office", "craft", "healthcare", "historic", "natural",
     "highway", "landuse",
 ]
-ALL_PRIMARY_KEYS = sorted(set(PRIMARY_CASCADE_BEFORE_COMPANY + ["tourism"] + PRIMARY_AFTER_TOURISM + PRIMARY_AFTER_COMPANY))
+ALL_PRIMARY_KEYS = sorted(set(["amenity", "shop", "tourism"] + PRIMARY_AFTER_TOURISM + PRIMARY_AFTER_COMPANY))
+
+
+def _first_token(x: str) -> str:
+    return f"split_part({x}, ';', 1)"
 
 
 def categorize(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``main_category`` and ``alternate_categories``.
 
-    ``df`` must carry the effective class columns ``e_<key>`` (amenity, tourism, leisure,
-    office, railway, aeroway resolved; others as tagged), ``e_name`` and ``is_corroborated``.
+    ``df`` must carry the effective class columns ``e_<key>`` (see ``effective_columns``)
+    and ``is_corroborated``.
     """
-    e = lambda k: F.col(f"e_{k}")
     r = Resolver(lookup)
     for k in ALL_PRIMARY_KEYS:
-        r.request(f"__p_{k}", _primary(k, e(k)))
-    cuisine, sport = e("cuisine"), e("sport")
-    religion, denomination = first_token(e("religion")), first_token(e("denomination"))
-    r.request("__s_cuisine", F.when((e("amenity") == "restaurant") & cuisine.isNotNull(), _key("cuisine", first_token(cuisine))))
-    r.request("__s_station", F.when((e("railway") == "station") & e("station").isNotNull(), _key("station", e("station"))))
+        r.request(f"__p_{k}", f"concat('primary:{k}=', e_{k})")
+    cuisine, sport = "e_cuisine", "e_sport"
+    religion, denomination = _first_token("e_religion"), _first_token("e_denomination")
+    r.request("__s_cuisine", f"CASE WHEN e_amenity = 'restaurant' AND {cuisine} IS NOT NULL THEN concat('cuisine:', {_first_token(cuisine)}) END")
+    r.request("__s_station", "CASE WHEN e_railway = 'station' AND e_station IS NOT NULL THEN concat('station:', e_station) END")
     for leisure, kind in [("pitch", "pitch_sport"), ("sports_centre", "sports_centre_sport"), ("track", "track_sport")]:
-        r.request(f"__s_{kind}", F.when((e("leisure") == leisure) & sport.isNotNull(), _key(kind, first_token(sport))))
-    worship = e("amenity") == "place_of_worship"
-    r.request("__s_wrd", F.when(worship & religion.isNotNull() & denomination.isNotNull(), _key("worship_religion_denomination", F.concat(religion, F.lit("="), denomination))))
-    r.request("__s_wd", F.when(worship & denomination.isNotNull(), _key("worship_denomination", denomination)))
-    r.request("__s_wr", F.when(worship & religion.isNotNull(), _key("worship_religion", religion)))
-    tokens = F.split(cuisine, ";", -1)
-    r.request("__a_c1", F.when(cuisine.isNotNull(), _key("cuisine", strip_space(F.get(tokens, 0)))))
-    r.request("__a_c2", F.when(cuisine.isNotNull() & (F.size(tokens) >= 2), _key("cuisine", strip_space(F.get(tokens, 1)))))
+        r.request(f"__s_{kind}", f"CASE WHEN e_leisure = '{leisure}' AND {sport} IS NOT NULL THEN concat('{kind}:', {_first_token(sport)}) END")
+    worship = "e_amenity = 'place_of_worship'"
+    r.request("__s_wrd", f"CASE WHEN {worship} AND e_religion IS NOT NULL AND e_denomination IS NOT NULL THEN concat('worship_religion_denomination:', {religion}, '=', {denomination}) END")
+    r.request("__s_wd", f"CASE WHEN {worship} AND e_denomination IS NOT NULL THEN concat('worship_denomination:', {denomination}) END")
+    r.request("__s_wr", f"CASE WHEN {worship} AND e_religion IS NOT NULL THEN concat('worship_religion:', {religion}) END")
+    tokens = f"split({cuisine}, ';', -1)"
+    r.request("__a_c1", f"CASE WHEN {cuisine} IS NOT NULL THEN concat('cuisine:', {sq.strip(f'get({tokens}, 0)')}) END")
+    r.request("__a_c2", f"CASE WHEN {cuisine} IS NOT NULL AND size({tokens}) >= 2 THEN concat('cuisine:', {sq.strip(f'get({tokens}, 1)')}) END")
     df = r.apply(df)
 
-    p = lambda k: F.col(f"__p_{k}")
-    low_name = F.lower(e("name"))
-    name_match = F.lit(False)
-    for pat in V.VISITOR_CENTRE_NAME_PATTERNS:
-        name_match = name_match | low_name.like(pat)
-    tourism = e("tourism")
-    information = e("information")
-    tourism_cat = F.when(
-        tourism == "information",
-        F.when(information.isin(V.VISITOR_CENTRE_INFORMATION), F.lit("visitor_center"))
-        .when(information.isNull() & name_match, F.lit("visitor_center"))
-        .when(information.isNotNull(), information),
-    ).otherwise(p("tourism"))
-    building = e("building")
-    main = F.coalesce(
-        F.col("__s_cuisine"), F.col("__s_station"), F.col("__s_pitch_sport"),
-        F.col("__s_sports_centre_sport"), F.col("__s_track_sport"),
-        F.when(worship, F.coalesce(F.col("__s_wrd"), F.col("__s_wd"), F.col("__s_wr"))),
-        p("amenity"), p("shop"), tourism_cat,
-        *[p(k) for k in PRIMARY_AFTER_TOURISM],
-        company_fallback(e("company")),
-        *[p(k) for k in PRIMARY_AFTER_COMPANY],
-        F.when(F.col("is_corroborated"), F.lit("corporate_or_business_office")),
-        F.when(building == "office", F.lit("corporate_or_business_office")),
-        F.when(building == "school", F.lit("school")),
-        e("amenity"), e("shop"),
-        F.when(tourism == "information", information).otherwise(tourism),
-        e("leisure"), e("highway"), e("man_made"), e("emergency"), e("landuse"), e("natural"),
-        F.lit("point_of_interest"),
+    name_match = " OR ".join(f"lower(e_name) LIKE {sq.lit(p)}" for p in V.VISITOR_CENTRE_NAME_PATTERNS)
+    tourism_cat = (
+        "CASE WHEN e_tourism = 'information' THEN CASE "
+        f"WHEN {sq.isin('e_information', V.VISITOR_CENTRE_INFORMATION)} THEN 'visitor_center' "
+        f"WHEN e_information IS NULL AND ({name_match}) THEN 'visitor_center' "
+        "WHEN e_information IS NOT NULL THEN e_information END "
+        "ELSE __p_tourism END"
     )
-    df = df.withColumn("main_category", main)
-
-    def tokens_of(c: Column) -> Column:
-        return F.when(
-            c.isNotNull(),
-            F.filter(F.transform(F.split(c, ";", -1), strip_space), lambda t: t != ""),
-        ).otherwise(F.array().cast("array<string>"))
-
-    candidates = F.concat(
-        F.array(
-            *[p(k) for k in ALTERNATE_MAPPED[:6]],
-            company_fallback(e("company")),
-            *[p(k) for k in ALTERNATE_MAPPED[6:]],
-            F.when(building == "office", F.lit("corporate_or_business_office")),
-            F.when(building == "school", F.lit("school")),
-            F.col("__a_c1"), F.col("__a_c2"),
-            *[e(k) for k in ALTERNATE_RAW],
-        ),
-        tokens_of(cuisine),
-        tokens_of(sport),
+    main = ", ".join(
+        [
+            "__s_cuisine", "__s_station", "__s_pitch_sport", "__s_sports_centre_sport", "__s_track_sport",
+            f"CASE WHEN {worship} THEN coalesce(__s_wrd, __s_wd, __s_wr) END",
+            "__p_amenity", "__p_shop", tourism_cat,
+            *[f"__p_{k}" for k in PRIMARY_AFTER_TOURISM],
+            company_fallback_sql("e_company"),
+            *[f"__p_{k}" for k in PRIMARY_AFTER_COMPANY],
+            "CASE WHEN is_corroborated THEN 'corporate_or_business_office' END",
+            "CASE WHEN e_building = 'office' THEN 'corporate_or_business_office' END",
+            "CASE WHEN e_building = 'school' THEN 'school' END",
+            "e_amenity", "e_shop",
+            "CASE WHEN e_tourism = 'information' THEN e_information ELSE e_tourism END",
+            "e_leisure", "e_highway", "e_man_made", "e_emergency", "e_landuse", "e_natural",
+            "'point_of_interest'",
+        ]
     )
-    alternates = F.array_sort(
-        F.array_distinct(
-            F.filter(candidates, lambda x: x.isNotNull() & (x != "") & (x != F.col("main_category")))
+    df = df.withColumn("main_category", F.expr(f"coalesce({main})"))
+
+    def tokens_of(c: str) -> str:
+        return (
+            f"CASE WHEN {c} IS NOT NULL THEN filter(transform(split({c}, ';', -1), x -> {sq.strip('x')}), x -> x != '') "
+            "ELSE CAST(array() AS array<string>) END"
+        )
+
+    candidates = (
+        "concat(array("
+        + ", ".join(
+            [
+                *[f"__p_{k}" for k in ALTERNATE_MAPPED[:6]],
+                company_fallback_sql("e_company"),
+                *[f"__p_{k}" for k in ALTERNATE_MAPPED[6:]],
+                "CASE WHEN e_building = 'office' THEN 'corporate_or_business_office' END",
+                "CASE WHEN e_building = 'school' THEN 'school' END",
+                "__a_c1", "__a_c2",
+                *[f"e_{k}" for k in ALTERNATE_RAW],
+            ]
         )
+        + f"), {tokens_of(cuisine)}, {tokens_of(sport)})"
     )
+    alternates = f"array_sort(array_distinct(filter({candidates}, x -> x IS NOT NULL AND x != '' AND x != main_category)))"
     helper_cols = [c for c in df.columns if c.startswith("__")]
-    return df.withColumn("alternate_categories", alternates).drop(*helper_cols)
+    return df.withColumn("alternate_categories", F.expr(alternates)).drop(*helper_cols)
 
 
-def effective_columns(is_corroborated: Column) -> list[Column]:
+EFFECTIVE_PLAIN = [
+    "shop", "craft", "healthcare", "historic", "natural", "highway", "man_made", "emergency",
+    "landuse", "cuisine", "sport", "station", "religion", "denomination", "information",
+    "building", "company",
+]
+
+
+def effective_columns(is_corroborated: str = "is_corroborated") -> list[Column]:
     """The effective class tags used by the cascade, as ``e_<key>`` columns."""
-    from placekiln.operators.attributes import effective, effective_office, primary_name
+    from placekiln.operators.attributes import PRIMARY_NAME, effective_office_sql, effective_sql
 
-    plain = [
-        "shop", "craft", "healthcare", "historic", "natural", "highway", "man_made", "emergency",
-        "landuse", "cuisine", "sport", "station", "religion", "denomination", "information",
-        "building", "company",
-    ]
-    cols = [effective(k).alias(f"e_{k}") for k in ["amenity", "tourism", "leisure", "railway", "aeroway"]]
-    cols += [tag(k).alias(f"e_{k}") for k in plain]
-    cols += [effective_office(is_corroborated).alias("e_office"), primary_name().alias("e_name")]
+    cols = [F.expr(effective_sql(k)).alias(f"e_{k}") for k in ["amenity", "tourism", "leisure", "railway", "aeroway"]]
+    cols += [F.expr(sq.t(k)).alias(f"e_{k}") for k in EFFECTIVE_PLAIN]
+    cols += [F.expr(effective_office_sql(is_corroborated)).alias("e_office"), F.expr(PRIMARY_NAME).alias("e_name")]
     return cols
 
 
@@ -228,7 +221,6 @@ def attach_hierarchy(categories: DataFrame, taxonomy: DataFrame, category_col: s
     """Add ``hierarchy``: the taxonomy path of the category, else ``[category]``."""
     paths = small_side(
         taxonomy.groupBy(F.col("category").alias("__tax_cat")).agg(F.min("hierarchy").alias("__tax_h")),
-        max_rows=5_000_000,
     )
     joined = categories.join(paths, F.col(category_col) == F.col("__tax_cat"), "left")
     return joined.withColumn(

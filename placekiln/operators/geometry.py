@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekiln.functions import geometry as G
-from placekiln.functions.tags import has
 from placekiln.operators.admission import AREA_TYPES
 
 
 def normalize_geometry(features: DataFrame) -> DataFrame:
     """Add ``coords`` (part, ring, vertex, [lon, lat]) and ``is_area``; NULL for a NULL geometry."""
     gt = F.col("geometry_type")
-    return features.withColumn("coords", G.parse_coords(gt, F.col("coordinates"))).withColumn(
-        "is_area", F.when(gt.isNotNull(), gt.isin(AREA_TYPES))
-    )
+    if "coords" not in features.columns:
+        features = features.withColumn("coords", G.parse_coords(gt, F.col("coordinates")))
+    return features.withColumn("is_area", F.when(gt.isNotNull(), gt.isin(AREA_TYPES)))
 
 
 def locate(features: DataFrame) -> DataFrame:
@@ -53,12 +52,16 @@ def drop_invalid_geometries(features: DataFrame) -> DataFrame:
     return locate(normalize_geometry(features)).filter(F.col("geom_valid"))
 
 
+LINEAR_KEEP = (
+    "CASE WHEN geometry_type = 'LineString' THEN "
+    "NOT coalesce(get(coords[0][0], 0) = get(coords[0][0], size(coords[0][0]) - 1), false) "
+    "AND (properties['name'] IS NOT NULL OR properties['brand'] IS NOT NULL) ELSE true END"
+)
+
+
 def linear_keep() -> F.Column:
     """Closed lines (twins of polygons) go; open lines stay only when named or branded."""
-    gt = F.col("geometry_type")
-    ring = F.col("coords")[0][0]
-    closed = F.coalesce(F.get(ring, 0) == F.get(ring, F.size(ring) - 1), F.lit(False))
-    return F.when(gt == "LineString", ~closed & (has("name") | has("brand"))).otherwise(F.lit(True))
+    return F.expr(LINEAR_KEEP)
 
 
 def filter_linear_features(features: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from placekiln.operators import geometry as GO
 from placekiln.operators import relations as R
 from placekiln.operators.broadcast import small_side
 from placekiln.functions import geometry as G
-from placekiln.functions.tags import tag
+from placekiln.functions.sql import t
 from placekiln.sources.features import read_features
 from placekiln.sources.relations import read_relations
 from placekiln.sources.taxonomy import read_category_rules, read_taxonomy
@@ -72,9 +72,7 @@ def prepare_dimensions(
         path = scratch_path(spark, "membership-index")
         index.write.mode("errorifexists").parquet(path)
         index = spark.read.parquet(path)
-    ext = small_side(
-        extracts.select("extract_id", "country_code", "data_timestamp"), max_rows=1_000_000
-    )
+    ext = small_side(extracts.select("extract_id", "country_code", "data_timestamp"))
     return Dimensions(lookup=lookup, taxonomy=taxonomy, extracts=ext, index=index)
 
 
@@ -90,72 +88,65 @@ def stage_places(features: DataFrame, dims: Dimensions, ref_year: int | None = N
     """Per-row part of the compile: admitted features to place rows (plus ranking columns)."""
     located = admit(features)
     with_extract = located.join(dims.extracts, "extract_id", "left")
-    year = F.lit(ref_year) if ref_year is not None else F.year(F.col("data_timestamp"))
-    is_area = F.coalesce(F.col("is_area"), F.lit(False))
+    year = str(int(ref_year)) if ref_year is not None else "year(data_timestamp)"
+    area = "coalesce(is_area, false)"
     base = with_extract.select(
         "*",
         A.place_id().alias("id"),
         ADM.corroborated().alias("is_corroborated"),
-        ADM.temporary_closed_landmark(is_area).alias("is_temp_closed"),
+        ADM.temporary_closed_landmark(area).alias("is_temp_closed"),
     )
-    base = base.select("*", *C.effective_columns(F.col("is_corroborated")))
+    base = base.select("*", *C.effective_columns("is_corroborated"))
     cat = C.categorize(base, dims.lookup)
     cat = C.attach_hierarchy(cat, dims.taxonomy, "main_category")
     cat = R.attach_membership(cat, dims.index, "id")
-    upd = A.update_time()
-    entrance = tag("entrance")
-    website, email, phone = A.website(), A.email(), A.phone()
-    cols: list[Column] = [
-        F.col("id"),
-        G.point_wkb(F.col("lon"), F.col("lat")).alias("geometry"),
-        F.struct(F.col("main_category").alias("primary"), F.col("alternate_categories").alias("alternate")).alias("categories"),
-        CONF.score(is_area, year).alias("confidence"),
-        A.as_list(website).alias("websites"),
-        A.as_list(email).alias("emails"),
-        A.socials().alias("socials"),
-        A.as_list(phone).alias("phones"),
-        A.brand().alias("brand"),
-        A.addresses(F.col("country_code")).alias("addresses"),
-        F.struct(A.primary_name().alias("primary"), A.localized_names().alias("common"), A.name_rules().alias("rules")).alias("names"),
-        A.sources(F.col("id"), upd).alias("sources"),
-        A.operating_status(F.col("is_temp_closed")).alias("operating_status"),
-        F.col("main_category").alias("basic_category"),
-        F.struct(
-            F.col("main_category").alias("primary"),
-            F.col("hierarchy").alias("hierarchy"),
-            F.col("alternate_categories").alias("alternates"),
-        ).alias("taxonomy"),
-        A.version_or_one().alias("version"),
-        GO.point_bbox(F.col("lon"), F.col("lat")).alias("bbox"),
-        F.lit("places.parquet").alias("filename"),
-        F.lit("places").alias("theme"),
-        F.lit("place").alias("type"),
-        tag("ref").alias("ref"),
-        tag("opening_hours").alias("opening_hours"),
-        tag("cuisine").alias("cuisine"),
-        tag("wheelchair").alias("wheelchair"),
-        A.payment_methods().alias("payment_methods"),
-        A.level().alias("level"),
-        tag("ele").alias("ele"),
-        tag("operator").alias("operator"),
-        tag("delivery").alias("delivery"),
-        tag("takeaway").alias("takeaway"),
-        F.when(is_area, G.area_m2(F.col("coords"))).alias("area_m2"),
-        A.lifecycle_state().alias("lifecycle_state"),
-        A.navigation_relevant(F.col("is_temp_closed")).alias("navigation_relevant"),
-        A.raw_tags().alias("tags"),
-        F.col("parent_osm_id"),
-        F.col("parent_feature_kind"),
-        F.col("relation_id"),
-        F.col("member_role"),
-        A.access_type(F.col("e_amenity"), entrance, F.col("e_railway"), F.col("member_role"), F.col("parent_feature_kind")).alias("access_type"),
-        F.col("extract_id"),
-        F.col("lon"),
-        F.col("lat"),
-        F.coalesce(A.osm_version(), F.lit(-1)).alias("_version_rank"),
-        F.coalesce(A.osm_epoch(), F.lit(-(1 << 62))).alias("_epoch_rank"),
-        F.when(is_area, 2).when(F.col("geometry_type") == "LineString", 1).otherwise(0).alias("_geom_rank"),
-    ]
+    exprs = {
+        "id": "id",
+        "categories": "named_struct('primary', main_category, 'alternate', alternate_categories)",
+        "confidence": CONF.score_sql(area, year),
+        "websites": A.as_list_sql(A.WEBSITE),
+        "emails": A.as_list_sql(A.EMAIL),
+        "socials": A.SOCIALS,
+        "phones": A.as_list_sql(A.PHONE),
+        "brand": A.BRAND,
+        "addresses": A.addresses_sql("country_code"),
+        "names": f"named_struct('primary', {A.PRIMARY_NAME}, 'common', {A.LOCALIZED_NAMES}, 'rules', {A.NAME_RULES})",
+        "sources": A.sources_sql("id", A.UPDATE_TIME),
+        "operating_status": A.operating_status_sql("is_temp_closed"),
+        "basic_category": "main_category",
+        "taxonomy": "named_struct('primary', main_category, 'hierarchy', hierarchy, 'alternates', alternate_categories)",
+        "version": f"coalesce({A.OSM_VERSION}, 1)",
+        "bbox": "named_struct('xmin', lon, 'xmax', lon, 'ymin', lat, 'ymax', lat)",
+        "filename": "'places.parquet'",
+        "theme": "'places'",
+        "type": "'place'",
+        **{k: t(k) for k in ["ref", "opening_hours", "cuisine", "wheelchair"]},
+        "payment_methods": A.PAYMENT_METHODS,
+        "level": A.LEVEL,
+        **{k: t(k) for k in ["ele", "operator", "delivery", "takeaway"]},
+        "lifecycle_state": A.LIFECYCLE_STATE,
+        "navigation_relevant": A.navigation_relevant_sql("is_temp_closed"),
+        "tags": A.RAW_TAGS,
+        "parent_osm_id": "parent_osm_id",
+        "parent_feature_kind": "parent_feature_kind",
+        "relation_id": "relation_id",
+        "member_role": "member_role",
+        "access_type": A.access_type_sql("e_amenity", t("entrance"), "e_railway", "member_role", "parent_feature_kind"),
+        "extract_id": "extract_id",
+        "lon": "lon",
+        "lat": "lat",
+        "_version_rank": f"coalesce({A.OSM_VERSION}, -1)",
+        "_epoch_rank": f"coalesce({A.OSM_EPOCH}, -4611686018427387904)",
+        "_geom_rank": "CASE WHEN is_area THEN 2 WHEN geometry_type = 'LineString' THEN 1 ELSE 0 END",
+    }
+    cols: list[Column] = []
+    for name in S.PLACE_COLUMNS + STAGE_EXTRA:
+        if name == "geometry":
+            cols.append(G.point_wkb(F.col("lon"), F.col("lat")).alias("geometry"))
+        elif name == "area_m2":
+            cols.append(F.when(F.expr(area), G.area_m2(F.col("coords"))).alias("area_m2"))
+        else:
+            cols.append(F.expr(exprs[name]).alias(name))
     return cat.select(*cols)
 
 
@@ -198,3 +189,23 @@ def compile_places(
     dims = prepare_dimensions(spark, rules, paths, extracts, relation_lines)
     stage = stage_places(read_features(lines), dims, ref_year)
     return finalize_places(stage, ("extract_id",) if per_extract else ())
+
+
+def materialize_stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the checkpoint folder and read it back."""
+    from placekiln.sources.places_io import materialize
+
+    return materialize(spark, df, name)
+
+
+def finalize_places_again(places: DataFrame) -> DataFrame:
+    """One row per id over compiled places from several outputs: the highest version, then
+    the latest edit, then the smallest extract id."""
+    cols = places.columns
+    order = F.struct(
+        (-F.col("version")).alias("v"),
+        (-F.coalesce(F.unix_timestamp(F.col("sources")[0]["update_time"], "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(0))).alias("t"),
+        F.col("extract_id").alias("e"),
+    )
+    best = places.groupBy("id").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("p"))
+    return best.select(*[F.col(f"p.{c}").alias(c) for c in cols])

@@ -74,13 +74,22 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over all cores when it arrives in fewer splits than cores.
+
+    Large inputs already come in many splits and are left alone (no extra shuffle)."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_features(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Typed features from a table of export lines (``extract_id``, ``line``).
 
     When an ``Observation`` is given, the counts of lines read, skipped (blank), quarantined
     (malformed) and kept are recorded on it as the features are computed.
     """
-    classified = classify_lines(lines)
+    classified = classify_lines(spread(lines))
     if observation is not None:
         classified = classified.observe(
             observation,
