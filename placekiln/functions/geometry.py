@@ -15,6 +15,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -348,48 +349,124 @@ def surface_point(parts: list[list[np.ndarray]]) -> tuple[float, float]:
     return (float(v[0]), float(v[1]))
 
 
-def _to_parts(value) -> list[list[np.ndarray]]:
-    parts = []
-    if value is None:
-        return parts
-    for part in value:
-        rings = []
-        if part is None:
-            parts.append(rings)
-            continue
-        for ring in part:
-            if ring is None or len(ring) == 0:
-                rings.append(np.zeros((0, 2)))
-                continue
-            try:
-                arr = np.array([list(v) if v is not None else [np.nan, np.nan] for v in ring], dtype=float)
-            except ValueError:
-                arr = np.zeros((0, 3))
-            rings.append(arr)
-        parts.append(rings)
-    return parts
-
-
 POLYGON_RESULT = T.StructType(
     [T.StructField("valid", T.BooleanType()), T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]
 )
 
 
-@F.pandas_udf(POLYGON_RESULT)
-def polygon_check(coords: pd.Series) -> pd.DataFrame:
-    """Validity and a point on the surface for each polygon or multipolygon."""
+def _rings_of_batch(coords):
+    """Per row: list of parts, each a list of (k, 2) vertex arrays (views into one buffer).
+
+    Uses the Arrow offsets of the four list levels directly; a row with a null or
+    malformed vertex (not two numbers) gets ``None``."""
+    if isinstance(coords, pa.ChunkedArray):
+        coords = coords.combine_chunks()
+    n = len(coords)
+    p_off = coords.offsets.to_numpy()
+    lvl2 = coords.values
+    r_off = lvl2.offsets.to_numpy()
+    lvl3 = lvl2.values
+    v_off = lvl3.offsets.to_numpy()
+    lvl4 = lvl3.values
+    c_off = lvl4.offsets.to_numpy()
+    flat = lvl4.values.to_numpy(zero_copy_only=False).astype(float, copy=False)
+    vlen = np.diff(c_off)
+    good_vertex = vlen == 2
+    starts = c_off[:-1]
+    safe = np.where(good_vertex, starts, 0)
+    x = np.where(good_vertex, flat[safe] if len(flat) else 0.0, np.nan)
+    y = np.where(good_vertex, flat[np.minimum(safe + 1, max(len(flat) - 1, 0))] if len(flat) else 0.0, np.nan)
+    xy = np.column_stack([x, y]) if len(x) else np.zeros((0, 2))
+    valid_rows = coords.is_valid().to_numpy(zero_copy_only=False)
+    out = []
+    for i in range(n):
+        if not valid_rows[i]:
+            out.append(None)
+            continue
+        parts = []
+        for p in range(p_off[i], p_off[i + 1]):
+            rings = [xy[v_off[r] : v_off[r + 1]] for r in range(r_off[p], r_off[p + 1])]
+            parts.append(rings)
+        out.append(parts)
+    return out
+
+
+def _small_ring_self_touch(r: np.ndarray) -> bool:
+    """All-pairs segment test for a closed ring without repeated consecutive vertices."""
+    a, b = r[:-1], r[1:]
+    m = len(a)
+    ax, ay, bx, by = a[:, 0][:, None], a[:, 1][:, None], b[:, 0][:, None], b[:, 1][:, None]
+    cx, cy, dx, dy = a[:, 0][None, :], a[:, 1][None, :], b[:, 0][None, :], b[:, 1][None, :]
+    o1 = np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+    o2 = np.sign((bx - ax) * (dy - ay) - (by - ay) * (dx - ax))
+    o3 = np.sign((dx - cx) * (ay - cy) - (dy - cy) * (ax - cx))
+    o4 = np.sign((dx - cx) * (by - cy) - (dy - cy) * (bx - cx))
+    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
+
+    def on(px, py, qx, qy, rx, ry):
+        return (np.minimum(px, qx) <= rx) & (rx <= np.maximum(px, qx)) & (np.minimum(py, qy) <= ry) & (ry <= np.maximum(py, qy))
+
+    touch = (
+        ((o1 == 0) & on(ax, ay, bx, by, cx, cy)) | ((o2 == 0) & on(ax, ay, bx, by, dx, dy))
+        | ((o3 == 0) & on(cx, cy, dx, dy, ax, ay)) | ((o4 == 0) & on(cx, cy, dx, dy, bx, by))
+    )
+    i = np.arange(m)[:, None]
+    j = np.arange(m)[None, :]
+    upper = j > i
+    adjacent = (j == i + 1) | ((i == 0) & (j == m - 1))
+    da = (b - a)
+    dot = (da[:, None, :] * da[None, :, :]).sum(axis=2)
+    overlap = adjacent & (o1 == 0) & (o2 == 0) & (dot < 0)
+    bad = upper & (proper | (touch & ~adjacent) | overlap)
+    return bool(bad.any())
+
+
+def _ring_ok_fast(ring: np.ndarray) -> bool:
+    if ring.ndim != 2 or ring.shape[0] < 4 or not np.isfinite(ring).all():
+        return False
+    if not np.array_equal(ring[0], ring[-1]):
+        return False
+    r = _clean_ring(ring)
+    if len(r) < 4 or _planar_ring_area(r) == 0.0:
+        return False
+    if len(r) <= 200:
+        return not _small_ring_self_touch(r)
+    return not _pairs_touching(_segments(r), _segments(r), same=True, n_ring=len(r) - 1)
+
+
+def _check_parts(parts) -> bool:
+    if not parts:
+        return False
+    for part in parts:
+        if len(part) == 0:
+            return False
+        for ring in part:
+            if not _ring_ok_fast(ring):
+                return False
+    if len(parts) == 1 and len(parts[0]) == 1:
+        return True
+    return polygon_valid(parts)
+
+
+@F.arrow_udf(POLYGON_RESULT)
+def polygon_check(coords: pa.Array) -> pa.Array:
+    """Validity and a point on the surface for each polygon or multipolygon (Arrow batches)."""
+    rows = _rings_of_batch(coords)
     valid, lon, lat = [], [], []
-    for value in coords:
-        parts = _to_parts(value)
-        ok = polygon_valid(parts)
+    for parts in rows:
+        ok = parts is not None and _check_parts(parts)
         valid.append(ok)
         if ok:
             x, y = surface_point(parts)
+            lon.append(x)
+            lat.append(y)
         else:
-            x, y = None, None
-        lon.append(x)
-        lat.append(y)
-    return pd.DataFrame({"valid": valid, "lon": lon, "lat": lat})
+            lon.append(None)
+            lat.append(None)
+    return pa.StructArray.from_arrays(
+        [pa.array(valid, pa.bool_()), pa.array(lon, pa.float64()), pa.array(lat, pa.float64())],
+        names=["valid", "lon", "lat"],
+    )
 
 
 @F.pandas_udf(T.BinaryType())

@@ -22,3 +22,18 @@ def small_side(df: DataFrame, max_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFra
     The estimate of a filtered or aggregated table is bounded by its inputs' file sizes,
     so this is an upper bound, checked at planning time."""
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def local_dimension(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """A small dimension table as a broadcast local relation.
+
+    Broadcasting collects a table to the driver anyway; doing it once here, with a row-count
+    check, lets many joins share the collected rows without one broadcast job per join.
+    Above ``max_rows`` the table is returned as it is, and joins fall back to the optimizer's
+    choice (a shuffle join for large sides).
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    spark = df.sparkSession
+    return F.broadcast(spark.createDataFrame(rows, df.schema))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placekiln.functions import sql as sq
 from placekiln.functions import vocab as V
-from placekiln.operators.broadcast import small_side
+from placekiln.operators.broadcast import local_dimension
 
 SUBTAG_KINDS = [
     "cuisine", "station", "pitch_sport", "sports_centre_sport", "track_sport",
@@ -83,7 +83,7 @@ class Resolver:
     """
 
     def __init__(self, lookup: DataFrame):
-        self.lookup = small_side(lookup)
+        self.lookup = local_dimension(lookup)
         self.requests: list[tuple[str, str]] = []
 
     def request(self, name: str, key_sql: str) -> "Resolver":
@@ -93,14 +93,10 @@ class Resolver:
     def apply(self, df: DataFrame) -> DataFrame:
         keyed = df.select("*", *[F.expr(key).alias(f"__q_{name}") for name, key in self.requests])
         staged = keyed.select(F.expr("inline(array(struct(*)))"))
-        # Every join uses the same lookup plan, so its broadcast is built once and reused.
-        for i, (name, _) in enumerate(self.requests):
-            side = self.lookup.alias(f"__l{i}")
-            cols = staged.columns
-            staged = staged.join(side, F.col(f"__q_{name}") == F.col(f"__l{i}.lk"), "left").select(
-                *[F.col(f"`{c}`") for c in cols], F.col(f"__l{i}.category").alias(name)
-            )
-        return staged.drop(*[f"__q_{name}" for name, _ in self.requests])
+        for name, _ in self.requests:
+            side = self.lookup.toDF(f"__k_{name}", name)
+            staged = staged.join(side, F.col(f"__q_{name}") == F.col(f"__k_{name}"), "left")
+        return staged.drop(*[f"__{p}_{name}" for name, _ in self.requests for p in ("q", "k")])
 
 
 PRIMARY_AFTER_TOURISM = ["leisure", "office", "company"]
@@ -219,8 +215,8 @@ def effective_columns(is_corroborated: str = "is_corroborated") -> list[Column]:
 
 def attach_hierarchy(categories: DataFrame, taxonomy: DataFrame, category_col: str = "category") -> DataFrame:
     """Add ``hierarchy``: the taxonomy path of the category, else ``[category]``."""
-    paths = small_side(
-        taxonomy.groupBy(F.col("category").alias("__tax_cat")).agg(F.min("hierarchy").alias("__tax_h")),
+    paths = local_dimension(
+        taxonomy.groupBy(F.col("category").alias("__tax_cat")).agg(F.min("hierarchy").alias("__tax_h"))
     )
     joined = categories.join(paths, F.col(category_col) == F.col("__tax_cat"), "left")
     return joined.withColumn(

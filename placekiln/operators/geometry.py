@@ -21,30 +21,26 @@ def locate(features: DataFrame) -> DataFrame:
     """Add ``geom_valid``, ``lon`` and ``lat`` (the representative point).
 
     Points keep their coordinates and lines take a middle vertex, natively; polygons go
-    through the Arrow-batched polygon check. The two streams are split and re-unioned so
-    the Python worker only ever sees polygons.
+    through the Arrow-batched polygon check, which skips every other row. One pass: the
+    input is not split and re-unioned (that would compute it twice).
     """
     gt = F.col("geometry_type")
     coords = F.col("coords")
-    area = features.filter(gt.isin(AREA_TYPES))
-    other = features.filter(gt.isNull() | ~gt.isin(AREA_TYPES))
-    checked = area.withColumn("__pc", G.polygon_check(coords)).select(
-        "*",
-        F.coalesce(F.col("__pc.valid"), F.lit(False)).alias("geom_valid"),
-        F.col("__pc.lon").alias("lon"),
-        F.col("__pc.lat").alias("lat"),
-    ).drop("__pc")
+    is_poly = F.coalesce(gt.isin(AREA_TYPES), F.lit(False))
+    checked = features.withColumn("__pc", G.polygon_check(F.when(is_poly, coords)))
     line = coords[0][0]
     mid = F.get(line, ((F.size(line) - 1) / 2).cast("int"))
     is_point = gt == "Point"
     is_line = gt == "LineString"
-    rest = other.select(
+    return checked.select(
         "*",
-        F.when(is_point, G.point_is_valid(coords)).when(is_line, G.line_is_valid(coords)).otherwise(F.lit(False)).alias("geom_valid"),
-        F.when(is_point, F.get(F.get(line, 0), 0)).when(is_line, F.get(mid, 0)).alias("lon"),
-        F.when(is_point, F.get(F.get(line, 0), 1)).when(is_line, F.get(mid, 1)).alias("lat"),
-    )
-    return checked.unionByName(rest)
+        F.when(is_poly, F.coalesce(F.col("__pc.valid"), F.lit(False)))
+        .when(is_point, G.point_is_valid(coords))
+        .when(is_line, G.line_is_valid(coords))
+        .otherwise(F.lit(False)).alias("geom_valid"),
+        F.when(is_poly, F.col("__pc.lon")).when(is_point, F.get(F.get(line, 0), 0)).when(is_line, F.get(mid, 0)).alias("lon"),
+        F.when(is_poly, F.col("__pc.lat")).when(is_point, F.get(F.get(line, 0), 1)).when(is_line, F.get(mid, 1)).alias("lat"),
+    ).drop("__pc")
 
 
 def drop_invalid_geometries(features: DataFrame) -> DataFrame:
