@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from placekiln.functions import sql as sq
 from placekiln.functions import vocab as V
 from placekiln.operators.broadcast import local_dimension
+from placekiln.sources.taxonomy import RULE_CLAUSES_SQL
 
 SUBTAG_KINDS = [
     "cuisine", "station", "pitch_sport", "sports_centre_sport", "track_sport",
@@ -28,6 +29,19 @@ def pick_primary_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+# The primary rule per first clause as ``pick_primary_rules`` returns it, in DuckDB SQL over
+# ``category_rules``.
+PRIMARY_RULES_SQL = f"""
+WITH rules AS ({RULE_CLAUSES_SQL}), ranked AS (
+    SELECT key_1 AS key, value_1 AS value, category,
+           row_number() OVER (PARTITION BY key_1, value_1 ORDER BY sub_len, category) AS rn
+    FROM rules
+    WHERE NOT (key_1 = 'tourism' AND value_1 = 'information')
+)
+SELECT key, value, category FROM ranked WHERE rn = 1
+"""
+
+
 def build_subtag_lookups(rules: DataFrame) -> DataFrame:
     """The eight sub-tag lookups as ``(kind, lookup_key, category)``, smallest category per key."""
     k1, v1, k2, v2, k3, v3 = (F.col(c) for c in ["key_1", "value_1", "key_2", "value_2", "key_3", "value_3"])

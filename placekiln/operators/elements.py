@@ -43,6 +43,12 @@ def select_site_relations(relations: DataFrame) -> DataFrame:
     return relations.filter(F.col("tags").getItem("type").isin("site", "parking"))
 
 
+# The relations ``select_site_relations`` keeps, in DuckDB SQL over ``osm_relations``.
+SITE_RELATIONS_SQL = """
+SELECT * FROM osm_relations WHERE tags['type'] IN ('site', 'parking')
+"""
+
+
 def _typed(df: DataFrame, kind: str, col: str = "id") -> DataFrame:
     return df.select(F.lit(kind).alias("element_type"), F.col(col).alias("id"))
 

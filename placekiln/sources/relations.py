@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def _member(m: Column) -> Column:
     first = F.substring(m, 1, 1)
     kind = F.when(first == "n", "node").when(first == "w", "way").otherwise("relation")
-    member_id = F.concat(F.lit("osm:"), kind, F.lit("/"), F.regexp_extract(m, r"^[nwr]([0-9]+)", 1))
+    member_id = F.concat(F.lit("osm:"), kind, F.lit("/"), F.regexp_extract(m, r"^.([0-9]*)", 1))
     role = F.replace(
         F.replace(F.nullif(F.split_part(m, F.lit("@"), F.lit(2)), F.lit("")), F.lit("%20%"), F.lit(" ")),
         F.lit("%20"),
@@ -35,3 +35,44 @@ def read_relations(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.regexp_extract(tags, r"(^|,)site=([^,]*)", 2).alias("site_type"),
         F.transform(F.filter(F.split(members, ",", -1), lambda s: s != ""), _member).alias("members"),
     )
+
+
+# The relations of ``read_relations`` (with their extract) in DuckDB SQL over ``relation_lines``.
+RELATION_ROWS_SQL = """
+WITH parts AS (
+    SELECT extract_id, line,
+           regexp_extract(line, ' T([^ ]*)', 1) AS tag_text,
+           regexp_extract(line, ' M([^ ]*)', 1) AS member_text
+    FROM relation_lines
+    WHERE starts_with(line, 'r')
+)
+SELECT extract_id,
+       'osm:relation/' || regexp_extract(line, '^r([0-9]*)', 1) AS relation_id,
+       regexp_extract(tag_text, '(^|,)type=([^,]*)', 2) AS relation_type,
+       regexp_extract(tag_text, '(^|,)site=([^,]*)', 2) AS site_type,
+       list_transform(
+           list_filter(string_split(member_text, ','), lambda m: m <> ''),
+           lambda m: {
+               'member_id': 'osm:'
+                   || CASE left(m, 1) WHEN 'n' THEN 'node' WHEN 'w' THEN 'way' ELSE 'relation' END
+                   || '/' || regexp_extract(m, '^.([0-9]*)', 1),
+               'role': replace(replace(nullif(split_part(m, '@', 2), ''), '%20%', ' '), '%20', ' ')
+           }
+       ) AS members
+FROM parts
+"""
+
+# The member rows of ``explode_members`` in DuckDB SQL over ``relation_lines``.
+MEMBER_ROWS_SQL = f"""
+WITH rel AS ({RELATION_ROWS_SQL}), flat AS (
+    SELECT extract_id, relation_id, relation_type, site_type, unnest(members) AS m FROM rel
+)
+SELECT extract_id, relation_id, relation_type, site_type,
+       m.member_id AS member_id, m.role AS member_role
+FROM flat
+"""
+
+# The rows of ``read_relations`` without their extract, in DuckDB SQL over ``relation_lines``.
+PARSED_RELATIONS_SQL = f"""
+SELECT relation_id, relation_type, site_type, members FROM ({RELATION_ROWS_SQL})
+"""

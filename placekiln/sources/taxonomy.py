@@ -44,3 +44,31 @@ def read_category_rules(rules: DataFrame) -> DataFrame:
         cols.append(F.split_part(clause, F.lit("="), F.lit(2)).alias(f"value_{i}"))
     cols.append(F.length(_clause(expr, 2)).cast("int").alias("sub_len"))
     return rules.select(*cols)
+
+
+# The taxonomy rows as ``read_taxonomy`` returns them, in DuckDB SQL over ``category_paths``.
+TAXONOMY_ROWS_SQL = """
+SELECT trim(category) AS category,
+       string_split(replace(replace(trim(path), '[', ''), ']', ''), ',') AS hierarchy
+FROM category_paths
+"""
+
+# The rules with their clauses split as ``read_category_rules`` returns them, in DuckDB SQL
+# over ``category_rules``.
+RULE_CLAUSES_SQL = """
+WITH trimmed AS (
+    SELECT trim(category) AS category, trim(tag_expr) AS tag_expr FROM category_rules
+), clauses AS (
+    SELECT *,
+           split_part(tag_expr, ',', 1) AS c1,
+           split_part(tag_expr, ',', 2) AS c2,
+           split_part(tag_expr, ',', 3) AS c3
+    FROM trimmed
+)
+SELECT category, tag_expr,
+       split_part(c1, '=', 1) AS key_1, split_part(c1, '=', 2) AS value_1,
+       split_part(c2, '=', 1) AS key_2, split_part(c2, '=', 2) AS value_2,
+       split_part(c3, '=', 1) AS key_3, split_part(c3, '=', 2) AS value_3,
+       CAST(length(c2) AS INTEGER) AS sub_len
+FROM clauses
+"""
