@@ -327,31 +327,35 @@ def place_points(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- compile
 
+# The tables a places compile reads, in the order ``compile_places`` takes them.
+COMPILE_INPUTS = ("feature_lines", "relation_lines", "category_rules", "category_paths", "extracts")
+
+
+def _load_all(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [load(spark, folder, n) for n in names]
+
 
 def compile_places(spark: SparkSession, folder: str, ref_year: int | None = None) -> DataFrame:
     """The flagship: the 39-column places table from the raw exports."""
-    t = lambda n: load(spark, folder, n)
-    return P.places_columns(
-        P.compile_places(spark, t("feature_lines"), t("relation_lines"), t("category_rules"), t("category_paths"), t("extracts"), ref_year)
-    )
+    return P.places_columns(P.compile_places(spark, *_load_all(spark, folder, *COMPILE_INPUTS), ref_year))
 
 
 def _compiled(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: load(spark, folder, n)
-    return P.compile_places(spark, t("feature_lines"), t("relation_lines"), t("category_rules"), t("category_paths"), t("extracts"))
+    return P.compile_places(spark, *_load_all(spark, folder, *COMPILE_INPUTS))
 
 
 def convert_elements(spark: SparkSession, folder: str, ref_year: int = REFERENCE_YEAR) -> DataFrame:
     """Places straight from the node, way and relation tables (prefilter, assembly, compile)."""
-    t = lambda n: load(spark, folder, n)
-    nodes, ways, rels = t("osm_nodes"), t("osm_ways"), t("osm_relations")
+    nodes, ways, rels, rule_rows, paths = _load_all(
+        spark, folder, "osm_nodes", "osm_ways", "osm_relations", "category_rules", "category_paths"
+    )
     feats = E.element_features(nodes, ways, rels)
     members = E.element_relation_members(E.select_site_relations(rels))
-    rules = _read_rules(t("category_rules"))
+    rules = _read_rules(rule_rows)
     extracts = spark.createDataFrame([("elements", None, None)], "extract_id string, country_code string, data_timestamp timestamp")
     dims = P.Dimensions(
         lookup=C.build_lookup(rules),
-        taxonomy=_read_taxonomy(t("category_paths")),
+        taxonomy=_read_taxonomy(paths),
         extracts=F.broadcast(extracts),
         index=R.build_membership_index(members),
     )
