@@ -81,3 +81,15 @@ def key_prefix(prefixes: Iterable[str]) -> str:
 
 def col(sql: str) -> Column:
     return F.expr(sql)
+
+
+def constraint_barrier(df):
+    """The same rows and columns behind a generator node.
+
+    The optimizer derives the constraints of each operator from its child's, rewriting them
+    through every alias of every projection. After the admission filters (long OR chains
+    over many tags) that set grows combinatorially and can exhaust the driver's memory while
+    planning. A generator carries no constraints, so everything above it starts afresh; it
+    costs one pass-through of each row inside the same code-generated stage.
+    """
+    return df.select(F.expr("inline(array(struct(*)))"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placekiln.functions import sql as sq
 from placekiln.functions import vocab as V
-from placekiln.operators.broadcast import local_dimension
+from placekiln.operators.broadcast import BROADCAST_LIMIT_BYTES, estimated_bytes, local_dimension
 from placekiln.sources.taxonomy import RULE_CLAUSES_SQL
 
 SUBTAG_KINDS = [
@@ -86,18 +86,31 @@ def company_fallback_sql(company: str) -> str:
     )
 
 
+# Largest lookup resolved as an in-plan map; beyond it every lookup is a join.
+INLINE_LOOKUP_MAX = 50_000
+
+
 class Resolver:
-    """Adds lookup results to a feature frame through broadcast left joins.
+    """Adds lookup results to a feature frame.
 
     ``request(name, key_sql)`` schedules a lookup; ``apply(df)`` performs them and adds one
-    column per request, named ``name``. All keys are computed in one projection and passed
-    through a generator, so the joins see plain columns: the optimizer does not carry the
-    admission predicates through every join (which would grow its constraint sets
-    combinatorially with the number of joins).
+    column per request, named ``name``. The lookup table is one row per rule key, bounded by
+    the rule table. When it holds at most ``INLINE_LOOKUP_MAX`` keys (checked by reading at
+    most one row more), it becomes one map literal and every lookup is a map access inside
+    the same code-generated stage: no join, no extra query stage. A larger lookup falls back
+    to left joins, which the optimizer broadcasts or shuffles by its size.
     """
 
-    def __init__(self, lookup: DataFrame):
-        self.lookup = local_dimension(lookup)
+    def __init__(self, lookup: DataFrame, max_inline: int = INLINE_LOOKUP_MAX):
+        rows = lookup.select("lk", "category").limit(max_inline + 1).collect()
+        self.table: dict[str, str] | None = None
+        if len(rows) <= max_inline:
+            table: dict[str, str] = {}
+            for lk, category in rows:
+                if lk is not None and category is not None and (lk not in table or category < table[lk]):
+                    table[lk] = category
+            self.table = table
+        self.lookup = lookup
         self.requests: list[tuple[str, str]] = []
 
     def request(self, name: str, key_sql: str) -> "Resolver":
@@ -105,11 +118,18 @@ class Resolver:
         return self
 
     def apply(self, df: DataFrame) -> DataFrame:
+        if self.table is not None:
+            keys = sorted(self.table)
+            mapping = F.map_from_arrays(
+                F.lit(keys).cast("array<string>"), F.lit([self.table[k] for k in keys]).cast("array<string>")
+            )
+            return df.select("*", *[mapping[F.expr(key)].alias(name) for name, key in self.requests])
         keyed = df.select("*", *[F.expr(key).alias(f"__q_{name}") for name, key in self.requests])
-        staged = keyed.select(F.expr("inline(array(struct(*)))"))
+        staged = sq.constraint_barrier(keyed)
+        side = F.broadcast(self.lookup) if estimated_bytes(self.lookup) <= BROADCAST_LIMIT_BYTES else self.lookup
         for name, _ in self.requests:
-            side = self.lookup.toDF(f"__k_{name}", name)
-            staged = staged.join(side, F.col(f"__q_{name}") == F.col(f"__k_{name}"), "left")
+            one = side.select(F.col("lk").alias(f"__k_{name}"), F.col("category").alias(name))
+            staged = staged.join(one, F.col(f"__q_{name}") == F.col(f"__k_{name}"), "left")
         return staged.drop(*[f"__{p}_{name}" for name, _ in self.requests for p in ("q", "k")])
 
 

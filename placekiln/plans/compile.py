@@ -31,7 +31,7 @@ from placekiln.operators import geometry as GO
 from placekiln.operators import relations as R
 from placekiln.operators.broadcast import local_dimension
 from placekiln.functions import geometry as G
-from placekiln.functions.sql import t
+from placekiln.functions.sql import constraint_barrier, t
 from placekiln.sources.features import read_features
 from placekiln.sources.relations import read_relations
 from placekiln.sources.taxonomy import read_category_rules, read_taxonomy
@@ -81,7 +81,7 @@ def admit(features: DataFrame) -> DataFrame:
     first = ADM.first_pass(features)
     shaped = GO.normalize_geometry(first)
     second = ADM.second_pass(shaped).filter(GO.linear_keep())
-    return GO.locate(second).filter(F.col("geom_valid"))
+    return constraint_barrier(GO.locate(second).filter(F.col("geom_valid")))
 
 
 def stage_places(features: DataFrame, dims: Dimensions, ref_year: int | None = None) -> DataFrame:
@@ -187,7 +187,10 @@ def compile_places(
     With ``per_extract`` a feature exported by two extracts stays once in each.
     """
     dims = prepare_dimensions(spark, rules, paths, extracts, relation_lines)
-    stage = stage_places(read_features(lines), dims, ref_year)
+    # The per-feature rows are written once under the checkpoint folder: the one-row-per-id
+    # pass then plans and runs over a plain table scan, and a lost executor costs only its
+    # own tasks instead of recomputing the parse, geometry and categorisation.
+    stage = materialize_stage(spark, stage_places(read_features(lines), dims, ref_year), "places-stage")
     return finalize_places(stage, ("extract_id",) if per_extract else ())
 
 

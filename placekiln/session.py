@@ -7,8 +7,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "placekiln") -> SparkSession:
-    """Return a session with UTC time, AQE and Arrow on, and the web UI off."""
+# Rows per Arrow batch sent to the polygon checks. Area features can carry thousands of
+# vertices each, so batches are kept short to bound the memory one task holds.
+ARROW_BATCH_ROWS = 1000
+
+
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "placekiln",
+    driver_memory: str = "8g",
+) -> SparkSession:
+    """Return a session with UTC time, AQE and Arrow on, short Arrow batches, and the web UI off."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -18,8 +28,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
         .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
 
