@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Rows per Arrow batch sent to the polygon checks. Area features can carry thousands of
@@ -38,22 +42,43 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a fresh folder is created under the
-    system temporary directory and recorded in the session, so later calls agree.
+    A purely local session that names none gets a temporary folder. On a cluster that would
+    be a folder of one machine, which the others cannot read, so there the setting is required.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path.rstrip("/")
-    path = tempfile.mkdtemp(prefix="placekiln-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            folder = tempfile.mkdtemp(prefix="placekiln-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the checkpoint folder for an intermediate table of this run."""
-    import uuid
+    """A new path under the checkpoint folder for an intermediate table of this run.
 
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    The table lives as long as the Python process, since results read from it are lazy; it is
+    removed when the process ends.
+    """
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    atexit.register(_remove, spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), path)
+    return path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a scratch table and read it back: later steps start from files that
+    outlive any executor."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(jvm, conf, path: str) -> None:
+    """Delete a scratch table of this run; a JVM that has already ended leaves it behind."""
+    try:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(conf).delete(target, True)
+    except (Py4JError, OSError):
+        pass
