@@ -24,8 +24,8 @@ from xxhash import xxh3_64_intdigest
 from placekiln.session import staged
 
 WINDOW = 20
-# Words in the runs whose hashes serve as anchors.
-RUN = 5
+# Words in the runs whose hashes serve as anchors: enough that few recur by chance.
+RUN = 8
 
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
