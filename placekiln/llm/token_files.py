@@ -25,7 +25,7 @@ from placekiln.session import staged
 MAX_BITS = 18
 BLOCK = 256
 # Ids that are coded or decoded at once, which bounds a task's memory.
-CHUNK_IDS = 1_000_000
+CHUNK_IDS = 300_000
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:

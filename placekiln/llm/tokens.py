@@ -14,9 +14,9 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # A worker forgets its words when it knows this many, which bounds its memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
-_PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # White space to Python but not to the tokenizers' patterns.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -42,11 +42,16 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.symbols = _byte_symbols()
+        self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("Ä") == "ä"
+        self.marks = {mark: self._ids(mark) for mark in ".,"}
         self.keeps_spaces = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a"
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
+        if word[-1:] in self.marks and word[:-1].isalpha():
+            self[word] = ids = self[word[:-1]] + self.marks[word[-1]]
+            return ids
         piece = word
         if self.keeps_spaces:
             body = word.removeprefix("\n")
@@ -58,15 +63,10 @@ class WordEncoder(dict):
 
     def _ids(self, piece: str) -> bytes:
         """The ids of a short text. Plain words skip the slow general splitting."""
-        plain = _PLAIN.fullmatch(piece)
-        if not plain:
+        if not _PLAIN.fullmatch(piece):
             return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        space, letters, mark = plain.groups()
-        if self.tokenizer.normalizer:
-            letters = self.tokenizer.normalizer.normalize_str(letters)
-        parts = [(space if self.keeps_spaces else "") + letters, mark]
-        as_bytes = (part.encode().decode("latin-1").translate(self.symbols) for part in parts if part)
-        return array("I", [t.id for part in as_bytes for t in self.tokenizer.model.tokenize(part)]).tobytes()
+        word = (piece.lower() if self.lowers else piece).encode().decode("latin-1").translate(self.symbols)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
