@@ -150,13 +150,15 @@ def brand() -> Column:
 
 
 def addresses_sql(country: str) -> str:
-    street, number, city, postcode = t("addr:street"), t("addr:housenumber"), t("addr:city"), t("addr:postcode")
-    return (
-        f"CASE WHEN {street} IS NOT NULL OR {postcode} IS NOT NULL OR {city} IS NOT NULL THEN array(named_struct("
-        f"'freeform', CASE WHEN {street} IS NOT NULL AND {number} IS NOT NULL THEN concat({street}, ' ', {number}) ELSE {street} END, "
-        f"'locality', {city}, 'postcode', {postcode}, 'region', CAST(NULL AS string), 'country', CAST({country} AS string))) "
-        f"ELSE CAST(array() AS {ADDRESS_TYPE}) END"
-    )
+    fields = {
+        "freeform": f"{t('addr:street')} || coalesce(' ' || {t('addr:housenumber')}, '')",
+        "locality": t("addr:city"),
+        "postcode": t("addr:postcode"),
+        "region": "CAST(NULL AS string)",
+        "country": f"CAST({country} AS string)",
+    }
+    entry = ", ".join(f"'{name}', {value}" for name, value in fields.items())
+    return f"filter(array(named_struct({entry})), a -> coalesce(a.freeform, a.postcode, a.locality) IS NOT NULL)"
 
 
 def addresses(country: str) -> Column:
@@ -186,22 +188,18 @@ def phones() -> Column:
     return col(as_list_sql(PHONE))
 
 
-def _social_sql(keys: list[str], prefix: str) -> str:
-    raw = first(keys)
-    tv = strip(raw)
-    low = f"lower({tv})"
-    domain = " OR ".join(f"contains({low}, {lit(d)})" for d in V.SOCIAL_DOMAINS)
-    linkedin = ""
-    if "linkedin.com" in prefix:
-        linkedin = f"WHEN startswith({low}, 'in/') OR startswith({low}, 'company/') THEN concat('https://www.linkedin.com/', {tv}) "
-    return (
-        f"CASE WHEN {raw} IS NULL OR {tv} = '' THEN CAST(NULL AS string) "
-        f"WHEN startswith({low}, 'http://') OR startswith({low}, 'https://') THEN {tv} "
-        f"WHEN startswith({low}, 'www.') THEN concat('https://', {tv}) "
-        f"WHEN {domain} THEN concat('https://', regexp_replace({tv}, '^https?://', '')) "
-        f"{linkedin}"
-        f"ELSE concat({lit(prefix)}, regexp_replace(regexp_replace({tv}, '^@', ''), '^/+', '')) END"
-    )
+LINKEDIN = "https://www.linkedin.com/"
+
+
+def _social_sql(keys: list[str], profiles: str) -> str:
+    """The profile URL behind a tag that holds a URL, a URL without its scheme, or a handle."""
+    value = f"nullif({strip(first(keys))}, '')"
+    hosts = "|".join(["^www[.]", *(d.replace(".", "[.]") for d in V.SOCIAL_DOMAINS)])
+    handle = f"{lit(profiles)} || regexp_replace({value}, '^@?/*', '')"
+    if profiles.startswith(LINKEDIN):
+        handle = f"if({value} RLIKE '(?i)^(in|company)/', '{LINKEDIN}' || {value}, {handle})"
+    schemeless = f"if({value} RLIKE '(?i){hosts}', 'https://' || {value}, {handle})"
+    return f"if({value} RLIKE '(?i)^https?://', {value}, {schemeless})"
 
 
 SOCIALS = (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from placekiln.functions import sql as sq
 from placekiln.functions import vocab as V
-from placekiln.operators.broadcast import BROADCAST_LIMIT_BYTES, estimated_bytes, local_dimension
 from placekiln.sources.taxonomy import RULE_CLAUSES_SQL
 
 SUBTAG_KINDS = [
@@ -86,30 +85,20 @@ def company_fallback_sql(company: str) -> str:
     )
 
 
-# Largest lookup resolved as an in-plan map; beyond it every lookup is a join.
-INLINE_LOOKUP_MAX = 50_000
+# Hash buckets of the lookup; thousands of keys leave a handful in each.
+BUCKETS = 4096
 
 
 class Resolver:
     """Adds lookup results to a feature frame.
 
-    ``request(name, key_sql)`` schedules a lookup; ``apply(df)`` performs them and adds one
-    column per request, named ``name``. The lookup table is one row per rule key, bounded by
-    the rule table. When it holds at most ``INLINE_LOOKUP_MAX`` keys (checked by reading at
-    most one row more), it becomes one map literal and every lookup is a map access inside
-    the same code-generated stage: no join, no extra query stage. A larger lookup falls back
-    to left joins, which the optimizer broadcasts or shuffles by its size.
+    ``request(name, key_sql)`` schedules a lookup; ``apply(df)`` adds one column per request,
+    named ``name``. The lookup becomes an array of small maps, one per hash bucket, in a scalar
+    subquery that Spark evaluates once. A key then costs the same few steps however many rules
+    there are, inside the stage that reads the features.
     """
 
-    def __init__(self, lookup: DataFrame, max_inline: int = INLINE_LOOKUP_MAX):
-        rows = lookup.select("lk", "category").limit(max_inline + 1).collect()
-        self.table: dict[str, str] | None = None
-        if len(rows) <= max_inline:
-            table: dict[str, str] = {}
-            for lk, category in rows:
-                if lk is not None and category is not None and (lk not in table or category < table[lk]):
-                    table[lk] = category
-            self.table = table
+    def __init__(self, lookup: DataFrame):
         self.lookup = lookup
         self.requests: list[tuple[str, str]] = []
 
@@ -118,19 +107,19 @@ class Resolver:
         return self
 
     def apply(self, df: DataFrame) -> DataFrame:
-        if self.table is not None:
-            keys = sorted(self.table)
-            mapping = F.map_from_arrays(
-                F.lit(keys).cast("array<string>"), F.lit([self.table[k] for k in keys]).cast("array<string>")
-            )
-            return df.select("*", *[mapping[F.expr(key)].alias(name) for name, key in self.requests])
-        keyed = df.select("*", *[F.expr(key).alias(f"__q_{name}") for name, key in self.requests])
-        staged = sq.constraint_barrier(keyed)
-        side = F.broadcast(self.lookup) if estimated_bytes(self.lookup) <= BROADCAST_LIMIT_BYTES else self.lookup
-        for name, _ in self.requests:
-            one = side.select(F.col("lk").alias(f"__k_{name}"), F.col("category").alias(name))
-            staged = staged.join(one, F.col(f"__q_{name}") == F.col(f"__k_{name}"), "left")
-        return staged.drop(*[f"__{p}_{name}" for name, _ in self.requests for p in ("q", "k")])
+        rules = self.lookup.where("lk is not null").groupBy("lk").agg(F.min("category").alias("category"))
+        filled = rules.groupBy(self.bucket(F.col("lk")).alias("bucket")).agg(F.collect_list(F.struct("lk", "category")).alias("entries"))
+        every = df.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(filled, "bucket", "left")
+        ordered = F.sort_array(F.collect_list(F.struct("bucket", "entries")))
+        none = F.array().cast("array<struct<lk:string,category:string>>")
+        maps = every.agg(F.transform(ordered, lambda b: F.map_from_entries(F.coalesce(b["entries"], none))).alias("maps")).scalar()
+        found = df.select("*", *[F.expr(key).alias(f"__q_{name}") for name, key in self.requests])
+        values = [F.get(maps, self.bucket(F.col(f"__q_{name}")))[F.col(f"__q_{name}")].alias(name) for name, _ in self.requests]
+        return found.select(*df.columns, *values)
+
+    @staticmethod
+    def bucket(key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(BUCKETS))
 
 
 PRIMARY_AFTER_TOURISM = ["leisure", "office", "company"]
@@ -249,9 +238,7 @@ def effective_columns(is_corroborated: str = "is_corroborated") -> list[Column]:
 
 def attach_hierarchy(categories: DataFrame, taxonomy: DataFrame, category_col: str = "category") -> DataFrame:
     """Add ``hierarchy``: the taxonomy path of the category, else ``[category]``."""
-    paths = local_dimension(
-        taxonomy.groupBy(F.col("category").alias("__tax_cat")).agg(F.min("hierarchy").alias("__tax_h"))
-    )
+    paths = taxonomy.groupBy(F.col("category").alias("__tax_cat")).agg(F.min("hierarchy").alias("__tax_h"))
     joined = categories.join(paths, F.col(category_col) == F.col("__tax_cat"), "left")
     return joined.withColumn(
         "hierarchy", F.coalesce(F.col("__tax_h"), F.array(F.col(category_col)))

@@ -167,6 +167,12 @@ def _inside(pt, ring) -> bool:
     return bool(np.count_nonzero(cond & (x < xi)) % 2 == 1)
 
 
+def _ring_size(ring: list) -> float:
+    """The area of a closed ring, in square degrees."""
+    x, y = np.array(ring, dtype=float).T
+    return abs(float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))) / 2
+
+
 def _stitch(pdf: pd.DataFrame) -> pd.DataFrame:
     rel = int(pdf["relation_id"].iloc[0])
     if pdf["missing"].any():
@@ -182,12 +188,11 @@ def _stitch(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=["osm_id", "n_parts", "n_rings", "parts"])
     parts = [[o] for o in outers]
     for ring in inners:
-        for part in parts:
-            if _inside(ring[0], part[0]):
-                part.append(ring)
-                break
-        else:
+        around = [part for part in parts if _inside(ring[0], part[0])]
+        if not around:
             return pd.DataFrame(columns=["osm_id", "n_parts", "n_rings", "parts"])
+        # An island in a lake lies in two outer rings; its own holes belong to the smaller one.
+        min(around, key=lambda part: _ring_size(part[0])).append(ring)
     return pd.DataFrame(
         {"osm_id": [rel], "n_parts": [len(parts)], "n_rings": [sum(len(p) for p in parts)], "parts": [parts]}
     )

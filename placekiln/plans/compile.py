@@ -29,7 +29,6 @@ from placekiln.operators import categorize as C
 from placekiln.operators import confidence as CONF
 from placekiln.operators import geometry as GO
 from placekiln.operators import relations as R
-from placekiln.operators.broadcast import local_dimension
 from placekiln.functions import geometry as G
 from placekiln.functions.sql import constraint_barrier, t
 from placekiln.sources.features import read_features
@@ -72,7 +71,7 @@ def prepare_dimensions(
         path = scratch_path(spark, "membership-index")
         index.write.mode("errorifexists").parquet(path)
         index = spark.read.parquet(path)
-    ext = local_dimension(extracts.select("extract_id", "country_code", "data_timestamp"))
+    ext = extracts.select("extract_id", "country_code", "data_timestamp")
     return Dimensions(lookup=lookup, taxonomy=taxonomy, extracts=ext, index=index)
 
 

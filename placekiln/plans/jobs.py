@@ -306,7 +306,7 @@ def derive_access_type(spark: SparkSession, folder: str) -> DataFrame:
     joined = R.attach_membership(feats, index)
     return joined.select(
         "extract_id", "id",
-        A.access_type(A.effective_sql("amenity"), t("entrance"), A.effective_sql("railway"), "member_role", "parent_feature_kind").alias("access_type"),
+        A.access_type(t("amenity"), t("entrance"), t("railway"), "member_role", "parent_feature_kind").alias("access_type"),
     )
 
 

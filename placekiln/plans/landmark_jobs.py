@@ -10,6 +10,7 @@ from placekiln.operators import attributes as A
 from placekiln.operators import geometry as GO
 from placekiln.operators import landmarks as LM
 from placekiln.sources import features as SF
+from placekiln.session import staged
 from placekiln.tables import load
 
 OSM_TYPE_LETTER = "CASE osm_type WHEN 'node' THEN 'N' WHEN 'way' THEN 'W' WHEN 'relation' THEN 'R' END"
@@ -30,11 +31,17 @@ def project_landmark_tags(spark: SparkSession, folder: str) -> DataFrame:
 def _located_landmarks(spark: SparkSession, folder: str) -> DataFrame:
     classified = LM.classify(_features(spark, folder))
     located = GO.locate(GO.normalize_geometry(classified)).filter(F.col("geom_valid"))
-    return located.select(
-        F.concat_ws("|", "extract_id", "id").alias("uid"), "extract_id", "id", "osm_type", "osm_id", "geometry_type",
+    rows = located.select(
+        F.col("id").alias("uid"), "extract_id", "id", "osm_type", "osm_id", "geometry_type",
         "feature_class", "properties", "coords", "is_area", "lon", "lat",
         F.col("properties")["wikidata"].alias("wikidata"), F.col("properties")["name"].alias("name"),
     )
+    # Extracts overlap and repeat lines: an element counts once, in its newest version, as an
+    # area where it was exported as one.
+    version = F.coalesce(F.col("properties")["@version"].cast("long"), F.lit(-1))
+    order = F.struct(-version, ~F.col("is_area"), "extract_id", "lon", "lat")
+    newest = rows.groupBy("uid").agg(F.min_by(F.struct(*rows.columns[1:]), order).alias("row"))
+    return staged(newest.select("uid", "row.*"), "landmarks")
 
 
 def _consolidated(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, resolved as Spark resolves it: a path without a scheme lies on the
+    cluster's default file system, not on the disk of whichever machine opens it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+    return re.sub("^file:/(?!/)", "file:///", uri)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under the checkpoint folder for an intermediate table of this run.
 

@@ -10,69 +10,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _member(m: Column) -> Column:
-    first = F.substring(m, 1, 1)
-    kind = F.when(first == "n", "node").when(first == "w", "way").otherwise("relation")
-    member_id = F.concat(F.lit("osm:"), kind, F.lit("/"), F.regexp_extract(m, r"^.([0-9]*)", 1))
-    role = F.replace(
-        F.replace(F.nullif(F.split_part(m, F.lit("@"), F.lit(2)), F.lit("")), F.lit("%20%"), F.lit(" ")),
-        F.lit("%20"),
-        F.lit(" "),
-    )
-    return F.struct(member_id.alias("member_id"), role.alias("role"))
+KINDS = {"n": "node", "w": "way"}
+
+
+def _field(line: Column, letter: str) -> Column:
+    """The entries of the line's first field after the id that starts with ``letter``."""
+    fields = F.split(line, " ", -1)
+    rest = F.slice(fields, F.lit(2), F.size(fields))
+    field = F.get(F.filter(rest, lambda f: f.startswith(letter)), F.lit(0))
+    return F.split(F.coalesce(F.substring(field, F.lit(2), F.length(field)), F.lit("")), ",", -1)
+
+
+def _tag(tags: Column, key: str) -> Column:
+    """The value of the first ``key=`` entry, or an empty string."""
+    entry = F.get(F.filter(tags, lambda e: e.startswith(f"{key}=")), F.lit(0))
+    return F.coalesce(F.substring(entry, F.lit(len(key) + 2), F.length(entry)), F.lit(""))
+
+
+def _member(entry: Column) -> Column:
+    """A member ``<letter><id>@<role>``; a role may be missing or empty."""
+    halves = F.split(entry, "@", 3)
+    letter, number = F.left(halves[0], F.lit(1)), F.substring(halves[0], F.lit(2), F.length(halves[0]))
+    kind = F.coalesce(*(F.when(letter == short, name) for short, name in KINDS.items()), F.lit("relation"))
+    role = F.regexp_replace(F.get(halves, F.lit(1)), "%20%?", " ")
+    return F.struct(F.concat(F.lit("osm:"), kind, F.lit("/"), number).alias("member_id"), F.nullif(role, F.lit("")).alias("role"))
 
 
 def read_relations(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Relation id, type, site type and ordered members from OPL lines; other lines are skipped."""
     line = F.col(line_col)
-    tags = F.regexp_extract(line, r" T([^ ]*)", 1)
-    members = F.regexp_extract(line, r" M([^ ]*)", 1)
-    keep = [c for c in lines.columns if c != line_col]
+    tags = _field(line, "T")
     return lines.filter(line.startswith("r")).select(
-        *keep,
-        F.concat(F.lit("osm:relation/"), F.regexp_extract(line, r"^r([0-9]+)", 1)).alias("relation_id"),
-        F.regexp_extract(tags, r"(^|,)type=([^,]*)", 2).alias("relation_type"),
-        F.regexp_extract(tags, r"(^|,)site=([^,]*)", 2).alias("site_type"),
-        F.transform(F.filter(F.split(members, ",", -1), lambda s: s != ""), _member).alias("members"),
+        *[c for c in lines.columns if c != line_col],
+        F.concat(F.lit("osm:relation/"), F.substring(F.split(line, " ", 2)[0], F.lit(2), F.length(line))).alias("relation_id"),
+        _tag(tags, "type").alias("relation_type"),
+        _tag(tags, "site").alias("site_type"),
+        F.transform(F.filter(_field(line, "M"), lambda m: m != ""), _member).alias("members"),
     )
-
-
-# The relations of ``read_relations`` (with their extract) in DuckDB SQL over ``relation_lines``.
-RELATION_ROWS_SQL = """
-WITH parts AS (
-    SELECT extract_id, line,
-           regexp_extract(line, ' T([^ ]*)', 1) AS tag_text,
-           regexp_extract(line, ' M([^ ]*)', 1) AS member_text
-    FROM relation_lines
-    WHERE starts_with(line, 'r')
-)
-SELECT extract_id,
-       'osm:relation/' || regexp_extract(line, '^r([0-9]*)', 1) AS relation_id,
-       regexp_extract(tag_text, '(^|,)type=([^,]*)', 2) AS relation_type,
-       regexp_extract(tag_text, '(^|,)site=([^,]*)', 2) AS site_type,
-       list_transform(
-           list_filter(string_split(member_text, ','), lambda m: m <> ''),
-           lambda m: {
-               'member_id': 'osm:'
-                   || CASE left(m, 1) WHEN 'n' THEN 'node' WHEN 'w' THEN 'way' ELSE 'relation' END
-                   || '/' || regexp_extract(m, '^.([0-9]*)', 1),
-               'role': replace(replace(nullif(split_part(m, '@', 2), ''), '%20%', ' '), '%20', ' ')
-           }
-       ) AS members
-FROM parts
-"""
-
-# The member rows of ``explode_members`` in DuckDB SQL over ``relation_lines``.
-MEMBER_ROWS_SQL = f"""
-WITH rel AS ({RELATION_ROWS_SQL}), flat AS (
-    SELECT extract_id, relation_id, relation_type, site_type, unnest(members) AS m FROM rel
-)
-SELECT extract_id, relation_id, relation_type, site_type,
-       m.member_id AS member_id, m.role AS member_role
-FROM flat
-"""
-
-# The rows of ``read_relations`` without their extract, in DuckDB SQL over ``relation_lines``.
-PARSED_RELATIONS_SQL = f"""
-SELECT relation_id, relation_type, site_type, members FROM ({RELATION_ROWS_SQL})
-"""
