@@ -100,11 +100,16 @@ def redact(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE
     def cover(texts: pd.Series, secrets: pd.Series) -> pd.Series:
         covered = []
         for text, spans in zip(texts, secrets):
-            end = len(text) if text is not None else 0
-            for span in sorted(spans if spans is not None else [], key=lambda s: -s["start"]):
-                text = text[: span["start"]] + "[secret]" + text[max(span["start"], min(end, span["end"])) :] if span["end"] <= end else text
-                end = min(end, span["start"])
-            covered.append(text)
+            if text is None or spans is None:
+                covered.append(text)
+                continue
+            parts, done = [], 0
+            for span in sorted(spans, key=lambda s: s["start"]):
+                # Overlapping secrets are covered as one.
+                if span["start"] >= done:
+                    parts += text[done : span["start"]], "[secret]"
+                done = max(done, span["end"])
+            covered.append("".join(parts) + text[done:])
         return pd.Series(covered, dtype=object)
 
     live = scan_secrets(docs, owner, example_owners).select(
