@@ -4,14 +4,16 @@ Geometries travel as ``coords``: ``array<array<array<array<double>>>>`` (part, r
 ``[lon, lat]``). Points are one part with one ring of one vertex; lines one part with one
 ring. Parsing, closure tests, equal-area footprints and Hilbert keys are native Spark
 expressions. Ring validity (self-crossings, holes, overlapping parts) and the point on the
-surface of a polygon need a sweep over segments, which runs in an Arrow-batched pandas UDF
-with NumPy, one polygon at a time.
+surface of a polygon need a search over segments, which runs in an Arrow-batched UDF with
+NumPy, one polygon at a time and in memory proportional to its vertices.
 """
 
 from __future__ import annotations
 
 import math
+import struct
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -140,82 +142,77 @@ def grid_cell(v: Column, lo: Column, hi: Column, cells: int = 65536) -> Column:
 
 # ------------------------------------------------------------------ polygon checks (NumPy)
 
+# Boxes that are compared each with each before the search descends into smaller ones.
+TOP_BOXES = 32
+# Pairs of boxes that are looked at together, which bounds the memory of a check.
+PAIR_BLOCK = 1 << 16
 
-def _orient(ax, ay, bx, by, cx, cy):
-    return np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
 
+def _segments(ring: np.ndarray) -> np.ndarray:
+    return np.hstack([ring[:-1], ring[1:]])
 
-def _on_segment(ax, ay, bx, by, px, py):
-    return (np.minimum(ax, bx) <= px) & (px <= np.maximum(ax, bx)) & (np.minimum(ay, by) <= py) & (py <= np.maximum(ay, by))
 
+def _box_levels(segments: np.ndarray) -> list[np.ndarray]:
+    """The boxes of single segments, of two in a row, of four and so on, as low x, low y, -high x, -high y."""
+    low, high = np.minimum(segments[:, :2], segments[:, 2:]), np.maximum(segments[:, :2], segments[:, 2:])
+    levels = [np.hstack([low, -high])]
+    while len(levels[-1]) > TOP_BOXES:
+        levels.append(np.minimum.reduceat(levels[-1], np.arange(0, len(levels[-1]), 2), axis=0))
+    return levels
 
-def _segments(ring: np.ndarray) -> np.ndarray:
-    return np.hstack([ring[:-1], ring[1:]])
 
+def near_segments(a: np.ndarray, b: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the segments of ``a`` and ``b`` whose boxes meet, a block at a time.
 
-def _pairs_touching(sa: np.ndarray, sb: np.ndarray, same: bool, n_ring: int = 0) -> bool:
-    """Whether any segment of ``sa`` meets any of ``sb`` (for ``same``: any two non-adjacent
-    segments of one closed ring meet, or adjacent ones overlap). Candidate pairs come from
-    a sort on x-extent, so long rings are not compared all-against-all."""
-    if len(sa) == 0 or len(sb) == 0:
-        return False
-    a_lo = np.minimum(sa[:, 0], sa[:, 2])
-    a_hi = np.maximum(sa[:, 0], sa[:, 2])
-    b_lo = np.minimum(sb[:, 0], sb[:, 2])
-    b_hi = np.maximum(sb[:, 0], sb[:, 2])
-    order = np.argsort(b_lo, kind="stable")
-    b_lo_sorted = b_lo[order]
-    ends = np.searchsorted(b_lo_sorted, a_hi, side="right")
-    counts = ends
-    if counts.sum() == 0:
-        return False
-    chunk = 2_000_000
-    i_all = np.repeat(np.arange(len(sa)), counts)
-    starts = np.zeros(len(sa), dtype=np.int64)
-    offs = np.arange(len(i_all)) - np.repeat(np.cumsum(counts) - counts, counts)
-    j_all = order[offs + np.repeat(starts, counts)]
-    for c0 in range(0, len(i_all), chunk):
-        i = i_all[c0 : c0 + chunk]
-        j = j_all[c0 : c0 + chunk]
-        keep = b_hi[j] >= a_lo[i]
-        if same:
-            keep &= j > i
-        i, j = i[keep], j[keep]
-        if len(i) == 0:
-            continue
-        A, B = sa[i], sb[j]
-        keep = (np.maximum(np.minimum(A[:, 1], A[:, 3]), np.minimum(B[:, 1], B[:, 3])) <= np.minimum(np.maximum(A[:, 1], A[:, 3]), np.maximum(B[:, 1], B[:, 3])))
-        i, j, A, B = i[keep], j[keep], A[keep], B[keep]
-        if len(i) == 0:
+    Without ``b``, the pairs within ``a``, each once. Neighbours in a ring lie close together, so
+    boxes around longer and longer runs of segments rule most pairs out early.
+    """
+    levels_a = _box_levels(a)
+    levels_b = levels_a if b is None else _box_levels(b)
+    tops = np.indices((len(levels_a[-1]), len(levels_b[-1]))).reshape(2, -1)
+    waiting = [(len(levels_a) - 1, len(levels_b) - 1, *tops)]
+    while waiting:
+        level_a, level_b, i, j = waiting.pop()
+        x, y = levels_a[level_a][i], levels_b[level_b][j]
+        meet = (x[:, :2] <= -y[:, 2:]).all(axis=1) & (y[:, :2] <= -x[:, 2:]).all(axis=1)
+        if b is None:
+            meet &= i <= j if level_a else i < j
+        i, j = i[meet], j[meet]
+        if level_a == level_b == 0:
+            yield i, j
             continue
-        o1 = _orient(A[:, 0], A[:, 1], A[:, 2], A[:, 3], B[:, 0], B[:, 1])
-        o2 = _orient(A[:, 0], A[:, 1], A[:, 2], A[:, 3], B[:, 2], B[:, 3])
-        o3 = _orient(B[:, 0], B[:, 1], B[:, 2], B[:, 3], A[:, 0], A[:, 1])
-        o4 = _orient(B[:, 0], B[:, 1], B[:, 2], B[:, 3], A[:, 2], A[:, 3])
-        proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-        touch = (
-            ((o1 == 0) & _on_segment(A[:, 0], A[:, 1], A[:, 2], A[:, 3], B[:, 0], B[:, 1]))
-            | ((o2 == 0) & _on_segment(A[:, 0], A[:, 1], A[:, 2], A[:, 3], B[:, 2], B[:, 3]))
-            | ((o3 == 0) & _on_segment(B[:, 0], B[:, 1], B[:, 2], B[:, 3], A[:, 0], A[:, 1]))
-            | ((o4 == 0) & _on_segment(B[:, 0], B[:, 1], B[:, 2], B[:, 3], A[:, 2], A[:, 3]))
-        )
-        if same:
-            adjacent = (j == i + 1) | ((i == 0) & (j == n_ring - 1))
-            # Adjacent segments share one end point; they may not overlap beyond it.
-            collinear_overlap = adjacent & (o1 == 0) & (o2 == 0) & _overlap_len(A, B)
-            bad = proper | (touch & ~adjacent) | collinear_overlap
-        else:
-            bad = proper | touch
-        if bad.any():
-            return True
-    return False
+        split_a, split_b = level_a >= level_b, level_b >= level_a
+        if split_a:
+            i, j, level_a = np.concatenate([2 * i, 2 * i + 1]), np.tile(j, 2), level_a - 1
+        if split_b:
+            i, j, level_b = np.tile(i, 2), np.concatenate([2 * j, 2 * j + 1]), level_b - 1
+        there = (i < len(levels_a[level_a])) & (j < len(levels_b[level_b]))
+        i, j = i[there], j[there]
+        waiting += [(level_a, level_b, i[at : at + PAIR_BLOCK], j[at : at + PAIR_BLOCK]) for at in range(0, len(i), PAIR_BLOCK)]
 
 
-def _overlap_len(A: np.ndarray, B: np.ndarray) -> np.ndarray:
-    # Collinear adjacent segments overlap when they point back onto each other.
-    da = A[:, 2:4] - A[:, 0:2]
-    db = B[:, 2:4] - B[:, 0:2]
-    return (da * db).sum(axis=1) < 0
+def _turn(segment: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """1 where a point lies left of its segment, -1 right of it, 0 in line with it."""
+    (ax, ay, bx, by), (px, py) = segment.T, point.T
+    return np.sign((bx - ax) * (py - ay) - (by - ay) * (px - ax))
+
+
+def _within(segment: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Whether a point lies in the box of its segment."""
+    a, b = segment[:, :2], segment[:, 2:]
+    return ((np.minimum(a, b) <= point) & (point <= np.maximum(a, b))).all(axis=1)
+
+
+def _meetings(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """How each segment of ``a`` meets the one of ``b`` beside it: whether they cross or share a
+    stretch, and whether b's start, b's end, a's start, a's end lies on the other."""
+    ends = [(a, b[:, :2]), (a, b[:, 2:]), (b, a[:, :2]), (b, a[:, 2:])]
+    turns = [_turn(*pair) for pair in ends]
+    cross = (turns[0] * turns[1] < 0) & (turns[2] * turns[3] < 0)
+    low = np.maximum(np.minimum(a[:, :2], a[:, 2:]), np.minimum(b[:, :2], b[:, 2:]))
+    high = np.minimum(np.maximum(a[:, :2], a[:, 2:]), np.maximum(b[:, :2], b[:, 2:]))
+    shared = (turns[0] == 0) & (turns[1] == 0) & (low <= high).all(axis=1) & (low < high).any(axis=1)
+    return cross | shared, [(turn == 0) & _within(*pair) for turn, pair in zip(turns, ends)]
 
 
 def _planar_ring_area(ring: np.ndarray) -> float:
@@ -224,19 +221,14 @@ def _planar_ring_area(ring: np.ndarray) -> float:
     return 0.5 * float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y))
 
 
-def _point_in_ring(px: float, py: float, ring: np.ndarray) -> int:
-    """1 inside, 0 on the boundary, -1 outside (even-odd rule)."""
-    x1, y1 = ring[:-1, 0], ring[:-1, 1]
-    x2, y2 = ring[1:, 0], ring[1:, 1]
-    cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-    on = (cross == 0) & _on_segment(x1, y1, x2, y2, px, py)
-    if on.any():
+def _point_side(point: np.ndarray, segments: np.ndarray) -> int:
+    """1 inside a ring, 0 on it, -1 outside (even-odd rule)."""
+    points = np.broadcast_to(point, (len(segments), 2))
+    if ((_turn(segments, points) == 0) & _within(segments, points)).any():
         return 0
-    cond = (y1 > py) != (y2 > py)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xi = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
-    inside = np.count_nonzero(cond & (px < xi)) % 2 == 1
-    return 1 if inside else -1
+    x1, y1, x2, y2 = segments[(segments[:, 1] > point[1]) != (segments[:, 3] > point[1])].T
+    crossings = np.count_nonzero(point[0] < x1 + (point[1] - y1) * (x2 - x1) / (y2 - y1))
+    return 1 if crossings % 2 else -1
 
 
 def _clean_ring(ring: np.ndarray) -> np.ndarray:
@@ -245,66 +237,71 @@ def _clean_ring(ring: np.ndarray) -> np.ndarray:
     return ring[keep]
 
 
-def _ring_ok(ring: np.ndarray) -> bool:
-    if ring.ndim != 2 or ring.shape[0] < 4 or ring.shape[1] != 2 or not np.isfinite(ring).all():
-        return False
-    if not np.array_equal(ring[0], ring[-1]):
+def ring_valid(ring: np.ndarray) -> bool:
+    """Closed, at least four vertices, an area, and no contact with itself."""
+    if len(ring) < 4 or not np.isfinite(ring).all() or not np.array_equal(ring[0], ring[-1]):
         return False
-    r = _clean_ring(ring)
-    if len(r) < 4 or _planar_ring_area(r) == 0.0:
+    ring = _clean_ring(ring)
+    if len(ring) < 4 or _planar_ring_area(ring) == 0.0:
         return False
-    return not _pairs_touching(_segments(r), _segments(r), same=True, n_ring=len(r) - 1)
+    segments = _segments(ring)
+    for i, j in near_segments(segments):
+        bad, touches = _meetings(segments[i], segments[j])
+        follows = (j == i + 1) | ((i == 0) & (j == len(segments) - 1))
+        if (bad | (np.any(touches, axis=0) & ~follows)).any():
+            return False
+    return True
 
 
-def _rings_inside(inner: np.ndarray, outer: np.ndarray) -> bool:
-    for v in inner[:-1]:
-        side = _point_in_ring(float(v[0]), float(v[1]), outer)
-        if side < 0:
-            return False
-        if side > 0:
-            return True
-    return False
+def ring_side(ring: np.ndarray, other: np.ndarray) -> int:
+    """1 for a ring inside another, -1 outside, 0 where they cross or share a stretch.
+
+    They may touch in single points. Between two such points a ring stays on one side, so one
+    point of each stretch beside a contact decides.
+    """
+    own, others = _segments(ring), _segments(other)
+    cuts: dict[int, list[np.ndarray]] = {}
+    for i, j in near_segments(own, others):
+        bad, touches = _meetings(own[i], others[j])
+        if bad.any():
+            return 0
+        for at in np.flatnonzero(np.any(touches, axis=0)).tolist():
+            found = cuts.setdefault(int(i[at]), [own[i[at], :2], own[i[at], 2:]])
+            found += [others[j[at], 2 * end : 2 * end + 2] for end in (0, 1) if touches[end][at]]
+    tried = [] if cuts else [ring[0]]
+    for points in cuts.values():
+        ordered = np.unique(points, axis=0)  # by x, then y: their order along the segment
+        tried += list((ordered[1:] + ordered[:-1]) / 2)
+    sides = {_point_side(point, others) for point in tried} - {0}
+    return sides.pop() if len(sides) == 1 else 0
+
+
+def _near_rings(rings: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """The pairs of rings whose boxes meet."""
+    if len(rings) > 1:
+        for i, j in near_segments(np.array([np.concatenate([r.min(axis=0), r.max(axis=0)]) for r in rings])):
+            yield from zip(i.tolist(), j.tolist())
+
+
+def _apart(a: list[np.ndarray], b: list[np.ndarray]) -> bool:
+    """Whether two parts share no area: side by side, or one in a hole of the other."""
+    if ring_side(a[0], b[0]) == ring_side(b[0], a[0]) == -1:
+        return True
+    return any(ring_side(a[0], hole) == 1 for hole in b[1:]) or any(ring_side(b[0], hole) == 1 for hole in a[1:])
 
 
 def polygon_valid(parts: list[list[np.ndarray]]) -> bool:
-    """Simple-features validity of a polygon or multipolygon, without repair."""
-    if not parts:
+    """Validity of a polygon or multipolygon, without repair: sound rings, holes inside their outer
+    ring, and no area shared by two holes or two parts. Rings may touch in single points."""
+    if not parts or not all(parts) or not all(ring_valid(ring) for part in parts for ring in part):
         return False
-    cleaned = []
-    for part in parts:
-        if len(part) == 0:
+    parts = [[_clean_ring(ring) for ring in part] for part in parts]
+    for outer, *holes in parts:
+        if any(ring_side(hole, outer) != 1 for hole in holes):
             return False
-        rings = []
-        for ring in part:
-            if not _ring_ok(ring):
-                return False
-            rings.append(_clean_ring(ring))
-        outer, inners = rings[0], rings[1:]
-        for k, inner in enumerate(inners):
-            if _pairs_touching(_segments(inner), _segments(outer), same=False):
-                return False
-            if not _rings_inside(inner, outer):
-                return False
-            for other in inners[k + 1 :]:
-                if _pairs_touching(_segments(inner), _segments(other), same=False):
-                    return False
-                if _rings_inside(inner, other) or _rings_inside(other, inner):
-                    return False
-        cleaned.append(rings)
-    for a in range(len(cleaned)):
-        for b in range(a + 1, len(cleaned)):
-            oa, ob = cleaned[a][0], cleaned[b][0]
-            if _pairs_touching(_segments(oa), _segments(ob), same=False):
-                return False
-            if _inside_part(ob[0], cleaned[a]) or _inside_part(oa[0], cleaned[b]):
-                return False
-    return True
-
-
-def _inside_part(v: np.ndarray, rings: list[np.ndarray]) -> bool:
-    if _point_in_ring(float(v[0]), float(v[1]), rings[0]) <= 0:
-        return False
-    return all(_point_in_ring(float(v[0]), float(v[1]), h) < 0 for h in rings[1:])
+        if not all(_apart([holes[i]], [holes[j]]) for i, j in _near_rings(holes)):
+            return False
+    return all(_apart(parts[i], parts[j]) for i, j in _near_rings([part[0] for part in parts]))
 
 
 def surface_point(parts: list[list[np.ndarray]]) -> tuple[float, float]:
@@ -391,70 +388,13 @@ def _rings_of_batch(coords):
     return out
 
 
-def _small_ring_self_touch(r: np.ndarray) -> bool:
-    """All-pairs segment test for a closed ring without repeated consecutive vertices."""
-    a, b = r[:-1], r[1:]
-    m = len(a)
-    ax, ay, bx, by = a[:, 0][:, None], a[:, 1][:, None], b[:, 0][:, None], b[:, 1][:, None]
-    cx, cy, dx, dy = a[:, 0][None, :], a[:, 1][None, :], b[:, 0][None, :], b[:, 1][None, :]
-    o1 = np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
-    o2 = np.sign((bx - ax) * (dy - ay) - (by - ay) * (dx - ax))
-    o3 = np.sign((dx - cx) * (ay - cy) - (dy - cy) * (ax - cx))
-    o4 = np.sign((dx - cx) * (by - cy) - (dy - cy) * (bx - cx))
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-
-    def on(px, py, qx, qy, rx, ry):
-        return (np.minimum(px, qx) <= rx) & (rx <= np.maximum(px, qx)) & (np.minimum(py, qy) <= ry) & (ry <= np.maximum(py, qy))
-
-    touch = (
-        ((o1 == 0) & on(ax, ay, bx, by, cx, cy)) | ((o2 == 0) & on(ax, ay, bx, by, dx, dy))
-        | ((o3 == 0) & on(cx, cy, dx, dy, ax, ay)) | ((o4 == 0) & on(cx, cy, dx, dy, bx, by))
-    )
-    i = np.arange(m)[:, None]
-    j = np.arange(m)[None, :]
-    upper = j > i
-    adjacent = (j == i + 1) | ((i == 0) & (j == m - 1))
-    da = (b - a)
-    dot = (da[:, None, :] * da[None, :, :]).sum(axis=2)
-    overlap = adjacent & (o1 == 0) & (o2 == 0) & (dot < 0)
-    bad = upper & (proper | (touch & ~adjacent) | overlap)
-    return bool(bad.any())
-
-
-def _ring_ok_fast(ring: np.ndarray) -> bool:
-    if ring.ndim != 2 or ring.shape[0] < 4 or not np.isfinite(ring).all():
-        return False
-    if not np.array_equal(ring[0], ring[-1]):
-        return False
-    r = _clean_ring(ring)
-    if len(r) < 4 or _planar_ring_area(r) == 0.0:
-        return False
-    if len(r) <= 200:
-        return not _small_ring_self_touch(r)
-    return not _pairs_touching(_segments(r), _segments(r), same=True, n_ring=len(r) - 1)
-
-
-def _check_parts(parts) -> bool:
-    if not parts:
-        return False
-    for part in parts:
-        if len(part) == 0:
-            return False
-        for ring in part:
-            if not _ring_ok_fast(ring):
-                return False
-    if len(parts) == 1 and len(parts[0]) == 1:
-        return True
-    return polygon_valid(parts)
-
-
 @F.arrow_udf(POLYGON_RESULT)
 def polygon_check(coords: pa.Array) -> pa.Array:
     """Validity and a point on the surface for each polygon or multipolygon (Arrow batches)."""
     rows = _rings_of_batch(coords)
     valid, lon, lat = [], [], []
     for parts in rows:
-        ok = parts is not None and _check_parts(parts)
+        ok = parts is not None and polygon_valid(parts)
         valid.append(ok)
         if ok:
             x, y = surface_point(parts)
@@ -485,24 +425,20 @@ def point_wkb(lon: pd.Series, lat: pd.Series) -> pd.Series:
     return out
 
 
-@F.pandas_udf(T.BinaryType())
-def polygon_wkb(coords: pd.Series) -> pd.Series:
+@F.arrow_udf(T.BinaryType())
+def polygon_wkb(coords: pa.Array) -> pa.Array:
     """Little-endian WKB of polygons (one part) or multipolygons (several parts)."""
-    import struct
-
-    def ring_bytes(ring) -> bytes:
-        pts = np.asarray([list(v) for v in ring], dtype="<f8").reshape(-1, 2)
-        return struct.pack("<I", len(pts)) + pts.tobytes()
 
-    def poly_bytes(part) -> bytes:
-        return struct.pack("<BII", 1, 3, len(part)) + b"".join(ring_bytes(r) for r in part)
+    def polygon(rings: list[np.ndarray]) -> bytes:
+        points = (struct.pack("<I", len(ring)) + ring.astype("<f8").tobytes() for ring in rings)
+        return struct.pack("<BII", 1, 3, len(rings)) + b"".join(points)
 
-    out = []
-    for value in coords:
-        if value is None or len(value) == 0:
-            out.append(None)
-        elif len(value) == 1:
-            out.append(poly_bytes(value[0]))
+    written = []
+    for parts in _rings_of_batch(coords):
+        if not parts:
+            written.append(None)
+        elif len(parts) == 1:
+            written.append(polygon(parts[0]))
         else:
-            out.append(struct.pack("<BII", 1, 6, len(value)) + b"".join(poly_bytes(p) for p in value))
-    return pd.Series(out, dtype=object)
+            written.append(struct.pack("<BII", 1, 6, len(parts)) + b"".join(map(polygon, parts)))
+    return pa.array(written, pa.binary())

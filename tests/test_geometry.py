@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -46,12 +47,83 @@ def test_surface_point_avoids_a_hole():
     assert brute_inside(x, y, outer) and not brute_inside(x, y, hole)
 
 
-def test_polygon_validity():
-    square = ring((0, 0), (1, 0), (1, 1), (0, 1))
-    bowtie = ring((0, 0), (1, 1), (1, 0), (0, 1))
-    assert G.polygon_valid([[square]])
-    assert not G.polygon_valid([[bowtie]])
-    assert not G.polygon_valid([[np.array([(0, 0), (1, 0), (0, 0)], dtype=float)]])
+def square(x, y, size):
+    return ring((x, y), (x + size, y), (x + size, y + size), (x, y + size))
+
+
+OUTER = square(0, 0, 10)
+
+
+@pytest.mark.parametrize(
+    "valid, parts",
+    [
+        (True, [[OUTER]]),
+        (False, []),
+        (False, [[]]),
+        # A bow-tie, a ring without area, one that touches itself in a vertex, one with a spike.
+        (False, [[ring((0, 0), (1, 1), (1, 0), (0, 1))]]),
+        (False, [[np.array([(0, 0), (1, 0), (0, 0)], dtype=float)]]),
+        (False, [[ring((0, 0), (2, 2), (4, 0), (4, 4), (2, 2), (0, 4))]]),
+        (False, [[ring((0, 0), (4, 0), (8, 0), (4, 0), (4, 4))]]),
+        # Holes: inside, touching the outer ring in a vertex, sharing a side with it, crossing it, outside.
+        (True, [[OUTER, square(2, 2, 3)]]),
+        (True, [[OUTER, ring((0, 5), (3, 4), (3, 6))]]),
+        (True, [[OUTER, ring((0, 0), (3, 1), (1, 3))]]),
+        (False, [[OUTER, square(0, 2, 3)]]),
+        (False, [[OUTER, square(8, 8, 4)]]),
+        (False, [[OUTER, square(20, 20, 2)]]),
+        # A hole that leaves through a vertex of the outer ring without crossing a side.
+        (False, [[OUTER, ring((10, 10), (12, 11), (11, 12), (10, 10), (8, 9))]]),
+        (False, [[OUTER, ring((8, 8), (10, 10), (12, 11), (10, 10.5))]]),
+        # Two holes: touching in a corner, sharing area, one in the other, equal.
+        (True, [[OUTER, square(2, 2, 2), square(4, 4, 2)]]),
+        (False, [[OUTER, square(2, 2, 3), square(4, 4, 3)]]),
+        (False, [[OUTER, square(2, 2, 5), square(3, 3, 1)]]),
+        (False, [[OUTER, square(2, 2, 2), square(2, 2, 2)]]),
+        # Two parts: touching in a corner, sharing a side, sharing area, an island in a lake, one in the other.
+        (True, [[OUTER], [square(10, 10, 2)]]),
+        (False, [[OUTER], [square(10, 0, 10)]]),
+        (False, [[OUTER], [square(5, 5, 10)]]),
+        (True, [[OUTER, square(2, 2, 6)], [square(4, 4, 2)]]),
+        (True, [[square(4, 4, 2)], [OUTER, ring((2, 5), (5, 2), (8, 5), (6, 8), (4, 8))]]),
+        (False, [[OUTER], [square(4, 4, 2)]]),
+    ],
+)
+def test_polygon_validity(valid, parts):
+    assert G.polygon_valid(parts) == valid
+
+
+def long_ring(vertices):
+    angle = np.linspace(0, 2 * np.pi, vertices, endpoint=False)
+    reach = 10 + np.sin(angle * 50)
+    points = np.column_stack([reach * np.cos(angle), reach * np.sin(angle)])
+    return np.vstack([points, points[:1]])
+
+
+def test_long_rings_are_checked_in_bounded_memory():
+    coast = long_ring(200_000)
+    crossed = coast.copy()
+    crossed[[50_000, 150_000]] = crossed[[150_000, 50_000]]
+    tracemalloc.start()
+    assert G.polygon_valid([[coast, square(-1, -1, 2)]])
+    assert not G.polygon_valid([[crossed]])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * 2**20
+
+
+def test_near_segments_are_all_found():
+    rng = np.random.default_rng(3)
+    a, b = (np.repeat(rng.random((n, 2)) * 10, 2, axis=0).reshape(n, 4) + rng.random((n, 4)) for n in (150, 40))
+
+    def meet(s, t):
+        return all(min(s[k], s[k + 2]) <= max(t[k], t[k + 2]) and min(t[k], t[k + 2]) <= max(s[k], s[k + 2]) for k in (0, 1))
+
+    between = {(i, j) for i in range(150) for j in range(40) if meet(a[i], b[j])}
+    within = {(i, j) for i in range(150) for j in range(i + 1, 150) if meet(a[i], a[j])}
+    listed = lambda *args: sorted(pair for i, j in G.near_segments(*args) for pair in zip(i.tolist(), j.tolist()))
+    assert listed(a, b) == sorted(between)
+    assert listed(a) == sorted(within)
 
 
 def test_hilbert_key_is_a_walk_over_every_cell(spark):
