@@ -31,38 +31,48 @@ UTILITY_AMENITIES = [
 UTILITY_HIGHWAYS = ["rest_area", "services"]
 
 # Landmark classes that stay relevant for navigation while temporarily closed.
-LANDMARK_AMENITIES = [
-    "theatre", "theater", "museum", "hospital", "university", "college", "stadium",
-    "sports_centre", "arts_centre", "library", "townhall", "courthouse", "concert_hall",
-    "opera_house", "planetarium", "convention_center", "ferry_terminal",
-]
-LANDMARK_TOURISM = ["theme_park", "zoo", "aquarium"]
-LANDMARK_LEISURE = ["stadium", "sports_centre", "water_park"]
+LANDMARK_CLASSES = {
+    "amenity": [
+        "theatre", "theater", "museum", "hospital", "university", "college", "stadium",
+        "sports_centre", "arts_centre", "library", "townhall", "courthouse", "concert_hall",
+        "opera_house", "planetarium", "convention_center", "ferry_terminal",
+    ],
+    "tourism": ["theme_park", "zoo", "aquarium"],
+    "leisure": ["stadium", "sports_centre", "water_park"],
+    "railway": ["station"],
+    "aeroway": ["aerodrome"],
+}
+# Tags that tell a well-known place from any other of its name.
+IDENTITY_TAGS = ["wikidata", "wikipedia", "operator", "brand", "addr:street", "addr:postcode", "addr:city"]
+# Tags that announce a closure for a time.
+CLOSURE_TAGS = ["renovation", "temporary:closure", "reopening_date"]
 # Key prefixes that mark a feature as destroyed or removed (it is then no landmark).
 DESTROYED_KEY_PREFIXES = ["demolished:", "razed:", "removed:", "abandoned:", "was:"]
 # Lifecycle prefixes whose class values stand in for a missing main tag.
 LIFECYCLE_PREFIXES = ["disused:", "construction:"]
 
 # Named areas people search for, by key.
-SEARCH_AREA_LANDUSE = [
-    "cemetery", "recreation_ground", "village_green", "allotments", "winter_sports", "quarry",
-    "orchard", "vineyard", "military",
-]
-SEARCH_AREA_LEISURE = [
-    "park", "nature_reserve", "common", "garden", "golf_course", "marina", "stadium",
-    "sports_centre", "pitch", "track", "water_park", "beach_resort", "disc_golf_course",
-    "miniature_golf", "dog_park", "recreation_ground",
-]
-SEARCH_AREA_AMENITY = [
-    "university", "college", "school", "hospital", "grave_yard", "place_of_worship",
-    "community_centre", "arts_centre", "events_venue", "marketplace", "exhibition_centre",
-]
-SEARCH_AREA_TOURISM = [
-    "attraction", "theme_park", "zoo", "aquarium", "picnic_site", "camp_site", "caravan_site",
-]
-SEARCH_AREA_HISTORIC = [
-    "monument", "memorial", "castle", "archaeological_site", "ruins", "fort", "battlefield",
-]
+SEARCH_AREA_CLASSES = {
+    "landuse": [
+        "cemetery", "recreation_ground", "village_green", "allotments", "winter_sports", "quarry",
+        "orchard", "vineyard", "military",
+    ],
+    "leisure": [
+        "park", "nature_reserve", "common", "garden", "golf_course", "marina", "stadium",
+        "sports_centre", "pitch", "track", "water_park", "beach_resort", "disc_golf_course",
+        "miniature_golf", "dog_park", "recreation_ground",
+    ],
+    "amenity": [
+        "university", "college", "school", "hospital", "grave_yard", "place_of_worship",
+        "community_centre", "arts_centre", "events_venue", "marketplace", "exhibition_centre",
+    ],
+    "tourism": [
+        "attraction", "theme_park", "zoo", "aquarium", "picnic_site", "camp_site", "caravan_site",
+    ],
+    "historic": [
+        "monument", "memorial", "castle", "archaeological_site", "ruins", "fort", "battlefield",
+    ],
+}
 # Landuse values that veto a search area (technical or residential land).
 NON_SEARCH_LANDUSE = [
     "residential", "industrial", "commercial", "construction", "farmland", "farmyard", "forest",

@@ -7,11 +7,15 @@ Limits always follow a total order, so the same input gives the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from placekiln.operators.audit import is_filled
+
 TIERS = {"top": 0.85, "high": 0.70, "standard": 0.55, "basic": 0.40}
 
 
@@ -70,6 +74,33 @@ def search_places(
     return places.filter(F.coalesce(cond, F.lit(False)))
 
 
+# Operational filters of the map, with the columns of compiled places of which one must be filled.
+OPERATIONAL = {
+    "hours": ["opening_hours"],
+    "wheelchair": ["wheelchair"],
+    "cuisine": ["cuisine"],
+    "brand": ["brand.wikidata", "brand.names.primary"],
+    "contact": ["websites", "emails", "phones"],
+}
+
+
+def search_compiled(
+    places: DataFrame, box: tuple[float, float, float, float], centre: tuple[float, float], filled: tuple[str, ...] = (), **filters
+) -> DataFrame:
+    """Places of a written output inside the box that pass every filter, with their distance from
+    ``centre``. ``filled`` names filters of ``OPERATIONAL``; the others are those of ``search_places``."""
+    found = places.where(in_box(box, "bbox.xmin", "bbox.ymin"))
+    for name in filled:
+        types = {c: found.select(c).schema[0].dataType for c in OPERATIONAL[name]}
+        found = found.where(reduce(or_, (is_filled(F.col(c), kind) for c, kind in types.items())))
+    found = search_places(found, name_col="names.primary", category_col="categories.primary", **filters)
+    lon, lat = F.col("bbox.xmin"), F.col("bbox.ymin")
+    return found.select(
+        "id", F.col("names.primary").alias("name"), F.col("categories.primary").alias("category"), lon.alias("lon"), lat.alias("lat"),
+        "confidence", "opening_hours", equirectangular_m(lon, lat, *centre).alias("distance_m"),
+    )
+
+
 def top_categories(places: DataFrame, k: int = 50, category_col: str = "primary_category") -> DataFrame:
     """The k most frequent categories, ties by name; counting combines map-side."""
     counts = places.filter(F.col(category_col).isNotNull()).groupBy(category_col).agg(F.count(F.lit(1)).alias("n"))

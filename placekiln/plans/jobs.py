@@ -17,6 +17,7 @@ from placekiln.operators import attributes as A
 from placekiln.operators import audit as AU
 from placekiln.operators import categorize as C
 from placekiln.operators import confidence as CONF
+from placekiln.operators import derived as D
 from placekiln.operators import elements as E
 from placekiln.operators import geometry as GO
 from placekiln.operators import layout as L
@@ -180,6 +181,10 @@ def derive_name_rules(spark: SparkSession, folder: str) -> DataFrame:
     return _with_id(_features(spark, folder)).select("id", A.name_rules().alias("name_rules"))
 
 
+def derive_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return _tagged(spark, folder).select("id", A.brand().alias("brand"))
+
+
 def derive_addresses(spark: SparkSession, folder: str) -> DataFrame:
     ext = load(spark, folder, "extracts").select("extract_id", "country_code")
     df = _with_id(_features(spark, folder)).join(F.broadcast(ext), "extract_id", "left")
@@ -418,6 +423,22 @@ def preflight_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     return AU.preflight_taxonomy(load(spark, folder, "category_rules"), load(spark, folder, "category_paths"))
 
 
+def snapshot_features(spark: SparkSession, folder: str) -> DataFrame:
+    return D.snapshot_features(_features(spark, folder))
+
+
+def build_name_index(spark: SparkSession, folder: str) -> DataFrame:
+    return D.name_index(_with_id(_features(spark, folder)))
+
+
+def build_density_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    return D.density_tiles(load(spark, folder, "external_places"))
+
+
+def explain_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return D.explain_gaps(_with_id(_features(spark, folder)))
+
+
 def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return AU.audit_counts(load(spark, folder, "feature_lines"))
 
