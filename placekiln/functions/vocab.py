@@ -213,3 +213,16 @@ LANDMARK_TAG_WHITELIST = [
     "addr:street", "addr:housenumber", "addr:postcode", "addr:city", "addr:country", "wheelchair",
     "opening_hours", "website", "phone", "level", "access",
 ]
+
+# ISO 3166 country codes by continent; all others lie in Asia.
+CONTINENTS = {
+    "africa": "AO BF BI BJ BW CD CF CG CI CM CV DJ DZ EG EH ER ET GA GH GM GN GQ GW KE KM LR LS LY MA MG ML "
+    "MR MU MW MZ NA NE NG RE RW SC SD SH SL SN SO SS ST SZ TD TG TN TZ UG YT ZA ZM ZW",
+    "antarctica": "AQ BV GS HM TF",
+    "europe": "AD AL AT AX BA BE BG BY CH CY CZ DE DK EE ES FI FO FR GB GG GI GR HR HU IE IM IS IT JE LI LT "
+    "LU LV MC MD ME MK MT NL NO PL PT RO RS RU SE SI SJ SK SM UA VA XK",
+    "north_america": "AG AI AW BB BL BM BQ BS BZ CA CR CU CW DM DO GD GL GP GT HN HT JM KN KY LC MF MQ MS MX "
+    "NI PA PM PR SV SX TC TT US VC VG VI",
+    "oceania": "AS AU CK FJ FM GU KI MH MP NC NF NR NU NZ PF PG PN PW SB TK TO TV UM VU WF WS",
+    "south_america": "AR BO BR CL CO EC FK GF GY PE PY SR UY VE",
+}

@@ -135,18 +135,10 @@ def consolidate(nodes: DataFrame, areas: DataFrame, cell: float = 0.1) -> DataFr
     return best_node
 
 
-def continent(lon: Column, lat: Column) -> Column:
-    """Coarse continent of a point (a rule on coordinates, lower case)."""
-    return (
-        F.when(lon.isNull() | lat.isNull(), F.lit(None))
-        .when((lat < -60), F.lit("antarctica"))
-        .when((lon >= -170) & (lon < -30) & (lat >= 15), F.lit("north_america"))
-        .when((lon >= -120) & (lon < -30), F.lit("south_america"))
-        .when((lon >= 110) & (lat < 0) | (lon >= 160) | (lon < -170), F.lit("oceania"))
-        .when((lon >= -30) & (lon < 60) & (lat >= 36), F.lit("europe"))
-        .when((lon >= -30) & (lon < 52) & (lat < 36), F.lit("africa"))
-        .otherwise(F.lit("asia"))
-    )
+def continent(country_code: Column) -> Column:
+    """The continent of a country, in lower case; null for an unknown country."""
+    known = [F.when(country_code.isin(codes.split()), F.lit(name)) for name, codes in V.CONTINENTS.items()]
+    return F.coalesce(*known, F.when(country_code.isNotNull(), F.lit("asia")))
 
 
 

@@ -97,7 +97,7 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
     with_country = LM.assign_country(rows.select(F.col("uid").alias("pid"), "lon", "lat"), load(spark, folder, "country_borders"))
     joined = rows.join(with_country.select(F.col("pid").alias("uid"), "country_code"), "uid", "left")
     return joined.select(
-        LM.continent(F.col("lon"), F.col("lat")).alias("continent"),
+        LM.continent(F.col("country_code")).alias("continent"),
         "country_code",
         "osm_id",
         F.expr(OSM_TYPE_LETTER).alias("osm_type"),

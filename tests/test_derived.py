@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placekiln.operators import admission, derived
 from placekiln.operators.audit import AuditFailure, lint_taxonomy
+from placekiln.operators.landmarks import continent
 from placekiln.operators.query import search_compiled
 from placekiln.plans import pipelines
 from placekiln.tables import load
@@ -129,3 +130,9 @@ def test_a_checked_build_stops_on_problems_and_its_output_can_be_searched(spark,
     assert len(everything) == places.count() > 0
     reachable = {r.id for r in places.select("id", "websites", "emails", "phones").collect() if r.websites or r.emails or r.phones}
     assert {r.id for r in search_compiled(places, world, (10.0, 51.0), ("contact",)).collect()} == reachable
+
+
+def test_continents(spark):
+    codes = spark.createDataFrame([("SA",), ("IL",), ("GR",), ("TN",), ("ID",), ("US",), ("BR",), ("NZ",), (None,)], "c string")
+    got = [r[0] for r in codes.select(continent(F.col("c"))).collect()]
+    assert got == ["asia", "asia", "europe", "africa", "asia", "north_america", "south_america", "oceania", None]
