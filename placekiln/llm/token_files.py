@@ -152,14 +152,14 @@ def write_token_files(ids: DataFrame, path: str, kind: str = "<u2") -> None:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for raw in batch["ids"]:
-                found = np.bincount(np.frombuffer(raw, kind), minlength=len(total))
+            for rows in _chunks(batch["n_tokens"].to_numpy()):
+                found = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[rows]), kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
         yield pd.DataFrame({"id": used, "n": total[used]})
 
-    counts = ids.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = ids.select("n_tokens", "ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     bits = code_lengths(counts["n"].to_numpy(np.int64))
     codes = pd.DataFrame({"id": counts["id"].astype("int64"), "bits": bits})
     spark.createDataFrame(codes, "id long, bits int").coalesce(1).write.parquet(f"{path}/codes")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -41,16 +42,19 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenize = self.tokenizer.model.tokenize
         self.symbols = _byte_symbols()
         self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("Ä") == "ä"
-        self.marks = {mark: self._ids(mark) for mark in ".,"}
+        self.marks: dict[str, bytes] = {}
         self.keeps_spaces = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a"
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if word[-1:] in self.marks and word[:-1].isalpha():
-            self[word] = ids = self[word[:-1]] + self.marks[word[-1]]
+        # Letters and the punctuation after them are encoded apart.
+        letters = word.rstrip(punctuation)
+        if letters != word and letters.isalpha():
+            self[word] = ids = self[letters] + self._mark(word[len(letters) :])
             return ids
         piece = word
         if self.keeps_spaces:
@@ -61,12 +65,21 @@ class WordEncoder(dict):
         self[word] = ids = self._ids(piece)
         return ids
 
+    def _mark(self, mark: str) -> bytes:
+        """The ids of a run of punctuation; short ones are remembered."""
+        if mark in self.marks:
+            return self.marks[mark]
+        ids = self._ids(mark)
+        if len(mark) <= 3:
+            self.marks[mark] = ids
+        return ids
+
     def _ids(self, piece: str) -> bytes:
         """The ids of a short text. Plain words skip the slow general splitting."""
         if not _PLAIN.fullmatch(piece):
             return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         word = (piece.lower() if self.lowers else piece).encode().decode("latin-1").translate(self.symbols)
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+        return array("I", [token.id for token in self.tokenize(word)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
