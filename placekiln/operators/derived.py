@@ -1,5 +1,5 @@
 """Tables that other systems build on: one worldwide snapshot of the features, the name index of a
-geocoder, the overview tiles of a map, and the report on why features are missing from the places."""
+geocoder, the overview tiles of a map, and the reports on what is missing from the places and why."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from placekiln.functions.sql import col
 from placekiln.operators import attributes as A
 from placekiln.operators.admission import AREA_TYPES, first_pass_sql, poi_candidate_sql
 from placekiln.operators.geometry import linear_keep, locate, normalize_geometry
+from placekiln.operators.query import EARTH_RADIUS_M, equirectangular_m
 
 # Single places are hidden up to this zoom of the map.
 OVERVIEW_ZOOM = 11
@@ -104,3 +105,38 @@ def explain_gaps(features: DataFrame) -> DataFrame:
     candidate = col(first_pass_sql()) & col(poi_candidate_sql("coalesce(is_area, false)"))
     judged = located.select("extract_id", "id", "geometry_type", gap.alias("geometry_gap"), F.coalesce(candidate, F.lit(False)).alias("is_candidate"))
     return judged.withColumn("in_output", F.col("geometry_gap").isNull() & F.col("is_candidate"))
+
+
+def missing_places(released: DataFrame, own: DataFrame, radius: float) -> DataFrame:
+    """Each place of another release with the nearest of our places of its category.
+
+    ``released`` needs place_id, name, primary_category, lon and lat; its rows of one place_id are
+    copies. ``own`` needs id, category, lon and lat. Places further than ``radius`` metres away do
+    not count; at equal distance the smallest id wins. A place without a counterpart is missing.
+
+    Places meet in grid cells as high and, at their latitude, at least as wide as the radius, so
+    each looks into its own cell and the eight around it. Places at one spot are looked up once.
+    """
+    height = math.degrees(radius / EARTH_RADIUS_M) * (1 + 1e-9)
+    row = F.floor(F.col("lat") / height)
+
+    def column(row):
+        # Between neighbouring rows, a degree of longitude is shortest at their edge nearest a pole.
+        edge = F.greatest(F.abs(row - 1), F.abs(row + 2)) * height
+        return F.when(edge < 89.9, F.floor(F.col("lon") * F.cos(F.radians(edge)) / height)).otherwise(0)
+
+    spots = own.where("category IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL").groupBy("category", "lon", "lat").agg(F.min("id").alias("id"))
+    spots = spots.select("category", row.alias("row"), column(row).alias("column"), F.struct("id", "lon", "lat").alias("own"))
+    places = released.select("place_id", "name", "primary_category", "lon", "lat").dropDuplicates(["place_id"])
+    around = F.explode(F.array(*map(F.lit, (-1, 0, 1))))
+    looked = places.select(F.col("primary_category").alias("category"), "lon", "lat").distinct()
+    looked = looked.select("*", around.alias("step")).withColumn("row", row + F.col("step")).select("*", around.alias("side"))
+    looked = looked.withColumn("column", column(F.col("row")) + F.col("side")).drop("step", "side")
+    distance = equirectangular_m(F.col("own.lon"), F.col("own.lat"), F.col("lon"), F.col("lat"))
+    near = looked.join(spots, ["category", "row", "column"]).withColumn("distance_m", distance).where(F.col("distance_m") <= radius)
+    nearest = near.groupBy(F.col("category").alias("primary_category"), "lon", "lat").agg(F.min(F.struct("distance_m", "own")).alias("match"))
+    return places.join(nearest, ["primary_category", "lon", "lat"], "left").select(
+        "place_id", "name", "primary_category", "lon", "lat", F.col("match.own.id").alias("match_id"),
+        F.col("match.own.lon").alias("match_lon"), F.col("match.own.lat").alias("match_lat"),
+        "match.distance_m", F.col("match").isNull().alias("is_missing"),
+    )

@@ -9,12 +9,12 @@ row. Countries come from border containment with a 0.05 degree coastal buffer.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekiln.functions import vocab as V
 from placekiln.functions.sql import col, has, isin, lit, t
+from placekiln.operators.audit import enforce_no_rows
 
 # Values that mark a sub-unit (a shop in an airport, a platform of a station, ...).
 SUBUNIT_VALUES = [
@@ -98,6 +98,13 @@ def point_in_coords_sql(px: str, py: str, coords: str) -> str:
     )
 
 
+def on_edge_sql(px: str, py: str, coords: str) -> str:
+    """Whether a point lies on a ring of polygon parts, as SQL text."""
+    turn = f"(r[i][0] - r[i - 1][0]) * ({py} - r[i - 1][1]) = (r[i][1] - r[i - 1][1]) * ({px} - r[i - 1][0])"
+    within = " AND ".join(f"{p} BETWEEN least(r[i - 1][{n}], r[i][{n}]) AND greatest(r[i - 1][{n}], r[i][{n}])" for n, p in enumerate((px, py)))
+    return f"coalesce(exists(flatten({coords}), r -> size(r) > 1 AND exists(sequence(1, greatest(size(r) - 1, 1)), i -> {turn} AND {within})), false)"
+
+
 def consolidate(nodes: DataFrame, areas: DataFrame, cell: float = 0.1) -> DataFrame:
     """Merge each node into the area that stands for the same landmark.
 
@@ -141,8 +148,6 @@ def continent(country_code: Column) -> Column:
     return F.coalesce(*known, F.when(country_code.isNotNull(), F.lit("asia")))
 
 
-
-
 def assign_country(points: DataFrame, borders: DataFrame, buffer: float = 0.05, band: float = 0.1) -> DataFrame:
     """Country of each point: the smallest code among borders containing it (edge included),
     else the nearest border within ``buffer`` degrees (ties by code), else NULL.
@@ -198,7 +203,7 @@ def assign_country(points: DataFrame, borders: DataFrame, buffer: float = 0.05,
 def quality_gates(rows: DataFrame) -> DataFrame:
     """Release gates over landmark rows (``lon``, ``lat``, ``coords`` footprint, ``tags`` JSON)."""
     tags = F.from_json(F.col("tags"), "map<string,string>")
-    inside = F.expr(point_in_coords_sql("lon", "lat", "coords"))
+    inside = F.expr(point_in_coords_sql("lon", "lat", "coords")) | F.expr(on_edge_sql("lon", "lat", "coords"))
     return rows.agg(
         F.count_if(F.col("lon").isNull() | F.col("lat").isNull() | F.isnan("lon") | F.isnan("lat")).alias("bad_coordinates"),
         F.count_if(F.col("coords").isNotNull() & ~inside).alias("off_footprint"),
@@ -208,3 +213,8 @@ def quality_gates(rows: DataFrame) -> DataFrame:
         ).alias("inactive"),
         F.count_if(tags.isNull()).alias("bad_json"),
     )
+
+
+def enforce_gates(gates: DataFrame) -> None:
+    """Raise ``AuditFailure`` when any count of ``quality_gates`` is above zero."""
+    enforce_no_rows(gates.where(F.greatest(*gates.columns, F.lit(0)) > 0), "landmark gates")

@@ -110,10 +110,14 @@ def top_categories(places: DataFrame, k: int = 50, category_col: str = "primary_
     return top.select(F.row_number().over(w).cast("int").alias("rank"), category_col, "n")
 
 
-def equirectangular_m(lon: Column, lat: Column, lon0: float, lat0: float) -> Column:
+EARTH_RADIUS_M = 6371000.0
+
+
+def equirectangular_m(lon: Column, lat: Column, lon0: float | Column, lat0: float | Column) -> Column:
+    """Metres between two points, on a map that is true to scale half way between them."""
     dx = F.radians(lon - F.lit(lon0)) * F.cos(F.radians((lat + F.lit(lat0)) / 2))
     dy = F.radians(lat - F.lit(lat0))
-    return F.lit(6371000.0) * F.sqrt(dx * dx + dy * dy)
+    return F.lit(EARTH_RADIUS_M) * F.sqrt(dx * dx + dy * dy)
 
 
 def nearest_places(

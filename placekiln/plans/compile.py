@@ -83,8 +83,9 @@ def admit(features: DataFrame) -> DataFrame:
     return constraint_barrier(GO.locate(second).filter(F.col("geom_valid")))
 
 
-def stage_places(features: DataFrame, dims: Dimensions, ref_year: int | None = None) -> DataFrame:
-    """Per-row part of the compile: admitted features to place rows (plus ranking columns)."""
+def stage_places(features: DataFrame, dims: Dimensions, ref_year: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-row part of the compile: admitted features to place rows (plus ranking columns and the
+    columns of ``features`` that ``keep`` names)."""
     located = admit(features)
     with_extract = located.join(dims.extracts, "extract_id", "left")
     year = str(int(ref_year)) if ref_year is not None else "year(data_timestamp)"
@@ -146,22 +147,25 @@ def stage_places(features: DataFrame, dims: Dimensions, ref_year: int | None = N
             cols.append(F.when(F.expr(area), G.area_m2(F.col("coords"))).alias("area_m2"))
         else:
             cols.append(F.expr(exprs[name]).alias(name))
-    return cat.select(*cols)
+    return cat.select(*cols, *keep)
+
+
+def newest_first() -> Column:
+    """The order of a place's staged rows: the newest version, then newest edit, then areas over
+    lines over points, then the smallest extract id and point."""
+    return F.struct(-F.col("_version_rank"), -F.col("_epoch_rank"), -F.col("_geom_rank"), "extract_id", "lon", "lat")
+
+
+def combine_chunks(stage: DataFrame, chunk: str) -> DataFrame:
+    """Staged rows after each chunk (a column of ``stage``) kept one row per place id of its own."""
+    rows = F.struct(*(c for c in stage.columns if c != chunk))
+    return stage.groupBy(chunk, "id").agg(F.min_by(rows, newest_first()).alias("row")).select("row.*")
 
 
 def finalize_places(stage: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per place id (within ``keys``): the newest version, then newest edit, then
-    areas over lines over points, then the smallest extract id and point."""
+    """One row per place id (within ``keys``), the first by ``newest_first``."""
     payload = F.struct(*[F.col(c) for c in S.PLACE_COLUMNS + ["extract_id", "lon", "lat"]])
-    order = F.struct(
-        (-F.col("_version_rank")).alias("v"),
-        (-F.col("_epoch_rank")).alias("t"),
-        (-F.col("_geom_rank")).alias("g"),
-        F.col("extract_id").alias("e"),
-        F.col("lon").alias("x"),
-        F.col("lat").alias("y"),
-    )
-    best = stage.groupBy(*keys, "id").agg(F.min_by(payload, order).alias("p"))
+    best = stage.groupBy(*keys, "id").agg(F.min_by(payload, newest_first()).alias("p"))
     return best.select(*[F.col(f"p.{c}").alias(c) for c in S.PLACE_COLUMNS], *[F.col(f"p.{c}").alias(c) for c in ["extract_id", "lon", "lat"] if c not in keys], *keys)
 
 

@@ -7,7 +7,9 @@ zoom levels and the scoring year have defaults for the common case and can be pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekiln import schema as S
@@ -31,6 +33,8 @@ from placekiln.sources.taxonomy import read_category_rules as _read_rules
 from placekiln.sources.taxonomy import read_taxonomy as _read_taxonomy
 from placekiln.tables import load
 
+log = logging.getLogger(__name__)
+
 # Defaults for the example region and scoring year.
 NORTH_GERMANY_BOX = (5.9, 51.15, 15.0, 55.0)
 GERMANY_BOX = (5.9, 47.3, 15.0, 55.0)
@@ -54,11 +58,11 @@ def _tagged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed features; malformed lines are written to a quarantine table under the
-    checkpoint folder and the line counts are observed on the feature scan."""
-    lines = load(spark, folder, "feature_lines")
-    SF.quarantined_lines(lines).write.mode("errorifexists").parquet(scratch_path(spark, "quarantine"))
-    return SF.read_features(lines, Observation("feature_lines"))
+    """Typed features. Logs how many lines were read, skipped, quarantined and kept; malformed
+    lines lie beside the features under the checkpoint folder."""
+    features, _, counts = SF.sort_lines(load(spark, folder, "feature_lines"), scratch_path(spark, "sorted-lines"))
+    log.info("feature lines: %s", counts)
+    return features
 
 
 def read_relations(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,6 +435,12 @@ def build_name_index(spark: SparkSession, folder: str) -> DataFrame:
     return D.name_index(_with_id(_features(spark, folder)))
 
 
+def find_missing_places(spark: SparkSession, folder: str, radius: float = 2000.0) -> DataFrame:
+    """Each place of the third-party release with its nearest compiled place of the same category."""
+    own = _compiled(spark, folder).select("id", F.col("categories.primary").alias("category"), "lon", "lat")
+    return D.missing_places(load(spark, folder, "external_places"), own, radius)
+
+
 def build_density_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return D.density_tiles(load(spark, folder, "external_places"))
 

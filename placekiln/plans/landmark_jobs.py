@@ -109,9 +109,20 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+LANDMARK_COLUMNS = ["continent", "country_code", "osm_id", "osm_type", "feature_class", "geom", "footprint", "tags"]
+
+
 def export_landmarks(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-column landmark dataset."""
-    return _export(spark, folder).select("continent", "country_code", "osm_id", "osm_type", "feature_class", "geom", "footprint", "tags")
+    return _export(spark, folder).select(*LANDMARK_COLUMNS)
+
+
+def release_landmarks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the landmark dataset to ``out``, or raise ``AuditFailure`` when it breaks a release gate."""
+    rows = staged(_export(spark, folder), "landmark-release")
+    LM.enforce_gates(LM.quality_gates(rows))
+    rows.select(*LANDMARK_COLUMNS).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def landmark_quality_gates(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,31 +83,33 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def read_features(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Typed features from a table of export lines (``extract_id``, ``line``).
+def read_features(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed features from a table of export lines (``extract_id``, ``line``), with the columns
+    of ``lines`` that ``keep`` names."""
+    return classify_lines(spread(lines)).filter(F.col("status") == "feature").select(*FEATURE_COLUMNS, *keep)
 
-    When an ``Observation`` is given, the counts of lines read, skipped (blank), quarantined
-    (malformed) and kept are recorded on it as the features are computed.
-    """
-    classified = classify_lines(spread(lines))
-    if observation is not None:
-        classified = classified.observe(
-            observation,
-            F.count(F.lit(1)).alias("lines_read"),
-            F.count_if(F.col("status") == "blank").alias("lines_skipped"),
-            F.count_if(F.col("status") == "malformed").alias("lines_quarantined"),
-            F.count_if(F.col("status") == "feature").alias("features_kept"),
-        )
-    return classified.filter(F.col("status") == "feature").select(*FEATURE_COLUMNS)
 
+def sort_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Parse every line once and write features and malformed lines to a new table at ``path``.
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Malformed lines with their extract and original text, for inspection."""
-    return (
-        classify_lines(lines)
-        .filter(F.col("status") == "malformed")
-        .select("extract_id", F.col("line").alias("text"))
+    Returns the features, the malformed lines (``extract_id`` and their ``text``) and how many
+    lines were read, skipped (blank), quarantined (malformed) and kept.
+    """
+    counts = Observation()
+    status = F.col("status")
+    sorted_lines = classify_lines(spread(lines)).observe(
+        counts,
+        F.count("*").alias("read"),
+        F.count_if(status == "blank").alias("skipped"),
+        F.count_if(status == "malformed").alias("quarantined"),
+        F.count_if(status == "feature").alias("kept"),
     )
+    text = F.when(status == "malformed", F.col("line")).alias("text")
+    rows = sorted_lines.filter(status != "blank").select(*FEATURE_COLUMNS, text, "status")
+    rows.write.partitionBy("status").parquet(path)
+    written = lines.sparkSession.read.schema(rows.schema).parquet(path)
+    features = written.filter(status == "feature").select(*FEATURE_COLUMNS)
+    return features, written.filter(status == "malformed").select("extract_id", "text"), counts.get
 
 
 def read_feature_files(spark: SparkSession, path: str, extract_id: str | Column | None = None) -> DataFrame:
