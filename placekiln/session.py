@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 # vertices each, so batches are kept short to bound the memory one task holds.
 ARROW_BATCH_ROWS = 1000
 
+# Spark's setting to delete a query's shuffle files when the query ends, not when the driver next
+# collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     master: str = "local[*]",
@@ -77,9 +81,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a scratch table and read it back: later steps start from files that
-    outlive any executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    outlive any executor. The shuffle files behind the table are deleted once it is written."""
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
