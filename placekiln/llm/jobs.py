@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekiln.llm import decontamination, language_id, merkle, packing, quality, repeats, secret_scan, simhash, token_files, url_rules
+from placekiln.llm import (
+    decontamination,
+    divergence,
+    importance,
+    language_id,
+    line_dedup,
+    merkle,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    token_files,
+    url_rules,
+)
 from placekiln.llm.training import remainder
 from placekiln.session import scratch_path
 from placekiln.tables import load
@@ -95,3 +109,20 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, labels.where(remainder(F.col("doc_id"), 3) != 1))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, docs).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def remove_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that an earlier document holds."""
+    marked = line_dedup.marked_lines(load(spark, folder, "documents"))
+    kept = line_dedup.kept_text(F.col("text"), F.col("keep"))
+    return marked.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.source_divergence(load(spark, folder, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that a weighted draw towards the benchmark's words picks."""
+    return importance.resample(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
