@@ -31,7 +31,7 @@ BAND = 256
 BLOCK = 4096
 
 # Distinct terms that a task counts before it hands them on, which bounds its memory.
-COUNTED_TERMS = 400_000
+COUNTED_TERMS = 800_000
 
 # Bytes of terms: A-Z in lower case, a-z and all that is not ASCII. Others become spaces.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -44,7 +44,7 @@ def text_terms(text: str | None) -> list[bytes]:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """lang, source, term, n (occurrences) and documents (that hold the term) over ``docs``."""
+    """lang, source, term, n (occurrences) and documents (that hold the term) of each task's share of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict = defaultdict(lambda: (Counter(), Counter()))
@@ -69,8 +69,17 @@ def term_counts(docs: DataFrame) -> DataFrame:
             numbers = [pa.array(x, pa.int64()) for x in (occurrences.values(), map(documents.__getitem__, occurrences))]
             yield pa.RecordBatch.from_arrays([*group, terms, *numbers], ["lang", "source", "term", "n", "documents"])
 
-    counted = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, documents long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    return docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, documents long")
+
+
+def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """lang, term, n_lang and ``counts`` (source and n where it occurs) of each term that at least
+    ``min_documents`` documents of its language hold."""
+    # Tasks have counted already, so one exchange by term serves both sums.
+    counts = term_counts(docs).repartition("lang", "term").groupBy("lang", "term", "source")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    listed = [F.collect_list(F.struct("source", "n")).alias("counts"), F.sum("n").alias("n_lang"), F.sum("documents").alias("held_by")]
+    return counts.groupBy("lang", "term").agg(*listed).where(F.col("held_by") >= min_documents).drop("held_by")
 
 
 def share(n: str, total: str, terms: str) -> Column:
@@ -136,12 +145,12 @@ def joint_distances(shares: np.ndarray, absent: np.ndarray, filled: np.ndarray,
 def compare_bands(cells: pd.DataFrame, band_groups: int = BAND) -> pd.DataFrame:
     """One task's share of all pairs: lang, a, b and value, summed over a block of terms.
 
-    ``cells`` holds the share of each group (``member``) for each term that it has, and for the
-    term -1 its share for count 0.
+    ``cells`` holds the share of each group (``member``) for the ``number`` of each term that it
+    has, and for -1 its share for count 0.
     """
     lang, low, high, terms = (cells[c].iloc[0] for c in ("lang", "low", "high", "terms"))
     across = bool(low != high)
-    member, p, number = (cells[c].to_numpy() for c in ("member", "p", "term"))
+    member, p, number = (cells[c].to_numpy() for c in ("member", "p", "number"))
     zero = number < 0
     band = LEAF
     while band <= (member % band_groups).max():
@@ -188,13 +197,11 @@ def source_divergence(
     """
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     docs = docs.select(text("lang"), text("source"), text("text"))
-    counts = staged(term_counts(docs), "term-counts")
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("documents").alias("held_by"))
-    terms = terms.where(F.col("held_by") >= min_documents).drop("held_by")
-    terms = staged(terms.sortWithinPartitions("lang").withColumn("number", F.monotonically_increasing_id()), "kept-terms")
-    counts = staged(counts.drop("documents").join(terms, ["lang", "term"]), "kept-counts")
+    terms = kept_terms(docs, min_documents).withColumn("number", F.monotonically_increasing_id())
+    terms = staged(terms, "kept-terms")
+    counts = terms.select("lang", "term", "number", "n_lang", F.inline("counts"))
 
-    langs = terms.groupBy("lang").agg(F.sum("n_lang").alias("lang_total"), F.count("*").alias("kept"))
+    langs = staged(terms.groupBy("lang").agg(F.sum("n_lang").alias("lang_total"), F.count("*").alias("kept")), "languages")
     groups = docs.select("lang", "source").distinct()
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0)
@@ -206,11 +213,12 @@ def source_divergence(
     best = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     top = more.withColumn("rank", best).where(F.col("rank") <= top_terms)
 
-    # Blocks of terms are runs of their numbers; each also gets every group's share for count 0.
-    number = F.expr(f"number div {block}").alias("block")
-    sizes = terms.groupBy("lang", number).agg(F.count("*").alias("terms"))
-    held = cells.select("lang", number, F.col("number").alias("term"), "member", "p").join(sizes, ["lang", "block"])
-    zeros = groups.join(sizes, "lang").withColumns({"term": F.lit(-1).cast("long"), "p": share("0", "total", "kept")})
+    # Each block of terms also gets every group's share for count 0.
+    blocks = F.expr(f"(kept + {block - 1}) div {block}")
+    cells = cells.withColumn("block", F.pmod(F.xxhash64("term"), blocks))
+    sizes = terms.join(langs, "lang").groupBy("lang", F.pmod(F.xxhash64("term"), blocks).alias("block")).agg(F.count("*").alias("terms"))
+    held = cells.join(sizes, ["lang", "block"]).select("lang", "block", "number", "member", "p", "terms")
+    zeros = groups.join(sizes, "lang").withColumns({"number": F.lit(-1).cast("long"), "p": share("0", "total", "kept")})
     bands = groups.groupBy("lang").agg(F.expr(f"cast(max(member) div {band} as int)").alias("last_band"))
     dealt = held.unionByName(zeros.select(held.columns)).join(bands, "lang")
     dealt = dealt.withColumn("band", F.expr(f"cast(member div {band} as int)")).withColumn("other", F.explode(F.expr("sequence(0, last_band)")))
