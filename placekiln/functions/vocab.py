@@ -23,6 +23,12 @@ MICRO_MAN_MADE = [
     "insect_hotel", "telephone_box",
 ]
 
+# Keys that make a feature a place, whatever their value, and keys that do so with a name or brand.
+PLACE_KEYS = ["amenity", "shop", "tourism", "leisure", "office", "craft", "healthcare", "railway", "aeroway"]
+NAMED_PLACE_KEYS = ["historic", "company", "man_made"]
+# Keys of businesses and sights, which count even beside street furniture.
+BUSINESS_KEYS = ["shop", "office", "craft", "company", "healthcare", "historic"]
+
 # Amenities that are public-service targets even when unnamed.
 UTILITY_AMENITIES = [
     "post_box", "toilets", "charging_station", "parking", "parking_entrance", "parcel_locker",
