@@ -215,13 +215,14 @@ def _meetings(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[np.ndarray
     return cross | shared, [(turn == 0) & _within(*pair) for turn, pair in zip(turns, ends)]
 
 
-def _planar_ring_area(ring: np.ndarray) -> float:
+def planar_ring_area(ring: np.ndarray) -> float:
+    """The area of a closed ring in square units, negative for a clockwise one."""
     x = ring[:, 0] - ring[0, 0]
     y = ring[:, 1] - ring[0, 1]
     return 0.5 * float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y))
 
 
-def _point_side(point: np.ndarray, segments: np.ndarray) -> int:
+def point_side(point: np.ndarray, segments: np.ndarray) -> int:
     """1 inside a ring, 0 on it, -1 outside (even-odd rule)."""
     points = np.broadcast_to(point, (len(segments), 2))
     if ((_turn(segments, points) == 0) & _within(segments, points)).any():
@@ -242,7 +243,7 @@ def ring_valid(ring: np.ndarray) -> bool:
     if len(ring) < 4 or not np.isfinite(ring).all() or not np.array_equal(ring[0], ring[-1]):
         return False
     ring = _clean_ring(ring)
-    if len(ring) < 4 or _planar_ring_area(ring) == 0.0:
+    if len(ring) < 4 or planar_ring_area(ring) == 0.0:
         return False
     segments = _segments(ring)
     for i, j in near_segments(segments):
@@ -272,7 +273,7 @@ def ring_side(ring: np.ndarray, other: np.ndarray) -> int:
     for points in cuts.values():
         ordered = np.unique(points, axis=0)  # by x, then y: their order along the segment
         tried += list((ordered[1:] + ordered[:-1]) / 2)
-    sides = {_point_side(point, others) for point in tried} - {0}
+    sides = {point_side(point, others) for point in tried} - {0}
     return sides.pop() if len(sides) == 1 else 0
 
 
@@ -311,7 +312,7 @@ def surface_point(parts: list[list[np.ndarray]]) -> tuple[float, float]:
     for rings in parts:
         if not rings or len(rings[0]) == 0:
             continue
-        a = abs(_planar_ring_area(rings[0])) if len(rings[0]) >= 3 else 0.0
+        a = abs(planar_ring_area(rings[0])) if len(rings[0]) >= 3 else 0.0
         if best is None or a > best[0]:
             best = (a, rings)
     if best is None:

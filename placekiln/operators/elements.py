@@ -9,6 +9,7 @@ chaining is a sequential walk.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placekiln.functions import vocab as V
+from placekiln.functions.geometry import planar_ring_area, point_side, ring_side
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -124,77 +126,94 @@ def assemble_ways(nodes: DataFrame, ways: DataFrame) -> DataFrame:
 _RING_SCHEMA = "osm_id long, n_parts int, n_rings int, parts array<array<array<array<double>>>>"
 
 
-def _chain(ways: list[tuple[list[int], list[list[float]]]]):
-    """Chain ways sharing end nodes into closed rings; None when one cannot close."""
-    unused = list(range(len(ways)))
-    rings = []
-    while unused:
-        i = unused.pop(0)
-        ids, pts = list(ways[i][0]), [list(p) for p in ways[i][1]]
-        while ids[0] != ids[-1]:
-            end = ids[-1]
-            found = None
-            for j in unused:
-                jids = ways[j][0]
-                if jids[0] == end:
-                    found = (j, False)
-                    break
-                if jids[-1] == end:
-                    found = (j, True)
-                    break
-            if found is None:
-                return None
-            j, rev = found
-            unused.remove(j)
-            jids, jpts = list(ways[j][0]), [list(p) for p in ways[j][1]]
-            if rev:
-                jids, jpts = jids[::-1], jpts[::-1]
-            ids += jids[1:]
-            pts += jpts[1:]
-        if len(ids) < 4:
-            return None
-        rings.append(pts)
+def closed_rings(ways: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray] | None:
+    """The rings of vertices that ``ways`` (node ids and vertices) form where they share end
+    nodes, in either direction; None if some way is left over.
+
+    A walk that comes back to a node cuts off the loop since then as a ring of its own, so rings
+    that touch in a node stay apart. Each way is looked up by its end nodes and used once.
+    """
+    at_node = defaultdict(list)
+    for number, (ids, _) in enumerate(ways):
+        at_node[ids[0]].append(number)
+        at_node[ids[-1]].append(number)
+    used, rings = [False] * len(ways), []
+    for first in range(len(ways)):
+        if used[first]:
+            continue
+        # The nodes of the walk, and the vertices that lead from each one to the next.
+        here = ways[first][0][0]
+        nodes, steps = [here], []
+        seen = {here: 0}
+        while nodes:
+            waiting = at_node[here]
+            while waiting and used[waiting[-1]]:
+                waiting.pop()
+            if not waiting:
+                if len(nodes) > 1:
+                    return None
+                break
+            number = waiting.pop()
+            used[number] = True
+            ids, points = ways[number]
+            forward = ids[0] == here
+            here = ids[-1] if forward else ids[0]
+            steps.append(points if forward else points[::-1])
+            if here in seen:
+                loop = steps[seen[here] :]
+                ring = np.concatenate([loop[0], *(step[1:] for step in loop[1:])])
+                if len(ring) < 4:
+                    return None
+                rings.append(ring)
+                for node in nodes[seen[here] + 1 :]:
+                    del seen[node]
+                del nodes[seen[here] + 1 :], steps[seen[here] :]
+            else:
+                seen[here] = len(nodes)
+                nodes.append(here)
     return rings
 
 
-def _inside(pt, ring) -> bool:
-    x, y = pt
-    r = np.asarray(ring, dtype=float)
-    x1, y1, x2, y2 = r[:-1, 0], r[:-1, 1], r[1:, 0], r[1:, 1]
-    cond = (y1 > y) != (y2 > y)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xi = x1 + (y - y1) * (x2 - x1) / (y2 - y1)
-    return bool(np.count_nonzero(cond & (x < xi)) % 2 == 1)
-
-
-def _ring_size(ring: list) -> float:
-    """The area of a closed ring, in square degrees."""
-    x, y = np.array(ring, dtype=float).T
-    return abs(float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))) / 2
-
-
-def _stitch(pdf: pd.DataFrame) -> pd.DataFrame:
-    rel = int(pdf["relation_id"].iloc[0])
-    if pdf["missing"].any():
-        return pd.DataFrame(columns=["osm_id", "n_parts", "n_rings", "parts"])
-    pdf = pdf.sort_values("pos")
-    outer_ways, inner_ways = [], []
-    for _, row in pdf.iterrows():
-        item = (list(row["node_ids"]), [list(v) for v in row["vertices"]])
-        (inner_ways if row["role"] == "inner" else outer_ways).append(item)
-    outers = _chain(outer_ways) if outer_ways else None
-    inners = _chain(inner_ways) if inner_ways else []
-    if not outers or inners is None:
-        return pd.DataFrame(columns=["osm_id", "n_parts", "n_rings", "parts"])
-    parts = [[o] for o in outers]
+def _lies_in(ring: np.ndarray, other: np.ndarray) -> bool:
+    """Whether a ring lies in another one. They may touch, also along a stretch."""
+    side = ring_side(ring, other)
+    if side:
+        return side > 0
+    segments = np.hstack([other[:-1], other[1:]])
+    sides = {point_side(point, segments) for point in (ring[1:] + ring[:-1]) / 2}
+    return sides == {0, 1} or sides == {1}
+
+
+def nested_parts(outers: list[np.ndarray], inners: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Each outer ring with the inner rings inside it. A hole of an island in a lake lies in two
+    outer rings and goes to the smaller one; inner rings outside all outer ones go to none."""
+    outers = sorted(outers, key=lambda ring: abs(planar_ring_area(ring)))
+    parts = [[ring] for ring in outers]
+    boxes = np.array([[*ring.min(axis=0), *-ring.max(axis=0)] for ring in outers])
     for ring in inners:
-        around = [part for part in parts if _inside(ring[0], part[0])]
-        if not around:
-            return pd.DataFrame(columns=["osm_id", "n_parts", "n_rings", "parts"])
-        # An island in a lake lies in two outer rings; its own holes belong to the smaller one.
-        min(around, key=lambda part: _ring_size(part[0])).append(ring)
+        around = (boxes <= [*ring.min(axis=0), *-ring.max(axis=0)]).all(axis=1)
+        holder = next((i for i in np.flatnonzero(around).tolist() if _lies_in(ring, outers[i])), None)
+        if holder is not None:
+            parts[holder].append(ring)
+    return parts
+
+
+def _stitch(members: pd.DataFrame) -> pd.DataFrame:
+    """One relation's member ways as parts of rings; no row where a way is missing or left over."""
+    none = pd.DataFrame(columns=["osm_id", "n_parts", "n_rings", "parts"])
+    if members["missing"].any():
+        return none
+    members = members.sort_values("pos")
+    ways = [(ids, np.stack(vertices)) for ids, vertices in zip(members["node_ids"], members["vertices"])]
+    inner = (members["role"] == "inner").tolist()
+    outers = closed_rings([way for way, hole in zip(ways, inner) if not hole])
+    inners = closed_rings([way for way, hole in zip(ways, inner) if hole])
+    if not outers or inners is None:
+        return none
+    parts = nested_parts(outers, inners)
+    rings = [[ring.tolist() for ring in part] for part in parts]
     return pd.DataFrame(
-        {"osm_id": [rel], "n_parts": [len(parts)], "n_rings": [sum(len(p) for p in parts)], "parts": [parts]}
+        {"osm_id": [members["relation_id"].iloc[0]], "n_parts": [len(parts)], "n_rings": [sum(map(len, parts))], "parts": [rings]}
     )
 
 

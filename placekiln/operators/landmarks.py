@@ -2,9 +2,8 @@
 
 Classes (airport, station, hospital, university, museum, zoo, aquarium, theme park, stadium,
 castle, monument, mall, theatre) each have inclusion and exclusion rules; inactive,
-unnamed and sub-unit features are dropped. A node and an area that stand for the same
-landmark (same wikidata, or same name and class with the node inside) are merged into one
-row. Countries come from border containment with a 0.05 degree coastal buffer.
+unnamed and sub-unit features are dropped. All nodes that stand for the same landmark as an area
+(same wikidata, or same name and class with the node inside) are merged into its row.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from placekiln.functions import vocab as V
 from placekiln.functions.sql import col, has, isin, lit, t
 from placekiln.operators.audit import enforce_no_rows
+from placekiln.session import staged
 
 # Values that mark a sub-unit (a shop in an airport, a platform of a station, ...).
 SUBUNIT_VALUES = [
@@ -105,41 +105,57 @@ def on_edge_sql(px: str, py: str, coords: str) -> str:
     return f"coalesce(exists(flatten({coords}), r -> size(r) > 1 AND exists(sequence(1, greatest(size(r) - 1, 1)), i -> {turn} AND {within})), false)"
 
 
-def consolidate(nodes: DataFrame, areas: DataFrame, cell: float = 0.1) -> DataFrame:
-    """Merge each node into the area that stands for the same landmark.
+def match_nodes(nodes: DataFrame, areas: DataFrame, cell: float = 0.1, parts: int = 16) -> DataFrame:
+    """n_uid, a_uid and rank: the area that each node stands for the same landmark as.
 
-    Pairs come from two equi-joins: on wikidata, and on (normalised name, class, grid cell)
-    with the node inside the area (areas are listed once per grid cell their box covers,
-    so the join stays local). Each node takes its best area and each area its best node;
-    merged rows keep the area's footprint and tags (area tags win) and the node's point.
+    A node goes with the area of its wikidata id (rank 0; the smallest uid where several areas
+    share it), else with the smallest one of its normalised name and class that it lies in (rank
+    1). Nodes of one wikidata id are dealt over ``parts``, so a common id does not fill one task.
+    ``areas`` needs xmin, xmax, ymin and ymax beside what ``nodes`` has.
     """
-    def norm(c: str) -> Column:
-        return F.lower(F.trim(F.col(c)))
-
-    a = areas.select(
-        F.col("uid").alias("a_uid"), F.col("wikidata").alias("a_wd"), norm("name").alias("a_name"),
-        F.col("feature_class").alias("a_class"), F.col("coords").alias("a_coords"),
-        F.col("xmin").alias("a_xmin"), F.col("xmax").alias("a_xmax"), F.col("ymin").alias("a_ymin"), F.col("ymax").alias("a_ymax"),
-    )
-    n = nodes.select(
-        F.col("uid").alias("n_uid"), F.col("wikidata").alias("n_wd"), norm("name").alias("n_name"),
-        F.col("feature_class").alias("n_class"), F.col("lon").alias("n_lon"), F.col("lat").alias("n_lat"),
-    )
-    by_wd = n.filter(F.col("n_wd").isNotNull()).join(a.filter(F.col("a_wd").isNotNull()), F.col("n_wd") == F.col("a_wd")).select(
-        "n_uid", "a_uid", F.lit(0).alias("rank")
-    )
-    cells = a.filter(F.col("a_name").isNotNull()).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("a_xmin") / cell), F.floor(F.col("a_xmax") / cell))).alias("cx"),
-    ).select("*", F.explode(F.sequence(F.floor(F.col("a_ymin") / cell), F.floor(F.col("a_ymax") / cell))).alias("cy"))
-    nc = n.filter(F.col("n_name").isNotNull()).withColumn("cx", F.floor(F.col("n_lon") / cell)).withColumn("cy", F.floor(F.col("n_lat") / cell))
-    by_name = nc.join(cells, (F.col("n_name") == F.col("a_name")) & (F.col("n_class") == F.col("a_class")) & (nc["cx"] == cells["cx"]) & (nc["cy"] == cells["cy"])).filter(
-        F.expr(point_in_coords_sql("n_lon", "n_lat", "a_coords"))
-    ).select("n_uid", "a_uid", F.lit(1).alias("rank"))
-    pairs = by_wd.unionByName(by_name)
-    best_area = pairs.groupBy("n_uid").agg(F.min(F.struct("rank", "a_uid")).alias("b")).select("n_uid", F.col("b.rank").alias("rank"), F.col("b.a_uid").alias("a_uid"))
-    best_node = best_area.groupBy("a_uid").agg(F.min(F.struct("rank", "n_uid")).alias("b")).select("a_uid", F.col("b.n_uid").alias("n_uid"))
-    return best_node
+    name = F.lower(F.trim("name")).alias("name")
+    nodes = nodes.select(F.col("uid").alias("n_uid"), "wikidata", name, "feature_class", "lon", "lat")
+    one_area = areas.where("wikidata is not null").groupBy("wikidata").agg(F.min("uid").alias("a_uid"))
+    one_area = one_area.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = nodes.withColumn("part", F.pmod(F.xxhash64("n_uid"), F.lit(parts)).cast("int"))
+    by_id = dealt.join(one_area, ["wikidata", "part"]).select("n_uid", "a_uid", F.lit(0).alias("rank"))
+
+    # Areas are listed in each cell that their box covers, so nodes meet only areas close by.
+    cells = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / cell), F.floor(F.col(high) / cell)))
+    around = areas.select(F.col("uid").alias("a_uid"), name, "feature_class", "coords", "ymin", "ymax", cells("xmin", "xmax").alias("cx"))
+    around = around.withColumn("cy", cells("ymin", "ymax"))
+    placed = nodes.withColumns({"cx": F.floor(F.col("lon") / cell), "cy": F.floor(F.col("lat") / cell)})
+    by_name = placed.join(around, ["name", "feature_class", "cx", "cy"]).where(F.expr(point_in_coords_sql("lon", "lat", "coords")))
+    matches = by_id.union(by_name.select("n_uid", "a_uid", F.lit(1)))
+    best = matches.groupBy("n_uid").agg(F.min(F.struct("rank", "a_uid")).alias("best"))
+    return best.select("n_uid", "best.a_uid", "best.rank")
+
+
+def merge_nodes(rows: DataFrame) -> DataFrame:
+    """Landmark ``rows`` with each area's nodes merged into it; other nodes and all lines stay.
+
+    An area keeps its footprint and its tags, and takes over the point and the further tags of one
+    node: one inside it if there is any, then one of its wikidata id, then the smallest uid. A
+    point outside the footprint is not taken over. ``coords`` is null for all but areas.
+    """
+    corners = F.flatten(F.flatten("coords"))
+    reach = {f"{axis}{side}": pick(F.transform(corners, lambda v: F.get(v, i))) for i, axis in enumerate("xy") for side, pick in (("min", F.array_min), ("max", F.array_max))}
+    areas, nodes = rows.where("is_area"), rows.where("osm_type = 'node' AND NOT is_area")
+    matches = staged(match_nodes(nodes, areas.withColumns(reach)), "landmark-matches")
+
+    node = nodes.select(F.col("uid").alias("n_uid"), F.col("properties").alias("n_tags"), F.col("lon").alias("n_lon"), F.col("lat").alias("n_lat"))
+    shapes = areas.select(F.col("uid").alias("a_uid"), "coords")
+    met = matches.join(node, "n_uid").join(shapes, "a_uid")
+    met = met.withColumn("outside", ~F.expr(point_in_coords_sql("n_lon", "n_lat", "coords")))
+    chosen = met.groupBy("a_uid").agg(F.min_by(F.struct("n_tags", "n_lon", "n_lat", "outside"), F.struct("outside", "rank", "n_uid")).alias("n"))
+
+    merged = areas.join(chosen, F.col("uid") == F.col("a_uid"), "left")
+    tags = F.when(F.col("n").isNull(), F.col("properties")).otherwise(F.map_zip_with("n.n_tags", "properties", lambda k, own, area: F.coalesce(area, own)))
+    taken = ~F.coalesce("n.outside", F.lit(True))
+    place = {"properties": tags, "lon": F.when(taken, F.col("n.n_lon")).otherwise(F.col("lon")), "lat": F.when(taken, F.col("n.n_lat")).otherwise(F.col("lat"))}
+    merged = merged.select(*(place[c].alias(c) if c in place else c for c in rows.columns))
+    others = rows.where("NOT is_area").join(matches.select(F.col("n_uid").alias("uid")), "uid", "left_anti")
+    return merged.union(others.select(rows.columns).withColumn("coords", F.lit(None).cast(rows.schema["coords"].dataType)))
 
 
 def continent(country_code: Column) -> Column:
@@ -148,58 +164,6 @@ def continent(country_code: Column) -> Column:
     return F.coalesce(*known, F.when(country_code.isNotNull(), F.lit("asia")))
 
 
-def assign_country(points: DataFrame, borders: DataFrame, buffer: float = 0.05, band: float = 0.1) -> DataFrame:
-    """Country of each point: the smallest code among borders containing it (edge included),
-    else the nearest border within ``buffer`` degrees (ties by code), else NULL.
-
-    Borders are exploded into edges and each edge is listed in the latitude bands it spans
-    (widened by the buffer). A point meets only the edges of its own band: the eastward ray
-    test needs exactly the edges spanning its latitude, and the buffer test the edges within
-    ``buffer`` of it, so both are exact. ``points`` needs ``pid``, ``lon``, ``lat``.
-    """
-    from placekiln.functions.geometry import COORDS
-
-    rings = borders.select(
-        "country_code",
-        F.when(F.col("geometry.type") == "Polygon", F.array(F.from_json("geometry.coordinates", "array<array<array<double>>>")))
-        .otherwise(F.from_json("geometry.coordinates", COORDS)).alias("parts"),
-    ).select("country_code", F.explode("parts").alias("part")).select("country_code", F.explode("part").alias("ring"))
-    edges = rings.select(
-        "country_code",
-        F.explode(F.arrays_zip(F.slice("ring", 1, F.size("ring") - 1).alias("a"), F.slice("ring", 2, F.size("ring") - 1).alias("b"))).alias("e"),
-    ).select(
-        "country_code",
-        F.col("e.a")[0].alias("x1"), F.col("e.a")[1].alias("y1"), F.col("e.b")[0].alias("x2"), F.col("e.b")[1].alias("y2"),
-    )
-    edges = edges.withColumn(
-        "band",
-        F.explode(F.sequence(F.floor((F.least("y1", "y2") - buffer) / band), F.floor((F.greatest("y1", "y2") + buffer) / band))),
-    )
-    pts = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumn("band", F.floor(F.col("lat") / band))
-    j = pts.join(edges, "band")
-    px, py = F.col("lon"), F.col("lat")
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    crosses = ((y1 > py) != (y2 > py)) & (px < (x2 - x1) * (py - y1) / (y2 - y1) + x1)
-    dx, dy = x2 - x1, y2 - y1
-    len2 = dx * dx + dy * dy
-    tt = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - x1) * dx + (py - y1) * dy) / len2))).otherwise(F.lit(0.0))
-    dist = F.sqrt((px - (x1 + tt * dx)) ** 2 + (py - (y1 + tt * dy)) ** 2)
-    per_country = j.groupBy("pid", "country_code").agg(
-        F.sum(crosses.cast("int")).alias("crossings"),
-        F.min(dist).alias("dist"),
-    )
-    ranked = per_country.select(
-        "pid",
-        F.struct(
-            F.when((F.col("crossings") % 2 == 1) | (F.col("dist") == 0), 0).otherwise(1).alias("outside"),
-            F.when((F.col("crossings") % 2 == 1) | (F.col("dist") == 0), F.lit(0.0)).otherwise(F.col("dist")).alias("d"),
-            F.col("country_code").alias("c"),
-        ).alias("k"),
-    ).filter((F.col("k.outside") == 0) | (F.col("k.d") <= buffer))
-    best = ranked.groupBy("pid").agg(F.min("k")["c"].alias("country_code"))
-    return points.join(best, "pid", "left")
-
-
 def quality_gates(rows: DataFrame) -> DataFrame:
     """Release gates over landmark rows (``lon``, ``lat``, ``coords`` footprint, ``tags`` JSON)."""
     tags = F.from_json(F.col("tags"), "map<string,string>")

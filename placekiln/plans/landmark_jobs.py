@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placekiln.functions import geometry as G
 from placekiln.operators import attributes as A
+from placekiln.operators import countries as CO
 from placekiln.operators import geometry as GO
 from placekiln.operators import landmarks as LM
 from placekiln.sources import features as SF
@@ -46,40 +47,7 @@ def _located_landmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _consolidated(spark: SparkSession, folder: str) -> DataFrame:
     """Landmark rows after merging nodes into their areas (point, footprint, merged tags)."""
-    rows = _located_landmarks(spark, folder)
-    areas = rows.filter(F.col("is_area")).select(
-        "*",
-        F.aggregate(F.flatten(F.flatten("coords")), F.lit(float("inf")), lambda a, v: F.least(a, v[0])).alias("xmin"),
-        F.aggregate(F.flatten(F.flatten("coords")), F.lit(float("-inf")), lambda a, v: F.greatest(a, v[0])).alias("xmax"),
-        F.aggregate(F.flatten(F.flatten("coords")), F.lit(float("inf")), lambda a, v: F.least(a, v[1])).alias("ymin"),
-        F.aggregate(F.flatten(F.flatten("coords")), F.lit(float("-inf")), lambda a, v: F.greatest(a, v[1])).alias("ymax"),
-    )
-    nodes = rows.filter(F.col("osm_type") == "node")
-    merges = LM.consolidate(nodes, areas)
-    node_side = nodes.select(
-        F.col("uid").alias("n_uid"), F.col("properties").alias("n_props"), F.col("lon").alias("n_lon"), F.col("lat").alias("n_lat")
-    )
-    merged_areas = (
-        rows.filter(F.col("is_area"))
-        .join(merges.withColumnRenamed("a_uid", "uid"), "uid", "left")
-        .join(node_side, "n_uid", "left")
-    )
-    node_inside = F.expr(LM.point_in_coords_sql("n_lon", "n_lat", "coords"))
-    merged_areas = merged_areas.select(
-        "uid", "extract_id", "id", "osm_type", "osm_id", "feature_class",
-        F.when(F.col("n_props").isNull(), F.col("properties")).otherwise(
-            F.map_zip_with("n_props", "properties", lambda k, v1, v2: F.coalesce(v2, v1))
-        ).alias("properties"),
-        "coords",
-        F.when(F.col("n_uid").isNotNull() & node_inside, F.col("n_lon")).otherwise(F.col("lon")).alias("lon"),
-        F.when(F.col("n_uid").isNotNull() & node_inside, F.col("n_lat")).otherwise(F.col("lat")).alias("lat"),
-    )
-    absorbed = merges.select(F.col("n_uid").alias("uid"))
-    others = rows.filter(~F.col("is_area")).join(absorbed, "uid", "left_anti").select(
-        "uid", "extract_id", "id", "osm_type", "osm_id", "feature_class", "properties",
-        F.lit(None).cast(G.COORDS).alias("coords"), "lon", "lat",
-    )
-    return merged_areas.unionByName(others)
+    return LM.merge_nodes(_located_landmarks(spark, folder))
 
 
 def consolidate_landmarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,15 +55,13 @@ def consolidate_landmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_country(spark: SparkSession, folder: str) -> DataFrame:
-    places = load(spark, folder, "external_places").withColumn("pid", F.col("place_id"))
-    out = LM.assign_country(places.select("pid", "lon", "lat").distinct(), load(spark, folder, "country_borders"))
-    return places.join(out.select("pid", "country_code"), "pid", "left").select("place_id", "country_code")
+    """The country of each place of the third-party release, by its point alone."""
+    places = load(spark, folder, "external_places").select("place_id", "lon", "lat")
+    return CO.assign_country(places, load(spark, folder, "country_borders")).select("place_id", "country_code")
 
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _consolidated(spark, folder)
-    with_country = LM.assign_country(rows.select(F.col("uid").alias("pid"), "lon", "lat"), load(spark, folder, "country_borders"))
-    joined = rows.join(with_country.select(F.col("pid").alias("uid"), "country_code"), "uid", "left")
+    joined = CO.assign_country(_consolidated(spark, folder), load(spark, folder, "country_borders"))
     return joined.select(
         LM.continent(F.col("country_code")).alias("continent"),
         "country_code",
