@@ -5,7 +5,8 @@ Geometries travel as ``coords``: ``array<array<array<array<double>>>>`` (part, r
 ring. Parsing, closure tests, equal-area footprints and Hilbert keys are native Spark
 expressions. Ring validity (self-crossings, holes, overlapping parts) and the point on the
 surface of a polygon need a search over segments, which runs in an Arrow-batched UDF with
-NumPy, one polygon at a time and in memory proportional to its vertices.
+NumPy: all simple short rings of a batch in one pass, other polygons one at a time and in memory
+proportional to their vertices.
 """
 
 from __future__ import annotations
@@ -146,6 +147,8 @@ def grid_cell(v: Column, lo: Column, hi: Column, cells: int = 65536) -> Column:
 TOP_BOXES = 32
 # Pairs of boxes that are looked at together, which bounds the memory of a check.
 PAIR_BLOCK = 1 << 16
+# Polygons of one ring of at most so many vertices are checked together.
+SHORT_RING = 24
 
 
 def _segments(ring: np.ndarray) -> np.ndarray:
@@ -352,62 +355,96 @@ POLYGON_RESULT = T.StructType(
 )
 
 
-def _rings_of_batch(coords):
-    """Per row: list of parts, each a list of (k, 2) vertex arrays (views into one buffer).
-
-    Uses the Arrow offsets of the four list levels directly; a row with a null or
-    malformed vertex (not two numbers) gets ``None``."""
-    if isinstance(coords, pa.ChunkedArray):
-        coords = coords.combine_chunks()
-    n = len(coords)
-    p_off = coords.offsets.to_numpy()
-    lvl2 = coords.values
-    r_off = lvl2.offsets.to_numpy()
-    lvl3 = lvl2.values
-    v_off = lvl3.offsets.to_numpy()
-    lvl4 = lvl3.values
-    c_off = lvl4.offsets.to_numpy()
-    flat = lvl4.values.to_numpy(zero_copy_only=False).astype(float, copy=False)
-    vlen = np.diff(c_off)
-    good_vertex = vlen == 2
-    starts = c_off[:-1]
-    safe = np.where(good_vertex, starts, 0)
-    x = np.where(good_vertex, flat[safe] if len(flat) else 0.0, np.nan)
-    y = np.where(good_vertex, flat[np.minimum(safe + 1, max(len(flat) - 1, 0))] if len(flat) else 0.0, np.nan)
-    xy = np.column_stack([x, y]) if len(x) else np.zeros((0, 2))
-    valid_rows = coords.is_valid().to_numpy(zero_copy_only=False)
-    out = []
-    for i in range(n):
-        if not valid_rows[i]:
-            out.append(None)
-            continue
-        parts = []
-        for p in range(p_off[i], p_off[i + 1]):
-            rings = [xy[v_off[r] : v_off[r + 1]] for r in range(r_off[p], r_off[p + 1])]
-            parts.append(rings)
-        out.append(parts)
-    return out
+def check_simple_rings(rings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Validity of many polygons of one short ring each, and a point on the surface of each.
+
+    ``rings`` (polygon, vertex, axis) holds rings of equal length without repeated neighbours.
+    The answers are those of ``polygon_valid`` and ``surface_point``, for all rings at once.
+    """
+    count, vertices, _ = rings.shape
+    points = np.full((count, 2), np.nan)
+    closed = (rings[:, 0] == rings[:, -1]).all(axis=1) & np.isfinite(rings).all(axis=(1, 2))
+    if vertices < 4:
+        return np.zeros(count, bool), points
+    x, y = np.moveaxis(np.where(closed[:, None, None], rings, 0.0), 2, 0)
+    own = x - x[:, :1], y - y[:, :1]
+    area = (own[0] * np.roll(own[1], -1, axis=1) - np.roll(own[0], -1, axis=1) * own[1]).sum(axis=1)
+
+    segments = np.concatenate([rings[:, :-1], rings[:, 1:]], axis=2)
+    i, j = np.triu_indices(vertices - 1, 1)
+    with np.errstate(invalid="ignore"):
+        bad, touches = _meetings(segments[:, i].reshape(-1, 4), segments[:, j].reshape(-1, 4))
+    follows = (j == i + 1) | ((i == 0) & (j == vertices - 2))
+    met = (bad | np.any(touches, axis=0) & ~np.tile(follows, count)).reshape(count, -1).any(axis=1)
+    valid = closed & (area != 0) & ~met
+
+    # The widest span inside the ring, on a level line between two neighbouring vertex heights.
+    level = (y.min(axis=1) + y.max(axis=1)) / 2
+    below = np.where(y < level[:, None], y, -np.inf).max(axis=1)
+    above = np.where(y >= level[:, None], y, np.inf).min(axis=1)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        level = np.where(level == above, (below + above) / 2, level)[:, None]
+        crossed = (y[:, :-1] > level) != (y[:, 1:] > level)
+        at = x[:, :-1] + (level - y[:, :-1]) * (x[:, 1:] - x[:, :-1]) / (y[:, 1:] - y[:, :-1])
+        at = np.sort(np.where(crossed, at, np.inf), axis=1)[:, : (vertices - 1) // 2 * 2].reshape(count, -1, 2)
+        widths = np.nan_to_num(at[:, :, 1] - at[:, :, 0], nan=-1.0)
+    widest = at[np.arange(count), widths.argmax(axis=1)]
+    points[valid] = np.column_stack([widest.sum(axis=1) / 2, level[:, 0]])[valid]
+    return valid, points
+
+
+class CoordinateBatch:
+    """The coordinates of an Arrow batch: offsets of parts, rings and vertices into one array."""
+
+    def __init__(self, coords: pa.Array):
+        if isinstance(coords, pa.ChunkedArray):
+            coords = coords.combine_chunks()
+        self.there = coords.is_valid().to_numpy(zero_copy_only=False)
+        self.parts, rings = coords.offsets.to_numpy(), coords.values
+        self.rings, vertices = rings.offsets.to_numpy(), rings.values
+        self.vertices, numbers = vertices.offsets.to_numpy(), vertices.values
+        ends, flat = numbers.offsets.to_numpy(), numbers.values.to_numpy(zero_copy_only=False).astype(float, copy=False)
+        # A vertex that is not two numbers makes its ring invalid.
+        self.xy = np.full((len(ends) - 1, 2), np.nan)
+        pairs = np.flatnonzero(np.diff(ends) == 2)
+        self.xy[pairs] = flat[ends[pairs, None] + [0, 1]]
+
+    def row(self, i: int) -> list[list[np.ndarray]] | None:
+        """The parts of a row, each a list of rings; None for a null."""
+        if not self.there[i]:
+            return None
+        parts = range(self.parts[i], self.parts[i + 1])
+        return [[self.xy[self.vertices[r] : self.vertices[r + 1]] for r in range(self.rings[p], self.rings[p + 1])] for p in parts]
+
+    def simple_rows(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of one ring of at most ``longest`` vertices without repeated neighbours, with
+        their rings, for each length."""
+        rows = np.flatnonzero(self.there & (np.diff(self.parts) == 1))
+        rows = rows[np.diff(self.rings)[self.parts[rows]] == 1]
+        ring = self.rings[self.parts[rows]]
+        lengths = np.diff(self.vertices)[ring]
+        for length in np.unique(lengths[(lengths > 0) & (lengths <= longest)]).tolist():
+            chosen = lengths == length
+            rings = self.xy[self.vertices[ring[chosen], None] + np.arange(length)]
+            plain = (rings[:, 1:] != rings[:, :-1]).any(axis=2).all(axis=1)
+            yield rows[chosen][plain], rings[plain]
 
 
 @F.arrow_udf(POLYGON_RESULT)
 def polygon_check(coords: pa.Array) -> pa.Array:
     """Validity and a point on the surface for each polygon or multipolygon (Arrow batches)."""
-    rows = _rings_of_batch(coords)
-    valid, lon, lat = [], [], []
-    for parts in rows:
-        ok = parts is not None and polygon_valid(parts)
-        valid.append(ok)
-        if ok:
-            x, y = surface_point(parts)
-            lon.append(x)
-            lat.append(y)
-        else:
-            lon.append(None)
-            lat.append(None)
-    return pa.StructArray.from_arrays(
-        [pa.array(valid, pa.bool_()), pa.array(lon, pa.float64()), pa.array(lat, pa.float64())],
-        names=["valid", "lon", "lat"],
-    )
+    batch = CoordinateBatch(coords)
+    valid, points = np.zeros(len(coords), bool), np.full((len(coords), 2), np.nan)
+    waiting = batch.there.copy()
+    for rows, rings in batch.simple_rows(SHORT_RING):
+        valid[rows], points[rows] = check_simple_rings(rings)
+        waiting[rows] = False
+    for i in np.flatnonzero(waiting).tolist():
+        parts = batch.row(i)
+        if polygon_valid(parts):
+            valid[i], points[i] = True, surface_point(parts)
+    lon, lat = (pa.array(axis, pa.float64(), mask=~valid) for axis in points.T)
+    return pa.StructArray.from_arrays([pa.array(valid), lon, lat], names=["valid", "lon", "lat"])
 
 
 @F.pandas_udf(T.BinaryType())
@@ -435,7 +472,8 @@ def polygon_wkb(coords: pa.Array) -> pa.Array:
         return struct.pack("<BII", 1, 3, len(rings)) + b"".join(points)
 
     written = []
-    for parts in _rings_of_batch(coords):
+    batch = CoordinateBatch(coords)
+    for parts in map(batch.row, range(len(coords))):
         if not parts:
             written.append(None)
         elif len(parts) == 1:

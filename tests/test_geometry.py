@@ -112,6 +112,22 @@ def test_long_rings_are_checked_in_bounded_memory():
     assert peak < 200 * 2**20
 
 
+def test_short_rings_are_judged_together_as_one_by_one():
+    rng = np.random.default_rng(8)
+    for vertices in (2, 3, 4, 5, 6, 9, 14):
+        rings = rng.integers(0, 7, (1500, vertices, 2)).astype(float)
+        angle = np.sort(rng.random((1500, vertices)) * 2 * np.pi, axis=1)
+        round_ones = np.stack([np.cos(angle), np.sin(angle)], axis=2) * rng.uniform(0.5, 1, (1500, vertices, 1))
+        rings = np.concatenate([rings, round_ones])
+        rings[:-50, -1] = rings[:-50, 0]
+        rings[7, 0, 0] = np.nan
+        rings = rings[(rings[:, 1:] != rings[:, :-1]).any(axis=2).all(axis=1)]
+        valid, points = G.check_simple_rings(rings)
+        assert valid.tolist() == [G.polygon_valid([[ring]]) for ring in rings]
+        assert vertices < 4 or 0 < valid.sum() < len(valid)
+        assert np.array_equal(points[valid], np.array([G.surface_point([[ring]]) for ring in rings[valid]]).reshape(-1, 2))
+
+
 def test_near_segments_are_all_found():
     rng = np.random.default_rng(3)
     a, b = (np.repeat(rng.random((n, 2)) * 10, 2, axis=0).reshape(n, 4) + rng.random((n, 4)) for n in (150, 40))
