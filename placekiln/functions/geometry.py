@@ -148,7 +148,7 @@ TOP_BOXES = 32
 # Pairs of boxes that are looked at together, which bounds the memory of a check.
 PAIR_BLOCK = 1 << 16
 # Polygons of one ring of at most so many vertices are checked together.
-SHORT_RING = 24
+SHORT_RING = 64
 
 
 def _segments(ring: np.ndarray) -> np.ndarray:
@@ -418,7 +418,7 @@ class CoordinateBatch:
 
     def simple_rows(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows of one ring of at most ``longest`` vertices without repeated neighbours, with
-        their rings, for each length."""
+        their rings: blocks of equal length and of about ``PAIR_BLOCK`` pairs of segments."""
         rows = np.flatnonzero(self.there & (np.diff(self.parts) == 1))
         rows = rows[np.diff(self.rings)[self.parts[rows]] == 1]
         ring = self.rings[self.parts[rows]]
@@ -427,7 +427,8 @@ class CoordinateBatch:
             chosen = lengths == length
             rings = self.xy[self.vertices[ring[chosen], None] + np.arange(length)]
             plain = (rings[:, 1:] != rings[:, :-1]).any(axis=2).all(axis=1)
-            yield rows[chosen][plain], rings[plain]
+            found, rings, step = rows[chosen][plain], rings[plain], max(1, 2 * PAIR_BLOCK // length**2)
+            yield from ((found[at : at + step], rings[at : at + step]) for at in range(0, len(found), step))
 
 
 @F.arrow_udf(POLYGON_RESULT)
