@@ -3,14 +3,21 @@
 FP-growth finds combinations of host and path words that go with blocked pages. Combinations with
 enough support and confidence become rules for the pages that no curated rule covers; an index
 from words to rules finds the ones that apply.
+
+The number of combinations can double with every further word of an address. So words that cannot
+change which pages are blocked are set aside before the search, which keeps its result the same.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placekiln.session import staged
+
 # Shares of all pages, and of the pages with a combination, that must be blocked.
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.8
@@ -48,24 +55,50 @@ def url_words(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(*words))
 
 
+def word_counts(pages: DataFrame) -> DataFrame:
+    """word, n (pages that hold it), n_blocked (those that are blocked) and ``held_by``, which two
+    words share if the same pages hold them."""
+    hashes = [F.sum(F.xxhash64("words", F.lit(seed)).cast("decimal(20, 0)")) for seed in (0, 1)]
+    each = pages.select("words", "blocked", F.explode("words").alias("word"))
+    return each.groupBy("word").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"), F.struct(*hashes).alias("held_by"))
+
+
 def mine_rules(pages: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """words and confidence of the combinations that go with blocked pages.
+    """``words``, rarest first, of the combinations that go with blocked pages.
 
-    ``pages`` needs words (distinct) and blocked. Pages that no rule blocks count against a
-    combination, so one that is common on other pages is not kept.
+    ``pages`` needs words (distinct) and blocked. A share of at least ``min_support`` of them must
+    hold a combination and be blocked, and ``min_confidence`` of those that hold it. Every such
+    combination contains one that is listed, or differs from one by words that the same pages hold.
     """
-    baskets = pages.select(F.when(F.col("blocked"), F.array_append("words", BLOCKED)).otherwise(F.col("words")).alias("items"))
-    found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = found.associationRules.where(F.array_contains("consequent", BLOCKED))
-    return rules.select(F.col("antecedent").alias("words"), "confidence")
+    least = max(1, ceil(min_support * pages.count()))
+    # Words too rare among blocked pages are in no rule.
+    words = staged(word_counts(pages).where(F.col("n_blocked") >= least), "url-words")
+    rule_alone = F.col("n_blocked") >= min_confidence * F.col("n")
+    single = words.where(rule_alone).select(F.array("word").alias("words"))
+    # A word that is a rule by itself adds nothing in company, and words of the same pages act as one.
+    # Their names begin with their counts, so that they sort from rare to common.
+    named = F.concat(F.lpad(F.col("n").cast("string"), 18, "0"), F.lit(" "), F.min("word"))
+    items = words.where(~rule_alone).groupBy("held_by", "n").agg(named.alias("item")).select("item", F.substring("item", 20, 1 << 30).alias("word"))
+    marked = pages.withColumn("page", F.monotonically_increasing_id())
+    held = marked.select("page", "blocked", F.explode("words").alias("word")).join(items, "word")
+    baskets = held.groupBy("page", "blocked").agg(F.collect_list("item").alias("items"))
+    baskets = baskets.select(F.when(F.col("blocked"), F.array_append("items", BLOCKED)).otherwise(F.col("items")).alias("items"))
+    baskets = staged(baskets, "url-baskets")
+    count = baskets.count()
+    if not count:
+        return single
+    # The support is a share of the baskets; half a page less keeps rounding from raising it.
+    found = FPGrowth(itemsCol="items", minSupport=max(0.0, (least - 0.5) / count), minConfidence=min_confidence).fit(baskets)
+    combined = found.associationRules.where(F.array_contains("consequent", BLOCKED)).select(F.array_sort("antecedent").alias("items"))
+    return single.union(combined.select(F.transform("items", lambda item: F.substring(item, 20, 1 << 30))))
 
 
 def matched(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct words of ``pages`` that hold all words of one of ``rules``.
 
-    Rules are indexed under one of their words; pages with equal words are looked up once.
+    Rules are indexed under their rarest word; pages with equal words are looked up once.
     """
-    index = rules.select(F.array_min("words").alias("word"), F.col("words").alias("needed"))
+    index = rules.select(F.get("words", 0).alias("word"), F.col("words").alias("needed"))
     each = pages.select("words").distinct().select("words", F.explode("words").alias("word"))
     return each.join(index, "word").where(F.size(F.array_except("needed", "words")) == 0).select("words").distinct()
 
@@ -82,6 +115,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     parts = parts.withColumn("rule", curated_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     parts = parts.withColumns({"words": url_words(F.col("host"), F.col("path")), "known": F.element_at(verdicts, F.col("rule"))})
+    parts = staged(parts, "url-parts")
     mined = mine_rules(parts.select("words", (F.coalesce("known", F.lit("")) == "block").alias("blocked")))
     hits = matched(parts.where("rule is null"), mined).withColumn("hit", F.lit("block"))
     judged = parts.join(hits, "words", "left")
