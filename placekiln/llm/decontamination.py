@@ -114,8 +114,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     """doc_id, item_id, coverage and tiles of each text of ``docs`` that holds at least
     ``coverage`` of the words of an item of ``benchmark`` (item_id, text).
 
-    Case and punctuation do not count. Null and empty texts and items, and items of fewer than
-    ``tile`` words, match nothing. Repeated documents give a row each. Other columns are ignored.
+    Case and punctuation do not count. Items of fewer than ``tile`` words must occur whole. Null
+    and empty texts and items match nothing. Repeated documents give a row each. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -126,14 +127,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     hits = None
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        index = spark.sparkContext.broadcast(BenchmarkIndex([tuple(row) for row in part], tile))
+        by_tile = defaultdict(list)
+        for item_id, text in part:
+            by_tile[min(tile, len(_WORD.findall(text.lower())))].append((item_id, text))
+        index = spark.sparkContext.broadcast([BenchmarkIndex(items, size) for size, items in by_tile.items() if size])
 
         def match(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = [
                     (doc_id, *hit)
                     for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    for hit in index.value.matches(text or "")
+                    for part in index.value
+                    for hit in part.matches(text or "")
                     if hit[1] >= coverage
                 ]
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "coverage", "tiles"])

@@ -25,7 +25,7 @@ EPOCHS = 3
 STEP, SMOOTHING, L1, L2 = 0.3, 1.0, 0.02, 0.05
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -62,7 +62,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """``und`` with score 0 for a null text or one without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(m[0].isalpha() for m in _WORD_SIGN.finditer(text)):
             return UNDETERMINED, 0.0
         chances = softmax(self.logits(*ngram_counts(text)) / self.temperature)
         best = int(np.argmax(chances))
@@ -124,8 +124,8 @@ def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
         for f, c, lang in zip(sample["features"], sample["counts"], sample["lang"])
     ]
     model = LanguageModel(languages, idf, np.zeros((size, len(languages))))
-    held = read[::5] if len(read) >= 50 else []
-    model.follow_leader([r for i, r in enumerate(read) if not held or i % 5])
+    held = read[4::5]
+    model.follow_leader([r for i, r in enumerate(read) if i % 5 < 4])
     if held:
         model.temperature = temperature(np.array([model.logits(f, c) for f, c, _ in held]), np.array([r[2] for r in held]))
     return model

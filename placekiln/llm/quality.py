@@ -133,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Qualit
     if not words:
         return model
     features, quality = np.array([pool(w, model.vectors) for w in words]), sample["quality"].to_numpy()
-    held = np.arange(len(words)) % 5 == 0 if len(words) >= 50 else np.zeros(len(words), bool)
+    held = np.arange(len(words)) % 5 == 4
     model.learn(features[~held], quality[~held])
     model.temperature = temperature(model.logits(features[held]), quality[held])
     return model

@@ -7,7 +7,6 @@ tutorial; one that a single owner has looks live.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -59,28 +58,35 @@ def scan_secrets(docs: DataFrame, owner: str = "source", example_owners: int = E
 
     Assignments, access keys and hexadecimal keys are always listed; other key-like runs only if
     fewer than ``example_owners`` owners publish them. Rows without an owner count as one owner.
-    Null texts count as empty. ``docs`` needs a unique doc_id; other columns are ignored.
+    Null texts count as empty. Repeated rows are listed as often; other columns are ignored.
     """
+    return weighed_secrets(docs, owner, example_owners).select("doc_id", "secrets")
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [[dict(zip(("start", "kind", "end", "value"), x)) for x in find_secrets(t or "")] for t in batch["text"]]
-            yield batch[["doc_id", "owner"]].assign(found=found)
+
+def weighed_secrets(docs: DataFrame, owner: str, example_owners: int) -> DataFrame:
+    """doc_id, digest (of the text) and ``secrets`` of each row of ``docs``; see ``scan_secrets``."""
+
+    @F.pandas_udf(f"array<{SPAN}>")
+    def find(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("start", "kind", "end", "value"), x)) for x in find_secrets(t or "")] for t in texts], dtype=object)
 
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-        F.col("text").cast("string").alias("text"),
+        F.md5(F.col("text").cast("string")).alias("digest"),
+        find(F.col("text").cast("string")).alias("found"),
+        # Rows are told apart by number, since they may repeat.
+        F.monotonically_increasing_id().alias("row"),
     )
-    scanned = staged(rows.mapInPandas(find, f"doc_id long, owner string, found array<{SPAN}>"), "secret-candidates")
+    scanned = staged(rows, "secret-candidates")
     # Copies within one owner collapse before the shuffle, however often a value occurs.
-    each = scanned.select("doc_id", "owner", F.explode("found").alias("s")).withColumn("value", F.sha2("s.value", 256))
+    each = scanned.select("row", "owner", F.explode("found").alias("s")).withColumn("value", F.sha2("s.value", 256))
     owners = each.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
     weighed = each.join(owners, "value").where((F.col("s.kind") < 3) | (F.col("owners") < example_owners))
     secret = F.struct("s.start", "s.kind", "s.end", F.col("owners").cast("int").alias("owners"))
-    listed = weighed.groupBy("doc_id").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
+    listed = weighed.groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,owners:int>>")
-    return scanned.select("doc_id").join(listed, "doc_id", "left").withColumn("secrets", F.coalesce("secrets", none))
+    return scanned.join(listed, "row", "left").select("doc_id", "digest", F.coalesce("secrets", none).alias("secrets"))
 
 
 def span_list(kinds: int) -> str:
@@ -94,7 +100,8 @@ def span_list(kinds: int) -> str:
 
 def redact(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """``docs`` with every live-looking secret in text replaced by [secret]; all columns stay, and
-    n_chars, if there, follows the text. Values that ``example_owners`` owners publish stay."""
+    n_chars, if there, follows the text. Values that ``example_owners`` owners publish stay. Repeated
+    rows stay as many as they are."""
 
     @F.pandas_udf("string")
     def cover(texts: pd.Series, secrets: pd.Series) -> pd.Series:
@@ -112,10 +119,12 @@ def redact(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE
             covered.append("".join(parts) + text[done:])
         return pd.Series(covered, dtype=object)
 
-    live = scan_secrets(docs, owner, example_owners).select(
-        F.col("doc_id").alias("_id"), F.filter("secrets", lambda s: s["owners"] < example_owners).alias("_secrets")
+    live = weighed_secrets(docs, owner, example_owners).select(
+        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.filter("secrets", lambda s: s["owners"] < example_owners).alias("_secrets")
     )
-    marked = docs.join(live.where(F.size("_secrets") > 0), docs["doc_id"] == F.col("_id"), "left")
-    text = F.when(F.col("_id").isNull(), docs["text"]).otherwise(cover(docs["text"], F.col("_secrets")))
+    live = live.where(F.size("_secrets") > 0).dropDuplicates(["_id", "_digest"])
+    same = F.col("_digest") == F.md5(docs["text"].cast("string"))
+    marked = docs.join(live, same & docs["doc_id"].cast("long").eqNullSafe(F.col("_id")), "left")
+    text = F.when(F.col("_digest").isNull(), docs["text"]).otherwise(cover(docs["text"], F.col("_secrets")))
     columns = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return marked.select(*(columns[c].alias(c) if c in columns else docs[c] for c in docs.columns))

@@ -1,7 +1,7 @@
 """Token files: documents' token ids in canonical Huffman codes, sorted by document.
 
-The code comes from the counts of all ids and no code is longer than ``MAX_BITS``, so one table
-lookup decodes an id. Every ``BLOCK`` ids a checkpoint holds the bit at which the next block
+The code comes from the counts of all ids and no code is longer than ``MAX_BITS`` (a little more for
+very large vocabularies), so one table lookup decodes an id. Every ``BLOCK`` ids a checkpoint holds the bit at which the next block
 starts; blocks decode independently, thousands side by side.
 
 A file set is a folder: ``codes`` holds the code length of each id, ``documents`` the coded
@@ -30,8 +30,10 @@ CHUNK_IDS = 300_000
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
     """The bits of each symbol in the best prefix code whose codes have at most ``limit`` bits
-    (package-merge). Symbols with count 0 get none."""
+    (package-merge), or one more than telling all symbols apart takes, if that is more. Symbols
+    with count 0 get none."""
     used = np.flatnonzero(counts)
+    limit = max(limit, len(used).bit_length() + 1)
     lengths = np.zeros(len(counts), np.int64)
     if len(used) < 2:
         lengths[used] = 1

@@ -36,12 +36,12 @@ class _UnusualSpacing(Exception):
 
 class WordEncoder(dict):
     """Encodes texts; as a dict, it maps a word to its ids as little-endian unsigned 32-bit
-    integers. Strings of special tokens in a text are ordinary text."""
+    integers. Strings of special tokens in a text become these tokens, as the library has it."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenize = self.tokenizer.model.tokenize
         self.symbols = _byte_symbols()
         self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("Ä") == "ä"
@@ -83,7 +83,7 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
-        if any(x in text for x in _SEPARATORS):
+        if any(x in text for x in _SEPARATORS) or any(x in text for x in self.special):
             return self._ids(text)
         if not self.keeps_spaces:
             return b"".join(map(self.__getitem__, text.split()))
