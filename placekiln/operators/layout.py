@@ -121,31 +121,29 @@ def _has_map(dt: T.DataType) -> bool:
     return False
 
 
-def diff_outputs(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Surplus copies in each direction (``EXCEPT ALL`` both ways), with a ``side`` column."""
-    cols = a.columns
-
-    def norm(df: DataFrame) -> DataFrame:
-        return df.select(*[_comparable(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields if f.name in cols])
-
-    simple = not any(_has_map(f.dataType) for f in a.schema.fields)
-    if simple:
-        a_only = a.select(*cols).exceptAll(b.select(*cols))
-        b_only = b.select(*cols).exceptAll(a.select(*cols))
-        return a_only.select(F.lit("a_only").alias("side"), *cols).unionByName(
-            b_only.select(F.lit("b_only").alias("side"), *cols)
-        )
-    # Rows with maps: compare normalised forms, return the original rows.
-    ka = a.withColumn("__k", F.to_json(F.struct(*[_comparable(F.col(c), a.schema[c].dataType).alias(c) for c in cols])))
-    kb = b.withColumn("__k", F.to_json(F.struct(*[_comparable(F.col(c), b.schema[c].dataType).alias(c) for c in cols])))
-    ca = ka.groupBy("__k").agg(F.count(F.lit(1)).alias("na"), F.first(F.struct(*cols)).alias("ra"))
-    cb = kb.groupBy("__k").agg(F.count(F.lit(1)).alias("nb"), F.first(F.struct(*cols)).alias("rb"))
-    both = ca.join(cb, "__k", "full_outer").select(
-        F.coalesce("na", F.lit(0)).alias("na"), F.coalesce("nb", F.lit(0)).alias("nb"),
-        F.coalesce("ra", "rb").alias("r"),
-    )
-    surplus = both.select(
-        F.when(F.col("na") > F.col("nb"), F.lit("a_only")).otherwise(F.lit("b_only")).alias("side"),
-        F.abs(F.col("na") - F.col("nb")).alias("k"), "r",
-    ).filter(F.col("k") > 0)
-    return surplus.select("side", F.explode(F.array_repeat(F.col("r"), F.col("k").cast("int"))).alias("r")).select("side", "r.*")
+def _digests(rows: DataFrame, columns: list[str], ranges: int) -> DataFrame:
+    """``rows`` with ``key``, a form of their ``columns`` that can be compared, and ``range``, to
+    which equal rows go."""
+    key = F.struct(*(_comparable(F.col(f"`{c}`"), rows.schema[c].dataType).alias(c) for c in columns))
+    keyed = rows.select(F.struct(*(f"`{c}`" for c in columns)).alias("row"), key.alias("key")).withColumn("digest", F.xxhash64("key"))
+    return keyed.withColumn("range", F.pmod("digest", F.lit(ranges)))
+
+
+def diff_outputs(a: DataFrame, b: DataFrame, ranges: int = 4096) -> DataFrame:
+    """The surplus copies of each row in ``a`` or ``b`` (``side`` a_only or b_only).
+
+    Both sides are first summed up in ``ranges`` digests. Only rows of ranges whose digests differ
+    are compared, so proving two equal outputs equal moves none of their rows.
+    """
+    columns = a.columns
+    sides = [_digests(rows, columns, ranges) for rows in (a, b)]
+    # Sums of two hashes of each row: equal rows add up alike in any order.
+    total = [F.count("*"), *(F.sum(h.cast("decimal(20, 0)")) for h in (F.col("digest"), F.xxhash64(F.lit(1), "key")))]
+    sums = [rows.groupBy("range").agg(F.struct(*total).alias(name)) for rows, name in zip(sides, "ab")]
+    differing = sums[0].join(sums[1], "range", "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("range")
+    # There are at most ``ranges`` of them.
+    suspects = [rows.join(F.broadcast(differing), "range", "left_semi") for rows in sides]
+    signed = suspects[0].withColumn("n", F.lit(1)).union(suspects[1].withColumn("n", F.lit(-1)))
+    surplus = signed.groupBy("key").agg(F.sum("n").alias("n"), F.first("row").alias("row")).where("n <> 0")
+    copies = surplus.select(F.when(F.col("n") > 0, "a_only").otherwise("b_only").alias("side"), "row", F.explode(F.sequence(F.lit(1), F.abs("n"))))
+    return copies.select("side", "row.*")

@@ -7,6 +7,7 @@ Limits always follow a total order, so the same input gives the same rows.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -111,6 +112,8 @@ def top_categories(places: DataFrame, k: int = 50, category_col: str = "primary_
 
 
 EARTH_RADIUS_M = 6371000.0
+# Half way around the earth.
+HALF_WORLD_M = math.pi * EARTH_RADIUS_M
 
 
 def equirectangular_m(lon: Column, lat: Column, lon0: float | Column, lat0: float | Column) -> Column:
@@ -120,19 +123,52 @@ def equirectangular_m(lon: Column, lat: Column, lon0: float | Column, lat0: floa
     return F.lit(EARTH_RADIUS_M) * F.sqrt(dx * dx + dy * dy)
 
 
+def box_around(origin: tuple[float, float], reach: float) -> tuple[float, float, float, float]:
+    """A box that holds every point within ``reach`` metres of ``origin``."""
+    lon, lat = origin
+    up = math.degrees(reach / EARTH_RADIUS_M) * (1 + 1e-9)
+    # Meridians lie closest where the point half way to the origin is farthest from the equator.
+    narrowest = math.cos(math.radians(min(90.0, abs(lat) + up / 2)))
+    across = up / narrowest if narrowest > 1e-9 else 720.0
+    return lon - across, lat - up, lon + across, lat + up
+
+
 def nearest_places(
     places: DataFrame,
     origin: tuple[float, float],
     k: int = 10,
     id_col: str = "place_id",
+    reach: float = 2000.0,
     **filters,
 ) -> DataFrame:
-    """The k closest rows passing the filters, by equirectangular distance, ties by id."""
-    lon0, lat0 = origin
-    cand = search_places(places, **filters).filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    dist = cand.withColumn("distance_m", equirectangular_m(F.col("lon"), F.col("lat"), lon0, lat0))
-    top = dist.orderBy("distance_m", id_col).limit(k)
+    """The k closest rows passing the filters, by equirectangular distance, ties by id.
+
+    The search starts within ``reach`` metres and widens sixfold until it holds k rows or all of
+    the world. Places outputs are stored along a Hilbert curve, so each step reads only the row
+    groups around its box.
+    """
+    lon, lat = F.col("lon"), F.col("lat")
+    found = search_places(places, **filters).where(lon.isNotNull() & lat.isNotNull())
+    found = found.withColumn("distance_m", equirectangular_m(lon, lat, *origin))
+    while reach < HALF_WORLD_M:
+        near = found.where(in_box(box_around(origin, reach)) & (F.col("distance_m") <= reach))
+        if near.limit(k).count() >= k:
+            found = near
+            break
+        reach *= 6
+    top = found.orderBy("distance_m", id_col).limit(k)
     w = Window.orderBy("distance_m", id_col)
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def as_map_rows(places: DataFrame) -> DataFrame:
+    """Compiled places with the flat columns that the map queries use: place_id, name,
+    primary_category, lon and lat beside their own. Filters on these still reach the files."""
+    return places.withColumns({
+        "place_id": F.col("id"),
+        "name": F.col("names.primary"),
+        "primary_category": F.col("categories.primary"),
+        "lon": F.col("bbox.xmin"),
+        "lat": F.col("bbox.ymin"),
+        "country": F.get("addresses", 0)["country"],
+    })

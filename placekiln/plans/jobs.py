@@ -191,7 +191,7 @@ def derive_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 def derive_addresses(spark: SparkSession, folder: str) -> DataFrame:
     ext = load(spark, folder, "extracts").select("extract_id", "country_code")
-    df = _with_id(_features(spark, folder)).join(F.broadcast(ext), "extract_id", "left")
+    df = _with_id(_features(spark, folder)).join(ext, "extract_id", "left")
     return df.select("id", A.addresses("country_code").alias("addresses"))
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from placekiln.operators.layout import assign_zones, diff_outputs, hilbert_order
+from placekiln.operators.query import as_map_rows, equirectangular_m, in_box, nearest_places, query_viewport, top_categories
+from placekiln.plans import jobs
 from placekiln.session import scratch_path
 from placekiln.sources.places_io import merge_outputs, read_places, read_provenance, write_places
 
@@ -51,6 +56,50 @@ def test_diff_shows_surplus_copies_both_ways(spark, odd):
     assert diff_outputs(once, once).count() == 0
 
 
+def test_diff_of_rows_with_maps_is_exact(spark):
+    stamp = "timestamp'2026-01-01 00:00:00.00000{}'"
+    row = lambda i, tags, micro: f"SELECT {i} AS id, {tags} AS tags, {stamp.format(micro)} AS at, double('NaN') AS n"
+    a = spark.sql(" UNION ALL ".join([row(1, "map('x','1','y','2')", 1), row(2, "map()", 1), row(3, "map('x','1')", 1), row(3, "map('x','1')", 1)]))
+    b = spark.sql(" UNION ALL ".join([row(1, "map('y','2','x','1')", 1), row(2, "map()", 2), row(3, "map('x','1')", 1)]))
+    found = sorted((r.side, r.id, r.at.microsecond, r.tags) for r in diff_outputs(a, b).collect())
+    assert found == [("a_only", 2, 1, {}), ("a_only", 3, 1, {"x": "1"}), ("b_only", 2, 2, {})]
+
+
+def test_outputs_appear_at_once_and_keep_their_columns_without_rows(spark, odd, tmp_path):
+    places = spark.read.parquet(f"{odd}/external_places.parquet")
+    out = str(tmp_path / "output")
+    with pytest.raises(FileNotFoundError):
+        read_places(spark, out)
+    write_places(spark, places.limit(0), out, "ZZ", *STAMPS, id_col="place_id", keep_point_columns=True)
+    assert read_places(spark, out).schema == places.schema and read_places(spark, out).count() == 0
+    # A file that a lost task left behind does not count.
+    write_places(spark, places, out, "ZZ", *STAMPS, id_col="place_id", keep_point_columns=True)
+    places.limit(5).toPandas().to_parquet(f"{out}/part-00000-lost.parquet")
+    assert read_places(spark, out).count() == places.count()
+    assert all("lost" not in r.file for r in read_provenance(spark, [out]).collect())
+
+
+@pytest.mark.parametrize("origin", [(13.4, 52.5), (-179.0, -89.0), (0.0, 0.0)])
+@pytest.mark.parametrize("k", [3, 5000])
+def test_nearest_places_equal_a_full_scan(spark, odd, origin, k):
+    places = spark.read.parquet(f"{odd}/external_places.parquet")
+    found = nearest_places(places, origin, k).select("rank", "place_id", "distance_m").collect()
+    full = places.where("lon is not null and lat is not null").withColumn("d", equirectangular_m(F.col("lon"), F.col("lat"), *origin))
+    want = full.orderBy("d", "place_id").limit(k).select("place_id", "d").collect()
+    assert [(r.rank, r.place_id, r.distance_m) for r in sorted(found)] == [(i + 1, r.place_id, r.d) for i, r in enumerate(want)]
+
+
+def test_map_queries_read_compiled_outputs(spark, tiny):
+    compiled, out = jobs.compile_places(spark, tiny), scratch_path(spark, "compiled-output")
+    write_places(spark, compiled.withColumns({"lon": F.col("bbox.xmin"), "lat": F.col("bbox.ymin")}), out, "ZZ", *STAMPS)
+    rows = as_map_rows(read_places(spark, out))
+    spot = rows.select("lon", "lat", "place_id").orderBy("place_id").first()
+    box = (spot.lon - 0.5, spot.lat - 0.5, spot.lon + 0.5, spot.lat + 0.5)
+    assert nearest_places(rows, (spot.lon, spot.lat), 1).first().distance_m == 0
+    assert query_viewport(rows, box, 16).count() == rows.where(in_box(box)).count() > 0
+    assert top_categories(rows, 3).count() == 3
+
+
 def test_zones_are_half_open(spark):
     df = spark.createDataFrame([(-100.0001,), (-100.0,), (-85.0001,), (-85.0,), (None,)], "lon double")
     got = [r.zone for r in assign_zones(df).orderBy("lon").collect()]
