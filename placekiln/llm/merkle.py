@@ -1,44 +1,76 @@
 """Document fingerprints as Merkle trees, in built-in column functions only.
 
 A text is cut into sections (at blank lines), paragraphs (lines) and blocks of ``BLOCK``
-characters. A node's hash covers the hashes below it: equal roots mean equal texts, and where
-roots differ, the differing branches show which paragraphs were edited.
+characters, the leaves. A node's hash covers the hashes below it. So equal roots mean equal texts,
+and an edit is found by going down from the root along the branches whose hashes differ.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekiln.llm.ordering import slice_of, slice_starts
 
 BLOCK = 64
+# Digits of a leaf's hash in a fingerprint.
+LEAF_DIGITS = 8
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _node(level: str, below: Column) -> Column:
+    """The hash of a node over the hashes below it. Levels differ, so no branch passes for a leaf."""
+    return F.substring(F.sha2(F.concat(F.lit(level), F.array_join(below, "")), 256), 1, 32)
 
 
 def merkle_tree(text: Column) -> Column:
-    """root (hexadecimal SHA-256), paragraphs (hashes) and blocks (hashes) of a text."""
-    digest = lambda parts: F.sha2(F.array_join(parts, ""), 256)
-    lines = F.split(text, "\n")
-    sections = F.transform(F.split(text, "\n\n"), lambda s: digest(F.transform(F.split(s, "\n"), lambda p: F.sha2(p, 256))))
-    blocks = F.transform(lines, lambda p: F.regexp_extract_all(p, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
-    return F.struct(
-        digest(sections).alias("root"),
-        F.transform(lines, lambda p: F.xxhash64(p)).alias("paragraphs"),
-        F.transform(F.flatten(blocks), lambda b: F.xxhash64(b)).alias("blocks"),
-    )
+    """The sections of a text: hash and paragraphs, each with hash and leaves (hashes of blocks)."""
+
+    def paragraph(line: Column) -> Column:
+        blocks = F.regexp_extract_all(line, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+        leaves = F.transform(blocks, lambda b: F.substring(F.sha2(b, 256), 1, 32))
+        return _once(leaves, lambda x: F.struct(_node("paragraph", x).alias("hash"), x.alias("leaves")))
+
+    def section(part: Column) -> Column:
+        paragraphs = F.transform(F.split(part, "\n"), paragraph)
+        return _once(paragraphs, lambda x: F.struct(_node("section", x["hash"]).alias("hash"), x.alias("paragraphs")))
+
+    return F.transform(F.split(text, "\n\n"), section)
+
+
+def fingerprint(tree: Column) -> Column:
+    """A tree as text: the hash of its root, then the first digits of each leaf's."""
+    leaves = F.flatten(F.flatten(F.transform(tree, lambda s: s["paragraphs"]["leaves"])))
+    digits = F.transform(leaves, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS))
+    return F.concat_ws(":", _node("root", tree["hash"]), F.array_join(digits, ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of blocks that two trees have in common, 1 for equal roots."""
-    distinct = F.size(F.array_distinct(a["blocks"])) + F.size(F.array_distinct(b["blocks"]))
-    shared = 2 * F.size(F.array_intersect(a["blocks"], b["blocks"])) / F.greatest(distinct, F.lit(1))
-    return F.when(a["root"] == b["root"], 1.0).otherwise(shared.cast("double"))
+    """The share of leaves that two fingerprints have in common, 1 for equal ones."""
+    leaves = lambda print_: F.array_distinct(F.regexp_extract_all(F.substring_index(print_, ":", -1), F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0)))
+
+    def shared(pair: Column) -> Column:
+        return 2 * F.size(F.array_intersect(pair["a"], pair["b"])) / F.greatest(F.size(pair["a"]) + F.size(pair["b"]), F.lit(1))
+
+    return F.when(a == b, 1.0).otherwise(_once(F.struct(leaves(a).alias("a"), leaves(b).alias("b")), shared))
 
 
 def first_edit(a: Column, b: Column) -> Column:
-    """The first paragraph (from 0) in which two trees differ, null where they do not."""
-    equal = F.zip_with(a["paragraphs"], b["paragraphs"], lambda x, y: F.coalesce(x == y, F.lit(False)))
-    return F.nullif(F.array_position(equal, False), F.lit(0)) - 1
+    """Where two trees differ first: the numbers (from 0) of the section and of the paragraph in it.
+    Null for equal trees; the paragraph is null where only one of them has the section."""
+
+    def differing(x: Column, y: Column) -> Column:
+        equal = F.zip_with(x["hash"], y["hash"], lambda p, q: F.coalesce(p == q, F.lit(False)))
+        return (F.nullif(F.array_position(equal, False), F.lit(0)) - 1).cast("int")
+
+    inside = lambda i: F.struct(i.alias("section"), differing(F.get(a, i)["paragraphs"], F.get(b, i)["paragraphs"]).alias("paragraph"))
+    return _once(differing(a, b), lambda i: F.when(i.isNotNull(), inside(i)))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -62,23 +94,31 @@ def edit_report(docs: DataFrame) -> DataFrame:
 
     The edit replaces the text's second half (the shorter one) by the beginning of the next
     document's text. Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next and first_edit (the first paragraph that differs). Null texts count
-    as empty; doc_id should be unique and not null; other columns are ignored.
+    near_edited, near_next and first_edit (section and paragraph). Null texts count as empty. Rows
+    with equal doc_id follow each other in any order, those without one come first; other columns
+    are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    paired = with_next(texts.withColumn("tree", merkle_tree(F.col("text"))), ["text", "tree"])
+    paired = with_next(texts, ["text"])
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
-    trees = paired.withColumn("edited", edited).withColumn("edited_tree", merkle_tree(F.col("edited")))
-    tree, other = F.col("tree"), F.col("edited_tree")
-    return trees.select(
+    trees = paired.withColumn("edited", edited).select(
         "doc_id",
         size.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("tree.root").alias("fingerprint"),
-        F.col("edited_tree.root").alias("edited_fingerprint"),
-        likeness(tree, other).alias("near_edited"),
-        likeness(tree, F.col("next.tree")).alias("near_next"),
-        first_edit(tree, other).alias("first_edit"),
+        merkle_tree(F.col("text")).alias("tree"),
+        merkle_tree(F.col("edited")).alias("edited_tree"),
+        fingerprint(merkle_tree(F.col("next.text"))).alias("next_fingerprint"),
+    )
+    prints = trees.withColumns({"fingerprint": fingerprint(F.col("tree")), "edited_fingerprint": fingerprint(F.col("edited_tree"))})
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        first_edit(F.col("tree"), F.col("edited_tree")).alias("first_edit"),
     )
