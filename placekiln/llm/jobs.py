@@ -83,7 +83,7 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The credentials in each document: counts by kind and positions."""
+    """The credentials in each document: counts by kind, positions, and which look like copied examples."""
     found = secret_scan.scan_secrets(load(spark, folder, "documents"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
@@ -93,6 +93,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         count(2).alias("n_hex"),
         F.sha2(F.expr(secret_scan.span_list(3)), 256).alias("base_sha256"),
         F.expr(secret_scan.span_list(len(secret_scan.KINDS))).alias("spans"),
+        F.expr(secret_scan.span_list(len(secret_scan.KINDS), "s.is_example")).alias("examples"),
     )
 
 

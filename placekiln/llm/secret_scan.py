@@ -53,8 +53,9 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
-    """doc_id and ``secrets`` of each row of ``docs``: an array of start, kind, end and owners
-    (how many distinct owners publish the value), ordered by start, then kind.
+    """doc_id and ``secrets`` of each row of ``docs``: an array of start, kind, end, owners (how many
+    distinct owners publish the value) and is_example (whether they are ``example_owners`` or more,
+    so that the value looks copied rather than live), ordered by start, then kind.
 
     Assignments, access keys and hexadecimal keys are always listed; other key-like runs only if
     fewer than ``example_owners`` owners publish them. Rows without an owner count as one owner.
@@ -83,17 +84,19 @@ def weighed_secrets(docs: DataFrame, owner: str, example_owners: int) -> DataFra
     each = scanned.select("row", "owner", F.explode("found").alias("s")).withColumn("value", F.sha2("s.value", 256))
     owners = each.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
     weighed = each.join(owners, "value").where((F.col("s.kind") < 3) | (F.col("owners") < example_owners))
-    secret = F.struct("s.start", "s.kind", "s.end", F.col("owners").cast("int").alias("owners"))
+    is_example = (F.col("owners") >= example_owners).alias("is_example")
+    secret = F.struct("s.start", "s.kind", "s.end", F.col("owners").cast("int").alias("owners"), is_example)
     listed = weighed.groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,owners:int>>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,owners:int,is_example:boolean>>")
     return scanned.join(listed, "row", "left").select("doc_id", "digest", F.coalesce("secrets", none).alias("secrets"))
 
 
-def span_list(kinds: int) -> str:
-    """SQL for the ``secrets`` of the first ``kinds`` kinds as kind:start:end, joined by commas."""
+def span_list(kinds: int, also: str = "true") -> str:
+    """SQL for the ``secrets`` of the first ``kinds`` kinds for which ``also`` holds, as
+    kind:start:end, joined by commas."""
     names = ", ".join(f"'{k}'" for k in KINDS)
     return (
-        f"array_join(transform(filter(secrets, s -> s.kind < {kinds}), "
+        f"array_join(transform(filter(secrets, s -> s.kind < {kinds} AND {also}), "
         f"s -> concat_ws(':', element_at(array({names}), s.kind + 1), s.start, s.end)), ',')"
     )
 
@@ -120,7 +123,7 @@ def redact(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE
         return pd.Series(covered, dtype=object)
 
     live = weighed_secrets(docs, owner, example_owners).select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.filter("secrets", lambda s: s["owners"] < example_owners).alias("_secrets")
+        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.filter("secrets", lambda s: ~s["is_example"]).alias("_secrets")
     )
     live = live.where(F.size("_secrets") > 0).dropDuplicates(["_id", "_digest"])
     same = F.col("_digest") == F.md5(docs["text"].cast("string"))
