@@ -83,8 +83,10 @@ def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
 
 
 def share(n: str, total: str, terms: str) -> Column:
-    """A term's share of its group in billionths, as if each term occurred once more. Exact."""
-    return F.expr(f"1 + (1000000000BD * ({n} + 1)) div (cast({total} as decimal(20, 0)) + {terms})")
+    """A term's share of its group in billionths, as if each term occurred once more. Exact: where
+    the product could leave a long, it is a decimal, which takes longer."""
+    wide = f"(1000000000BD * ({n} + 1)) div (cast({total} as decimal(20, 0)) + {terms})"
+    return F.expr(f"1 + CASE WHEN {n} < 9000000000 THEN (1000000000L * ({n} + 1)) div ({total} + {terms}) ELSE {wide} END")
 
 
 def distance(p: str, q: str) -> Column:

@@ -23,6 +23,8 @@ MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.8
 
 BLOCKED = "=block"
+# Parts over which the pages of equal words are dealt when they get their verdict.
+PARTS = 16
 
 
 def url_host(url: Column) -> Column:
@@ -118,5 +120,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     parts = staged(parts, "url-parts")
     mined = mine_rules(parts.select("words", (F.coalesce("known", F.lit("")) == "block").alias("blocked")))
     hits = matched(parts.where("rule is null"), mined).withColumn("hit", F.lit("block"))
-    judged = parts.join(hits, "words", "left")
+    hits = hits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = parts.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS)).cast("int"))
+    judged = dealt.join(hits, ["words", "part"], "left")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("known", "hit", F.lit("allow")).alias("verdict"))
