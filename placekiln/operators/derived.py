@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placekiln.functions.sql import col
+from placekiln.functions.tags import nonblank, tag
 from placekiln.operators import attributes as A
 from placekiln.operators.admission import AREA_TYPES, first_pass_sql, poi_candidate_sql
+from placekiln.operators.categorize import ALL_PRIMARY_KEYS, pick_primary_rules
 from placekiln.operators.geometry import linear_keep, locate, normalize_geometry
 from placekiln.operators.query import EARTH_RADIUS_M, equirectangular_m
 
@@ -23,18 +25,21 @@ OVERVIEW_ZOOM = 11
 MERCATOR_EDGE = 85.05112878
 
 
-def snapshot_features(features: DataFrame) -> DataFrame:
+SNAPSHOT_COLUMNS = ("extract_id", "version", "timestamp", "geometry_type", "coordinates", "properties")
+
+
+def snapshot_features(features: DataFrame, columns: tuple[str, ...] = SNAPSHOT_COLUMNS) -> DataFrame:
     """Each map element of overlapping extracts once, in its newest version.
 
     The highest version wins, then the latest edit, then an area over other shapes over none,
     then the first extract by name. ``n_extracts`` counts the extracts that hold the element.
-    Features without type or id are left out.
+    Features without type or id are left out. ``columns`` are those to keep, so that the rest isn't shuffled.
     """
     shape = F.when(F.col("geometry_type").isin(AREA_TYPES), 0).when(F.col("geometry_type").isNotNull(), 1).otherwise(2)
     newest_first = F.struct(
         F.col("version").isNull(), -F.col("version"), F.col("timestamp").isNull(), -F.col("timestamp"), shape, F.col("extract_id")
     )
-    payload = F.struct("extract_id", "version", "timestamp", "geometry_type", "coordinates", "properties")
+    payload = F.struct(*columns)
     known = features.where("osm_type IS NOT NULL AND osm_id IS NOT NULL")
     best = known.groupBy("osm_type", "osm_id").agg(
         F.min_by(payload, newest_first).alias("best"), F.size(F.collect_set("extract_id")).cast("long").alias("n_extracts")
@@ -64,6 +69,42 @@ def name_index(features: DataFrame) -> DataFrame:
     return keyed.groupBy("name_key", "id").agg(F.max("is_primary").alias("is_primary"))
 
 
+def complete_brands(features: DataFrame) -> DataFrame:
+    """id, brand, brand_wikidata and is_inferred of each branded feature (``id`` and tags, each once).
+
+    A feature without a wikidata id of its brand gets the one that most features of the brand carry,
+    at a tie the smallest. Brands are the same if their names differ only in case, spacing or the
+    encoding of accents.
+    """
+    brand, own = tag("brand"), tag("brand:wikidata")
+    branded = features.where(nonblank(brand)).select("id", brand.alias("brand"), F.when(nonblank(own), own).alias("own"))
+    # The few spellings of a brand are counted before they are united.
+    spelled = branded.where("own IS NOT NULL").groupBy("brand", "own").agg(F.count("*").alias("n"))
+    votes = spelled.groupBy(name_key("brand").alias("key"), "own").agg(F.sum("n").alias("n")).where("key <> ''")
+    usual = votes.groupBy("key").agg(F.min(F.struct((-F.col("n")).alias("order"), "own"))["own"].alias("usual"))
+    found = branded.withColumn("key", name_key("brand")).join(usual, "key", "left")
+    return found.select(
+        "id", "brand", F.coalesce("own", "usual").alias("brand_wikidata"),
+        (F.col("own").isNull() & F.col("usual").isNotNull()).alias("is_inferred"),
+    )
+
+
+def unmapped_tags(features: DataFrame, places: DataFrame, rules: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The tag values without a category rule: key, value, n_features and n_undefined.
+
+    ``features`` are all map elements, ``places`` those that become places, with ``main_category``;
+    both hold each element once. n_undefined counts the places whose category the taxonomy lacks.
+    """
+    class_tags = F.map_filter("properties", lambda k, v: k.isin(ALL_PRIMARY_KEYS) & (v != ""))
+    carried = features.select(F.explode(class_tags)).groupBy("key", "value").agg(F.count("*").alias("n_features"))
+    mapped = pick_primary_rules(rules).select("key", "value")
+    open_tags = carried.where("NOT (key = 'tourism' AND value = 'information')").join(mapped, ["key", "value"], "left_anti")
+    sorted_in = places.select("main_category", F.explode(class_tags)).groupBy("key", "value", "main_category").agg(F.count("*").alias("n"))
+    undefined = sorted_in.join(taxonomy, sorted_in["main_category"] == taxonomy["category"], "left_anti")
+    undefined = undefined.groupBy("key", "value").agg(F.sum("n").alias("n_undefined"))
+    return open_tags.join(undefined, ["key", "value"], "left").select("key", "value", "n_features", F.coalesce("n_undefined", F.lit(0)).alias("n_undefined"))
+
+
 def density_tiles(places: DataFrame, zoom: int = OVERVIEW_ZOOM) -> DataFrame:
     """Places and leading category of each Web Mercator tile, for zooms 0 to ``zoom``.
 

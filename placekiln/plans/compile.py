@@ -163,10 +163,12 @@ def combine_chunks(stage: DataFrame, chunk: str) -> DataFrame:
 
 
 def finalize_places(stage: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per place id (within ``keys``), the first by ``newest_first``."""
-    payload = F.struct(*[F.col(c) for c in S.PLACE_COLUMNS + ["extract_id", "lon", "lat"]])
+    """One row per place id (within ``keys``), the first by ``newest_first``, with the place columns
+    that ``stage`` holds."""
+    columns = [c for c in S.PLACE_COLUMNS if c in stage.columns]
+    payload = F.struct(*[F.col(c) for c in columns + ["extract_id", "lon", "lat"]])
     best = stage.groupBy(*keys, "id").agg(F.min_by(payload, newest_first()).alias("p"))
-    return best.select(*[F.col(f"p.{c}").alias(c) for c in S.PLACE_COLUMNS], *[F.col(f"p.{c}").alias(c) for c in ["extract_id", "lon", "lat"] if c not in keys], *keys)
+    return best.select(*[F.col(f"p.{c}").alias(c) for c in columns], *[F.col(f"p.{c}").alias(c) for c in ["extract_id", "lon", "lat"] if c not in keys], *keys)
 
 
 def places_columns(df: DataFrame) -> DataFrame:
@@ -183,17 +185,21 @@ def compile_places(
     extracts: DataFrame,
     ref_year: int | None = None,
     per_extract: bool = False,
+    columns: tuple[str, ...] = tuple(S.PLACE_COLUMNS),
 ) -> DataFrame:
     """Compile export lines into places (39 columns plus ``extract_id``, ``lon``, ``lat``).
 
     ``ref_year`` is the scoring year; by default the year of each extract's data timestamp.
-    With ``per_extract`` a feature exported by two extracts stays once in each.
+    With ``per_extract`` a feature exported by two extracts stays once in each. ``columns`` names
+    the place columns that the caller uses; the others are neither derived nor written.
     """
     dims = prepare_dimensions(spark, rules, paths, extracts, relation_lines)
     # The per-feature rows are written once under the checkpoint folder: the one-row-per-id
     # pass then plans and runs over a plain table scan, and a lost executor costs only its
     # own tasks instead of recomputing the parse, geometry and categorisation.
-    stage = materialize_stage(spark, stage_places(read_features(lines), dims, ref_year), "places-stage")
+    rows = stage_places(read_features(lines), dims, ref_year)
+    rows = rows.select(*(c for c in S.PLACE_COLUMNS if c in ("id", *columns)), *STAGE_EXTRA)
+    stage = materialize_stage(spark, rows, "places-stage")
     return finalize_places(stage, ("extract_id",) if per_extract else ())
 
 

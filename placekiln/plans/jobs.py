@@ -21,12 +21,13 @@ from placekiln.operators import categorize as C
 from placekiln.operators import confidence as CONF
 from placekiln.operators import derived as D
 from placekiln.operators import elements as E
+from placekiln.operators import facilities as FA
 from placekiln.operators import geometry as GO
 from placekiln.operators import layout as L
 from placekiln.operators import query as Q
 from placekiln.operators import relations as R
 from placekiln.plans import compile as P
-from placekiln.session import scratch_path
+from placekiln.session import scratch_path, staged
 from placekiln.sources import features as SF
 from placekiln.sources.relations import read_relations as _read_relations
 from placekiln.sources.taxonomy import read_category_rules as _read_rules
@@ -258,10 +259,15 @@ def build_subtag_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _categorized(spark: SparkSession, folder: str) -> DataFrame:
-    located = P.admit(_tagged(spark, folder))
+    return _categorize(_tagged(spark, folder), _rules(spark, folder))
+
+
+def _categorize(features: DataFrame, rules: DataFrame) -> DataFrame:
+    """The features that become places, with their categories."""
+    located = P.admit(features)
     base = located.withColumn("is_corroborated", ADM.corroborated())
     base = base.select("*", *C.effective_columns("is_corroborated"))
-    return C.categorize(base, C.build_lookup(_rules(spark, folder)))
+    return C.categorize(base, C.build_lookup(rules))
 
 
 def assign_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,8 +355,9 @@ def compile_places(spark: SparkSession, folder: str, ref_year: int | None = None
     return P.places_columns(P.compile_places(spark, *_load_all(spark, folder, *COMPILE_INPUTS), ref_year))
 
 
-def _compiled(spark: SparkSession, folder: str) -> DataFrame:
-    return P.compile_places(spark, *_load_all(spark, folder, *COMPILE_INPUTS))
+def _compiled(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Compiled places with only the named columns (besides id and point), or with all if none is named."""
+    return P.compile_places(spark, *_load_all(spark, folder, *COMPILE_INPUTS), columns=columns or tuple(S.PLACE_COLUMNS))
 
 
 def convert_elements(spark: SparkSession, folder: str, ref_year: int = REFERENCE_YEAR) -> DataFrame:
@@ -372,7 +379,7 @@ def convert_elements(spark: SparkSession, folder: str, ref_year: int = REFERENCE
 
 
 def deduplicate_places(spark: SparkSession, folder: str) -> DataFrame:
-    places = _compiled(spark, folder).select(
+    places = _compiled(spark, folder, "names", "categories", "confidence", "version").select(
         "id", F.col("names.primary").alias("name"), F.col("categories.primary").alias("category"),
         "lon", "lat", "confidence", "version",
     )
@@ -384,7 +391,7 @@ def audit_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    a = _compiled(spark, folder).select(F.col("categories.primary").alias("category"))
+    a = _compiled(spark, folder, "categories").select(F.col("categories.primary").alias("category"))
     b = load(spark, folder, "external_places").select(F.col("primary_category").alias("category"))
     return AU.compare_coverage(a, b)
 
@@ -431,13 +438,29 @@ def snapshot_features(spark: SparkSession, folder: str) -> DataFrame:
     return D.snapshot_features(_features(spark, folder))
 
 
+def assign_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest named area around each map element."""
+    return FA.assign_facilities(_with_id(snapshot_features(spark, folder)))
+
+
+def complete_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """Branded map elements with the wikidata id of their brand, taken from others where they lack it."""
+    return D.complete_brands(_with_id(D.snapshot_features(_features(spark, folder), ("properties",))))
+
+
+def report_unmapped_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag values that no category rule covers, with the map elements and places affected."""
+    features, rules = staged(snapshot_features(spark, folder), "snapshot"), _rules(spark, folder)
+    return D.unmapped_tags(features, _categorize(features, rules), rules, read_taxonomy(spark, folder))
+
+
 def build_name_index(spark: SparkSession, folder: str) -> DataFrame:
     return D.name_index(_with_id(_features(spark, folder)))
 
 
 def find_missing_places(spark: SparkSession, folder: str, radius: float = 2000.0) -> DataFrame:
     """Each place of the third-party release with its nearest compiled place of the same category."""
-    own = _compiled(spark, folder).select("id", F.col("categories.primary").alias("category"), "lon", "lat")
+    own = _compiled(spark, folder, "categories").select("id", F.col("categories.primary").alias("category"), "lon", "lat")
     return D.missing_places(load(spark, folder, "external_places"), own, radius)
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from placekiln.operators import admission, derived
 from placekiln.operators.audit import AuditFailure, lint_taxonomy
+from placekiln.operators.categorize import ALL_PRIMARY_KEYS
 from placekiln.operators.landmarks import continent
 from placekiln.operators.query import search_compiled
-from placekiln.plans import pipelines
+from placekiln.plans import jobs, pipelines
+from placekiln.sources.taxonomy import read_category_rules
 from placekiln.tables import load
 
 FEATURE = (
@@ -136,3 +138,56 @@ def test_continents(spark):
     codes = spark.createDataFrame([("SA",), ("IL",), ("GR",), ("TN",), ("ID",), ("US",), ("BR",), ("NZ",), (None,)], "c string")
     got = [r[0] for r in codes.select(continent(F.col("c"))).collect()]
     assert got == ["asia", "asia", "europe", "africa", "asia", "north_america", "south_america", "oceania", None]
+
+
+def test_brands_take_the_usual_wikidata_id(spark):
+    rows = [
+        feature(osm_id=1, brand="Brot  Haus", brand__wikidata="Q2"),
+        feature(osm_id=2, brand="BROT HAUS", brand__wikidata="Q2"),
+        feature(osm_id=3, brand="Brot Haus", brand__wikidata="Q1"),
+        feature(osm_id=4, brand="brot haus "),
+        feature(osm_id=5, brand="brot haus", brand__wikidata=" "),
+        feature(osm_id=6, brand="Café", brand__wikidata="Q9"),
+        feature(osm_id=7, brand="Café", brand__wikidata="Q8"),
+        feature(osm_id=8, brand="Café"),
+        feature(osm_id=9, brand="Alone"),
+        feature(osm_id=10, brand=" ", brand__wikidata="Q7"),
+    ]
+    got = {int(r.id[9:]): tuple(r)[1:] for r in derived.complete_brands(with_ids(spark, rows)).collect()}
+    assert got == {
+        1: ("Brot  Haus", "Q2", False), 2: ("BROT HAUS", "Q2", False), 3: ("Brot Haus", "Q1", False), 4: ("brot haus ", "Q2", True),
+        5: ("brot haus", "Q2", True), 6: ("Café", "Q9", False), 7: ("Café", "Q8", False), 8: ("Café", "Q8", True), 9: ("Alone", None, False),
+    }
+
+
+def test_unmapped_tags_count_elements_and_places(spark):
+    rules = read_category_rules(spark.createDataFrame([("cafe", "amenity=cafe"), ("kiosk", "shop=kiosk")], "category string, tag_expr string"))
+    taxonomy = spark.createDataFrame([("cafe",), ("cafe",)], "category string")
+    rows = [
+        feature(osm_id=1, amenity="cafe", shop="tea"), feature(osm_id=2, shop="tea"), feature(osm_id=3, shop="tea", name="x"),
+        feature(osm_id=4, amenity="Cafe"), feature(osm_id=5, tourism="information"), feature(osm_id=6, shop=""), feature(osm_id=7, barrier="gate"),
+    ]
+    features = with_ids(spark, rows)
+    category = F.when(F.col("osm_id") == 1, "cafe").otherwise("tea")
+    places = features.where("osm_id IN (1, 2, 4)").withColumn("main_category", category)
+    got = {tuple(r) for r in derived.unmapped_tags(features, places, rules, taxonomy).collect()}
+    assert got == {("shop", "tea", 3, 1), ("amenity", "Cafe", 1, 1)}
+
+
+def test_unmapped_tags_of_a_folder_agree_with_the_gap_report(spark, odd):
+    rows = {(r.key, r.value): r for r in jobs.report_unmapped_tags(spark, odd).collect()}
+    ruled = {(r.key, r.value) for r in jobs.pick_primary_rules(spark, odd).collect()}
+    known = {r.category for r in jobs.read_taxonomy(spark, odd).collect()}
+    snapshot = jobs._with_id(jobs.snapshot_features(spark, odd))
+    shown = {r.id for r in derived.explain_gaps(snapshot).where("in_output").collect()}
+    category = {r.id: r.main_category for r in jobs._categorize(snapshot, jobs._rules(spark, odd)).select("id", "main_category").collect()}
+    assert set(category) == shown
+    want: dict[tuple[str, str], list[int]] = {}
+    for row in snapshot.select("id", "properties").collect():
+        for key in ALL_PRIMARY_KEYS:
+            value = row.properties.get(key)
+            if value and (key, value) not in ruled | {("tourism", "information")}:
+                counts = want.setdefault((key, value), [0, 0])
+                counts[0] += 1
+                counts[1] += row.id in shown and category[row.id] not in known
+    assert {pair: [r.n_features, r.n_undefined] for pair, r in rows.items()} == want
