@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placekiln.functions import sql as sq
 from placekiln.functions import vocab as V
+from placekiln.session import staged
 from placekiln.sources.taxonomy import RULE_CLAUSES_SQL
 
 SUBTAG_KINDS = [
@@ -68,14 +69,17 @@ def build_subtag_lookups(rules: DataFrame) -> DataFrame:
 
 
 def build_lookup(rules: DataFrame) -> DataFrame:
-    """All lookups in one table: ``lk`` = ``primary:<key>=<value>`` or ``<kind>:<key>``."""
+    """All lookups in one table: ``lk`` = ``primary:<key>=<value>`` or ``<kind>:<key>``.
+
+    It is written first: each of the many lookups of a feature repeats the plan behind the table.
+    """
     primary = pick_primary_rules(rules).select(
         F.concat(F.lit("primary:"), F.col("key"), F.lit("="), F.col("value")).alias("lk"), "category"
     )
     sub = build_subtag_lookups(rules).select(
         F.concat(F.col("kind"), F.lit(":"), F.col("lookup_key")).alias("lk"), "category"
     )
-    return primary.unionByName(sub)
+    return staged(primary.unionByName(sub), "category-lookup")
 
 
 def company_fallback_sql(company: str) -> str:
