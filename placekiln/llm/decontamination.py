@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekiln.llm.batches import map_documents
+
 # The shortest run of words that counts as shared, and the share of an item's words that must
 # be covered.
 TILE_WORDS = 5
@@ -141,8 +143,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
                     for hit in part.matches(text or "")
                     if hit[1] >= coverage
                 ]
-                yield pd.DataFrame(found, columns=["doc_id", "item_id", "coverage", "tiles"])
+                yield pd.DataFrame(found, columns=["doc_id", "item_id", "coverage", "tiles"], dtype=object)
 
-        found = texts.mapInPandas(match, HITS)
+        found = map_documents(texts, match, HITS)
         hits = found if hits is None else hits.union(found)
     return hits

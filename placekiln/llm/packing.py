@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekiln.llm.batches import id_as_number, id_as_text, map_documents
 from placekiln.llm.tokens import encoder
 from placekiln.session import staged
 
@@ -48,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
                     rows = []
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECES)
+    return map_documents(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, PIECES)
 
 
 def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +121,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
         return rows.drop(columns="group").assign(sequence_id=sequence + (key[0] << 32), offset=offset)
 
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    return pieces.withColumn("group", group).groupBy("group").applyInPandas(place, PLACES)
+    grouped = id_as_text(pieces.withColumn("group", group)).groupBy("group")
+    return id_as_number(grouped.applyInPandas(place, PLACES.replace("doc_id long", "doc_id string")))
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from placekiln.llm.batches import map_documents
 from placekiln.session import staged
 
 WINDOW = 20
@@ -99,7 +100,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield batch[["doc_id"]].assign(**dict(zip(("later", "starts", "first", "second"), zip(*rows))))
 
     texts = docs.withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
-    surveyed = staged(texts.mapInPandas(survey, "doc_id long, digest string, anchors array<long>"), "anchors")
+    surveyed = staged(map_documents(texts, survey, "doc_id long, digest string, anchors array<long>"), "anchors")
     originals = surveyed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     known = surveyed.select("doc_id", "digest").join(originals, "digest").where("doc_id > original")
     copies = staged(known.select("doc_id"), "copies")
@@ -108,7 +109,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     recurring = each.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     suspects = each.join(recurring, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("recurring"))
     schema = "doc_id long, later array<int>, starts array<int>, first array<long>, second array<long>"
-    compared = staged(docs.join(suspects, "doc_id").mapInPandas(compare, schema), "windows")
+    compared = staged(map_documents(docs.join(suspects, "doc_id"), compare, schema), "windows")
 
     place = F.struct("doc_id", "start")
     windows = compared.select("doc_id", F.explode(F.arrays_zip("starts", "first", "second")).alias("w"))
@@ -123,7 +124,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id, n_words, n_removed and kept (the words that stay, joined by spaces) of each text.
 
-    ``docs`` needs doc_id (unique, not null) and text; other columns are ignored. Earlier means a
+    ``docs`` needs doc_id (unique where not null) and text; other columns are ignored. Documents
+    without doc_id have no place in the order: they keep all words and take none from others. Earlier means a
     smaller doc_id, or an earlier start in the same document; windows are judged on the texts as
     given. Words are runs of characters other than ASCII white space. Null texts have no words,
     and texts shorter than a window keep all theirs.
@@ -146,4 +148,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield batch[["doc_id"]].assign(**dict(zip(("n_words", "n_removed", "kept"), zip(*rows))))
 
     marked = docs.join(repeated_windows(docs, window), "doc_id", "left")
-    return marked.mapInPandas(remove, "doc_id long, n_words long, n_removed long, kept string")
+    return map_documents(marked, remove, "doc_id long, n_words long, n_removed long, kept string")

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placekiln.llm.batches import map_documents
 from placekiln.llm.ordering import slice_of, slice_starts
 from placekiln.llm.tokens import encoder
 from placekiln.session import staged
@@ -129,7 +130,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids], "ids": [x.tobytes() for x in ids]})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(encode, "doc_id long, n_tokens long, ids binary")
+    return map_documents(rows, encode, "doc_id long, n_tokens long, ids binary")
 
 
 def id_kind(tokenizer: str) -> str:
@@ -147,7 +148,7 @@ def _chunks(sizes: np.ndarray) -> Iterator[slice]:
 def write_token_files(ids: DataFrame, path: str, kind: str = "<u2") -> None:
     """Write documents' ids (doc_id, n_tokens, ids) as a new file set at ``path``.
 
-    Equal document ids keep a row each. ``start`` counts the ids of all documents before.
+    Equal document ids keep a row each; documents without id come first. ``start`` counts the ids of all documents before.
     """
     spark = ids.sparkSession
 
@@ -181,7 +182,7 @@ def write_token_files(ids: DataFrame, path: str, kind: str = "<u2") -> None:
     before = np.cumsum([0] + [sums.get(i, 0) for i in range(len(starts))]).tolist()
     base = F.element_at(F.array(*map(F.lit, before)), F.col("slice") + 1)
     earlier = Window.partitionBy("slice").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    coded = ids.mapInPandas(encode, "doc_id long, n_tokens long, stream binary, checkpoints binary")
+    coded = map_documents(ids, encode, "doc_id long, n_tokens long, stream binary, checkpoints binary")
     placed = coded.withColumn("slice", number).withColumn("start", base + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
     placed.write.partitionBy("slice").parquet(f"{path}/documents")
 
@@ -203,7 +204,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, stream binary, checkpoints binary, start long, slice int"
     coded = spark.read.schema(schema).parquet(f"{path}/documents")
-    return coded.drop("slice").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return map_documents(coded.drop("slice"), decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def stored_documents(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> DataFrame:
