@@ -38,8 +38,8 @@ def cover_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each document's tokens lie in training sequences."""
-    return packing.packed_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """The training sequences: the tokens of each document's pieces, sequence by sequence."""
+    return packing.in_sequence(packing.packed_documents(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [

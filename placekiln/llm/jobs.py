@@ -61,7 +61,7 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048."""
-    return packing.packed_documents(load(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.packed_documents(load(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")).drop("ids")
 
 
 def store_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences of a fixed length, best two fit.
 
-Documents are tokenized where they lie; only their lengths are shuffled. Sequences are filled
-within groups of many thousand pieces, which costs a fraction of a sequence per group.
+Sequences are filled by the pieces' lengths alone, within groups of many thousand pieces, which
+costs a fraction of a sequence per group. The tokens join their places afterwards.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from placekiln.session import staged
 GROUP_PIECES = 40_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-PLACES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PLACES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
@@ -107,12 +107,11 @@ def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Assign each piece (doc_id, piece, start, length, ids_crc32) a sequence and an offset in it.
+    """Assign each piece (row, doc_id, piece, start, length, ids_crc32) a sequence and an offset in it.
 
     No piece is longer than ``capacity``. Sequence numbers are unique, not dense. An empty table
     gives an empty result.
     """
-    pieces = staged(pieces, "token-pieces")
     groups = max(1, ceil(pieces.count() / group_pieces))
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -126,6 +125,16 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Where each piece of each document of ``docs`` lies in the packed sequences."""
+    """Each piece of each document of ``docs`` with its place in the packed sequences and its tokens.
+
+    A sequence is the ``ids`` (little-endian unsigned 32-bit integers) of its pieces by ``offset``.
+    """
     pieces = token_pieces(docs, tokenizer, capacity=capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    pieces = staged(pieces.select("*", F.crc32("ids").alias("ids_crc32"), F.monotonically_increasing_id().alias("row")), "token-pieces")
+    places = pack(pieces.select("row", "doc_id", "piece", "start", "length", "ids_crc32"), capacity)
+    return places.join(pieces.select("row", "ids"), "row").drop("row")
+
+
+def in_sequence(packed: DataFrame) -> DataFrame:
+    """``packed`` with the pieces of each sequence one after another, as a reader of its files needs them."""
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")

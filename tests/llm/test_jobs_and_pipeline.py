@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import groupby
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from placekiln.llm import jobs
 from placekiln.tables import load
@@ -60,6 +63,26 @@ def test_stages_keep_the_columns_and_no_more_rows(spark, odd, odd_documents):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_packed_sequences_hold_the_tokens_of_all_documents(spark, odd):
+    # Made-up texts; one fills several sequences, one comes twice.
+    texts = {1: "one two three", 2: None, 3: "long " * 5000, 4: "four"}
+    docs = spark.createDataFrame([*texts.items(), (4, "four")], "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, odd).collect()
+    library = Tokenizer.from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
+    for doc_id, text in texts.items():
+        pieces = sorted((r.start, bytes(r.ids)) for r in rows if r.doc_id == doc_id)
+        want = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
+        assert b"".join(ids for _, ids in pieces) == want * (2 if doc_id == 4 else 1)
+    runs = [number for number, _ in groupby(rows, key=lambda r: r.sequence_id)]
+    assert len(runs) == len(set(runs))
+    for _, pieces in groupby(rows, key=lambda r: r.sequence_id):
+        end = 0
+        for r in pieces:
+            assert (r.offset, len(r.ids)) == (end, 4 * r.length)
+            end += r.length
+        assert end <= 2048
+
+
 def test_stages_on_an_empty_table(spark, odd, odd_documents):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_documents.limit(0), odd).count() == 0, name
