@@ -17,6 +17,9 @@ from placekiln.sources.features import read_features
 
 LINE_FILE_SCHEMA = "extract_id string, line string"
 
+# Parts of a batch for each core, so that one with many large areas does not hold up the rest.
+TASKS_PER_CORE = 2
+
 
 def stage_stream(
     spark: SparkSession,
@@ -45,7 +48,10 @@ def stage_stream(
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
         # One folder per batch id, overwritten on replay: a batch re-run after a failure
         # replaces its own output instead of appending a second copy.
-        staged = P.stage_places(read_features(batch), dims, ref_year)
+        # A few large files count as many splits, but only those that hold a row group have rows: deal
+        # the lines over all cores, or the batch runs in as many tasks as it has files.
+        dealt = batch.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        staged = P.stage_places(read_features(dealt), dims, ref_year)
         staged.write.mode("overwrite").parquet(f"{stage_dir}/batch_id={batch_id}")
 
     query = (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from placekiln.plans import jobs
-from placekiln.streaming.incremental import compile_incremental
+from placekiln.plans.compile import prepare_dimensions
+from placekiln.streaming.incremental import compile_incremental, stage_stream
 from placekiln.tables import load
 
 
@@ -22,3 +23,23 @@ def test_a_resumed_compile_equals_a_whole_one(spark, tiny, tmp_path):
         found[-1] = sorted(map(tuple, found[-1].collect()))
     whole = jobs.compile_places(spark, tiny, 2026).select("id", "version", "confidence", "categories.primary")
     assert len(found[0]) < len(found[1]) and found[1] == found[2] == sorted(map(tuple, whole.collect()))
+
+
+def test_a_batch_of_one_file_is_compiled_in_several_tasks(spark, tiny, tmp_path):
+    source, stage = str(tmp_path / "source"), str(tmp_path / "stage")
+    tables = [load(spark, tiny, name) for name in ("category_rules", "category_paths", "extracts", "relation_lines")]
+    load(spark, tiny, "feature_lines").select("extract_id", "line").coalesce(1).write.parquet(source)
+    dims = prepare_dimensions(spark, *tables)
+    # The file counts as many splits, as a large one does, but its rows lie in a single row group.
+    splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in splits}
+    try:
+        for name, value in splits.items():
+            spark.conf.set(name, value)
+        stage_stream(spark, source, dims, stage, str(tmp_path / "checkpoint"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    written = spark.read.parquet(stage).groupBy(F.input_file_name()).count().collect()
+    assert len(written) >= spark.sparkContext.defaultParallelism
+    assert max(row["count"] for row in written) < sum(row["count"] for row in written) / 2
