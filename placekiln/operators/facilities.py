@@ -4,6 +4,9 @@ Areas and objects meet in grid cells. An area goes to the finest grid with cells
 itself, so it touches at most two columns of cells. There its outline is cut into bands, and each vertex
 of an object is compared only with the edges of its own band. So a long country border costs its objects
 no more than a short stretch of it.
+
+Small areas are tried first, and larger ones only for the objects that still have none. So where a map
+grows denser, an object meets few of the many areas around it.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # of a cell. Small areas have few edges, so they are not cut.
 GRIDS = [(0.0015 * 4**level, 1 if level < 3 else 32) for level in range(10)]
 
+# The areas of the first step, about; each further step tries STEP_GROWTH times as many.
+STEP_AREAS = 10_000
+STEP_GROWTH = 4
+
 
 def shapes(features: DataFrame) -> DataFrame:
     """id, name, area_m2 (0 for points and lines), coords and bounds of each feature with a sound geometry."""
@@ -42,23 +49,38 @@ def _cell(value: Column, side: Column) -> Column:
     return F.floor(value / side)
 
 
-def _grids() -> Column:
-    return F.array(*(F.struct(F.lit(side).alias("side"), F.lit(side / bands).alias("band")) for side, bands in GRIDS))
+def _grids(grids: list[tuple[float, int]]) -> Column:
+    return F.array(*(F.struct(F.lit(side).alias("side"), F.lit(side / bands).alias("band")) for side, bands in grids))
 
 
 def _extent() -> Column:
     return F.greatest(F.col("bounds.east") - F.col("bounds.west"), F.col("bounds.north") - F.col("bounds.south"))
 
 
+def _own_grid() -> Column:
+    """The grid of an area."""
+    extent = _extent()
+    return F.get(F.filter(_grids(GRIDS), lambda grid: grid["side"] >= extent), 0)
+
+
+def size_steps(areas: DataFrame) -> list[tuple[int, int, list[tuple[float, int]]]]:
+    """The steps from small to large areas: each takes those above one ``area_m2`` up to another,
+    which lie in the given grids."""
+    shares = [STEP_GROWTH**-power for power in range(12, -1, -1)]
+    n, cuts = areas.agg(F.count("*"), F.percentile_approx("area_m2", shares, 100_000)).first()
+    cuts = sorted({cut for cut, share in zip(cuts or [], shares) if share == 1 or share * n >= STEP_AREAS})
+    step = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("area_m2")))
+    used = {tuple(row) for row in areas.select(step, _own_grid()["side"]).distinct().collect()} if cuts else set()
+    return [(low, high, [grid for grid in GRIDS if (i, grid[0]) in used]) for i, (low, high) in enumerate(zip([-1, *cuts], cuts))]
+
+
 def outline_bands(areas: DataFrame) -> DataFrame:
     """The outline of each area in bands: grid, column, row and the edges (x1, y1, x2, y2) that reach the row."""
     ends = F.transform(
         F.flatten("coords"),
         lambda ring: F.transform(F.sequence(F.lit(1), F.size(ring) - 1), lambda i: F.concat(F.get(ring, i - 1), F.get(ring, i))),
     )
-    extent = _extent()
-    fitting = F.filter(_grids(), lambda grid: grid["side"] >= extent)
-    cut = areas.select("id", "name", "area_m2", "bounds", F.flatten(ends).alias("edges"), F.get(fitting, 0).alias("grid"))
+    cut = areas.select("id", "name", "area_m2", "bounds", F.flatten(ends).alias("edges"), _own_grid().alias("grid"))
     side, band = F.col("grid.side"), F.col("grid.band")
     cut = cut.withColumn("row", F.explode(F.sequence(_cell(F.col("bounds.south"), band), _cell(F.col("bounds.north"), band))))
     low, high = (lambda e: F.least(F.get(e, 1), F.get(e, 3))), (lambda e: F.greatest(F.get(e, 1), F.get(e, 3)))
@@ -70,11 +92,11 @@ def outline_bands(areas: DataFrame) -> DataFrame:
     )
 
 
-def vertex_bands(features: DataFrame) -> DataFrame:
-    """The vertices of each feature by band, in every grid whose cells could hold an area around it."""
+def vertex_bands(features: DataFrame, grids: list[tuple[float, int]]) -> DataFrame:
+    """The vertices of each feature by band, in each of ``grids`` whose cells could hold an area around it."""
     extent = _extent()
     vertices = F.array_distinct(F.flatten(F.flatten("coords")))
-    spread = features.select("id", "area_m2", "bounds", vertices.alias("vertices"), F.explode(F.filter(_grids(), lambda grid: grid["side"] >= extent)).alias("grid"))
+    spread = features.select("id", "area_m2", "bounds", vertices.alias("vertices"), F.explode(F.filter(_grids(grids), lambda grid: grid["side"] >= extent)).alias("grid"))
     band = F.col("grid.band")
     rows = F.array_distinct(F.transform("vertices", lambda v: _cell(F.get(v, 1), band)))
     spread = spread.select("*", F.size("vertices").alias("n_vertices"), F.explode(rows).alias("row"))
@@ -112,6 +134,19 @@ def held(vertices: pa.Array, edges: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+def smallest_around(features: DataFrame, areas: DataFrame, grids: list[tuple[float, int]]) -> DataFrame:
+    """id and facility (area_m2, id, name) of each feature that one of ``areas`` holds. ``grids`` are those of the areas."""
+    inside = [F.col(f"around.{low}") <= F.col(f"bounds.{low}") for low in ("west", "south")]
+    inside += [F.col(f"around.{high}") >= F.col(f"bounds.{high}") for high in ("east", "north")]
+    met = vertex_bands(features, grids).join(outline_bands(areas), ["side", "column", "row"]).where(F.col("facility.area_m2") > F.col("area_m2"))
+    for condition in inside:
+        met = met.where(condition)
+    met = met.where(held("vertices", "edges")).select("id", "facility", "n_vertices", F.size("vertices").alias("n"))
+    # An object may reach over several bands: all its vertices must have been found inside.
+    holding = met.groupBy("id", "facility", "n_vertices").agg(F.sum("n").alias("n")).where("n = n_vertices")
+    return holding.groupBy("id").agg(F.min("facility").alias("facility"))
+
+
 def assign_facilities(features: DataFrame) -> DataFrame:
     """id, facility_id, facility_name and n_inside of each feature with a sound geometry.
 
@@ -120,16 +155,13 @@ def assign_facilities(features: DataFrame) -> DataFrame:
     counts the features whose facility this one is.
     """
     known = staged(shapes(features), "shapes")
-    areas = outline_bands(known.where(F.col("is_area") & nonblank(F.col("name"))))
-    inside = [F.col(f"around.{low}") <= F.col(f"bounds.{low}") for low in ("west", "south")]
-    inside += [F.col(f"around.{high}") >= F.col(f"bounds.{high}") for high in ("east", "north")]
-    met = vertex_bands(known).join(areas, ["side", "column", "row"]).where(F.col("facility.area_m2") > F.col("area_m2"))
-    for condition in inside:
-        met = met.where(condition)
-    met = met.where(held("vertices", "edges")).select("id", "facility", "n_vertices", F.size("vertices").alias("n"))
-    # An object may reach over several bands: all its vertices must have been found inside.
-    holding = met.groupBy("id", "facility", "n_vertices").agg(F.sum("n").alias("n")).where("n = n_vertices")
-    smallest = staged(holding.groupBy("id").agg(F.min("facility").alias("facility")), "facilities")
+    areas = known.where(F.col("is_area") & nonblank(F.col("name")))
+    smallest = known.sparkSession.createDataFrame([], "id string, facility struct<area_m2: bigint, id: string, name: string>")
+    for step, (low, high, grids) in enumerate(size_steps(areas)):
+        # Whatever an earlier step found is smaller than all areas of this one.
+        waiting = known.join(smallest, "id", "left_anti") if step else known
+        found = smallest_around(waiting, areas.where(F.col("area_m2").between(low + 1, high)), grids)
+        smallest = smallest.unionByName(staged(found, "facilities"))
     counts = smallest.groupBy(F.col("facility.id").alias("id")).agg(F.count("*").alias("n_inside"))
     return known.select("id").join(smallest, "id", "left").join(counts, "id", "left").select(
         "id", F.col("facility.id").alias("facility_id"), F.col("facility.name").alias("facility_name"), F.coalesce("n_inside", F.lit(0)).alias("n_inside")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from placekiln.functions.geometry import point_side
+from placekiln.operators import facilities
 from placekiln.operators.facilities import assign_facilities, shapes
 from placekiln.plans import jobs
 
@@ -68,5 +69,16 @@ def test_facilities_equal_a_search_of_all_pairs(spark, folder, request):
     assert got == search_all_pairs(known)
 
 
+def test_larger_areas_meet_only_objects_without_a_smaller_one(spark, monkeypatch):
+    tried, vertex_bands = [], facilities.vertex_bands
+    monkeypatch.setattr(facilities, "STEP_AREAS", 4)
+    monkeypatch.setattr(facilities, "vertex_bands", lambda features, grids: tried.append({r.id for r in features.collect()}) or vertex_bands(features, grids))
+    around = lambda i: feature(osm_type="way", osm_id=i, shape="Polygon", coordinates=square(-0.001 * i, -0.001 * i, 0.002 * i), name=f"Ring {i}")
+    rows = with_ids(spark, [*map(around, range(1, 17)), feature(osm_id=1, coordinates="[0.0, 0.0]"), feature(osm_id=2, coordinates="[0.0145, 0.0]")])
+    got = {tuple(r) for r in assign_facilities(rows).collect()}
+    assert got == search_all_pairs(shapes(rows).collect())
+    assert len(tried) == 2 and tried[0] - tried[1] == {"osm:way/1", "osm:way/2", "osm:way/3", "osm:node/1"}
+
+
 def test_no_features_give_no_rows(spark):
     assert assign_facilities(with_ids(spark, [])).collect() == []
