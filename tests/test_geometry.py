@@ -6,6 +6,7 @@ import math
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,21 @@ def test_long_rings_are_checked_in_bounded_memory():
     assert peak < 200 * 2**20
 
 
+def test_short_rings_of_polygons_with_holes_are_judged_together(monkeypatch):
+    rows = [
+        [[OUTER, square(2, 2, 3)]], None, [[OUTER, square(8, 8, 4)]], [[OUTER], [square(20, 20, 2)]], [], [[]], [[OUTER]],
+        [[OUTER, ring((2, 2), (3, 3), (3, 2), (2, 3))]], [[OUTER], []], [[OUTER, long_ring(500) / 5 + 5]],
+    ]
+    want = [bool(parts) and G.polygon_valid(parts) for parts in rows]
+    one_by_one, alone = G.ring_valid, []
+    monkeypatch.setattr(G, "ring_valid", lambda ring: alone.append(len(ring)) or one_by_one(ring))
+    lists = [parts and [[ring.tolist() for ring in part] for part in parts] for parts in rows]
+    found = G.polygon_check.func(pa.array(lists, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))).to_pylist()
+    assert [f["valid"] for f in found] == want == [True, False, False, True, False, False, True, False, False, True]
+    assert [(f["lon"], f["lat"]) for f, ok in zip(found, want) if ok] == [G.surface_point(parts) for parts, ok in zip(rows, want) if ok]
+    assert alone == [501]
+
+
 def test_short_rings_are_judged_together_as_one_by_one():
     rng = np.random.default_rng(8)
     for vertices in (2, 3, 4, 5, 6, 9, 14):
