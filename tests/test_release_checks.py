@@ -43,6 +43,13 @@ def test_a_differing_chunked_compile_stops_the_release(spark, tiny, monkeypatch)
         pipelines.check_chunk_invariance(spark, tiny)
 
 
+def test_compiles_are_compared_without_moving_whole_places(spark, tiny, monkeypatch):
+    choose, moved = places_compile.finalize_places, []
+    monkeypatch.setattr(places_compile, "finalize_places", lambda stage: moved.append(set(stage.columns)) or choose(stage))
+    assert pipelines.check_chunk_invariance(spark, tiny).first().equal
+    assert moved == [{"id", "categories", *places_compile.STAGE_EXTRA}] * 3
+
+
 def test_chunks_are_runs_of_each_extract(spark):
     lines = spark.range(0, 700, 1, 3).select(F.concat(F.lit("E"), F.col("id") % 2).alias("extract_id"), F.col("id").cast("string").alias("line"))
     rows = pipelines.chunked_lines(lines, 7).collect()
