@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import struct
 import tracemalloc
 
 import numpy as np
@@ -192,3 +193,17 @@ def test_invalid_and_missing_geometries_are_dropped(spark):
     poly = next(r for r in kept if r.geometry_type == "Polygon")
     assert 0 < poly.lon < 1 and 0 < poly.lat < 1
     assert math.isfinite(poly.lon)
+
+
+def test_polygons_are_checked_once(spark):
+    square = "[[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]"
+    rows = spark.createDataFrame([("Polygon", square), ("Polygon", "[[[0, 0], [1, 1], [0, 0]]]"), ("Point", "[3, 4]")], "geometry_type string, coordinates string")
+    kept = drop_invalid_geometries(rows)
+    assert sorted((r.lon, r.lat) for r in kept.collect()) == [(1, 1), (3, 4)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("polygon_check(") == 1
+
+
+def test_points_are_written_as_wkb():
+    lon, lat = pa.array([1.5, None, -0.0, math.nan]), pa.array([2.5, 1.0, 3.0, 1.0])
+    want = [struct.pack("<BIdd", 1, 1, 1.5, 2.5), None, struct.pack("<BIdd", 1, 1, -0.0, 3.0), None]
+    assert G.point_wkb.func(lon, lat).to_pylist() == want

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from placekiln.operators.layout import assign_zones, diff_outputs, hilbert_order
 from placekiln.operators.query import as_map_rows, equirectangular_m, in_box, nearest_places, query_viewport, top_categories
 from placekiln.plans import jobs
 from placekiln.session import scratch_path
+from placekiln.sources import places_io
 from placekiln.sources.places_io import merge_outputs, read_places, read_provenance, write_places
 
 from conftest import assert_same_rows
@@ -79,6 +82,17 @@ def test_outputs_appear_at_once_and_keep_their_columns_without_rows(spark, odd,
     assert all("lost" not in r.file for r in read_provenance(spark, [out]).collect())
 
 
+def test_heavy_rows_do_not_wait_for_a_full_row_group(tmp_path, monkeypatch):
+    monkeypatch.setattr(places_io, "ROW_GROUP_BYTES", 10_000)
+    rows = pa.table({"tags": ["x" * 1000] * 8, "lon": [1.0] * 8, "lat": [2.0] * 8})
+    file = places_io._OutputFile(str(tmp_path), "heavy.parquet", rows.schema, {})
+    for _ in range(5):
+        file.add(rows, rows["lon"], rows["lat"])
+        assert sum(table.nbytes for table in file.waiting) < 10_000
+    file.close()
+    assert pq.read_table(tmp_path / "heavy.parquet").equals(pa.concat_tables([rows] * 5))
+
+
 @pytest.mark.parametrize("origin", [(13.4, 52.5), (-179.0, -89.0), (0.0, 0.0)])
 @pytest.mark.parametrize("k", [3, 5000])
 def test_nearest_places_equal_a_full_scan(spark, odd, origin, k):
